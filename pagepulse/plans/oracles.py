@@ -1,0 +1,3 @@
+"""DuckDB SQL that states what a query returns, where SQL can state it."""
+
+ORACLES: dict[str, str] = {}

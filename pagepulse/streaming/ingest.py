@@ -23,6 +23,7 @@ identities seen within the watermark delay.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,11 +124,16 @@ def start_ingest(
     available_now: bool = True,
     processing_time: str = "5 seconds",
     delay: str = DEDUPE_DELAY,
+    batch_writer: Callable[[DataFrame, int, IngestTables], None] = write_ingest_batch,
 ) -> StreamingQuery:
-    """Start the ingest query; it resumes from ``tables.checkpoint`` if present."""
+    """Start the ingest query; it resumes from ``tables.checkpoint`` if present.
+
+    ``batch_writer`` writes one micro-batch; callers may wrap the default to
+    add side outputs, as long as the wrapper stays idempotent per batch id.
+    """
     writer = (
         distinct_stream(log_stream, delay)
-        .writeStream.foreachBatch(lambda df, bid: write_ingest_batch(df, bid, tables))
+        .writeStream.foreachBatch(lambda df, bid: batch_writer(df, bid, tables))
         .option("checkpointLocation", tables.checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

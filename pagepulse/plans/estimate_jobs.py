@@ -23,6 +23,9 @@ from pagepulse.sources.tables import read_table
 # error bound of 5% is five standard deviations away.
 DISTINCT_RSD = 0.01
 
+# Pages whose sketch reports at most this many visitors are counted exactly.
+EXACT_BELOW = 200
+
 # Accuracy of quantile summaries: rank error at most 1/ACCURACY of the count.
 QUANTILE_ACCURACY = 10_000
 
@@ -47,17 +50,31 @@ def _hits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_visitors(spark: SparkSession, root: str) -> DataFrame:
-    """Exact hits and estimated distinct visitor addresses per page."""
+    """Exact hits and estimated distinct visitor addresses per page.
+
+    A HyperLogLog++ sketch per page estimates large counts within a fraction
+    of a percent.  At tiny counts the sketch counts registers, and one hash
+    collision is already more than 5% of fewer than 20 visitors, so pages
+    whose sketch reports at most ``EXACT_BELOW`` visitors are counted exactly
+    from their distinct (url, ip) pairs, which are few by construction.  Both
+    branches read the same de-duplicated hits, and Spark reuses that shuffle.
+    """
     ip = F.regexp_replace(F.col("ip"), r"^\s+|\s+\z", "")
-    return (
-        _hits(spark, root)
-        .select("url", ip.alias("ip"))
-        .where(F.col("ip") != "")
+    pairs = _hits(spark, root).select("url", ip.alias("ip")).where(F.col("ip") != "")
+    sketched = pairs.groupBy("url").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.approx_count_distinct("ip", DISTINCT_RSD).cast("double").alias("sketch"),
+    )
+    small = sketched.where(F.col("sketch") <= EXACT_BELOW).select("url")
+    exact = (
+        pairs.join(small, "url", "left_semi")
+        .groupBy("url", "ip")
+        .agg(F.lit(1).alias("_one"))
         .groupBy("url")
-        .agg(
-            F.count(F.lit(1)).alias("hits"),
-            F.approx_count_distinct("ip", DISTINCT_RSD).cast("double").alias("visitors"),
-        )
+        .agg(F.count(F.lit(1)).cast("double").alias("exact"))
+    )
+    return sketched.join(exact, "url", "left").select(
+        "url", "hits", F.coalesce("exact", "sketch").alias("visitors")
     )
 
 

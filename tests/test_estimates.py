@@ -22,7 +22,10 @@ def root(data_root) -> str:
 
 @pytest.fixture(scope="module")
 def hits(spark, root):
-    return logs.accepted_hits(read_table(spark, root, "log_messages")).cache()
+    cached = logs.accepted_hits(read_table(spark, root, "log_messages")).cache()
+    yield cached
+    # Later plan checks must see the scan, not this cached relation.
+    cached.unpersist()
 
 
 def _trim(c):

@@ -12,10 +12,10 @@ instead of the raw payload.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagepulse.functions.wire import decode_utf8, parse_event_time, wire_field, wire_fields
+from pagepulse.functions.wire import SEPARATOR, decode_utf8, parse_event_time, wire_field, wire_fields
 
 RECORD_ID = ["topic", "kafka_partition", "kafka_offset"]
 
@@ -29,8 +29,15 @@ HIT_COLUMNS = RECORD_ID + ["kafka_time", "source", "ip", "starttime", "url"]
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
-    """One row per record identity; landed copies collapse to one."""
-    return log.dropDuplicates(RECORD_ID)
+    """One row per record identity; landed copies collapse to one.
+
+    Copies are identical, so any one may stand for its record.  Hash
+    partitioning on the identity first lets the de-duplication run as one
+    sort after the shuffle; left to itself the planner sorts on both sides
+    of it, and the map-side pass removes almost nothing because copies are
+    rare.  Columns a query drops are still pruned before the shuffle.
+    """
+    return log.repartition(*RECORD_ID).dropDuplicates(RECORD_ID)
 
 
 def with_line(log: DataFrame) -> DataFrame:
@@ -56,18 +63,40 @@ def classify(log: DataFrame) -> DataFrame:
     """Parse every row and give the first reason it is rejected, or null.
 
     Adds ``line``, ``source``, ``time_text``, ``ip``, ``url``, ``starttime``
-    and ``reason``.  A row is accepted when its payload is valid UTF-8, it has
-    at least four fields after dropping trailing empty ones, the fourth (the
-    URL) is non-empty, and the second is an accepted event time.
+    and ``reason``.  A row is accepted when its payload is valid UTF-8, its
+    fourth field (the URL) exists and is non-empty, and its second field is
+    an accepted event time.
+
+    A non-empty fourth field means at least four fields survive the dropping
+    of trailing empty ones, so the plain split serves here: the costly strip
+    of trailing separators is only needed where the field count is reported.
     """
-    parsed = split_lines(log).withColumn("starttime", parse_event_time(F.col("time_text")))
+    parts = with_line(log).withColumn("parts", F.split(F.col("line"), SEPARATOR, -1))
+    parsed = (
+        parts.withColumn("source", wire_field(F.col("parts"), 1))
+        .withColumn("time_text", wire_field(F.col("parts"), 2))
+        .withColumn("ip", wire_field(F.col("parts"), 3))
+        .withColumn("url", wire_field(F.col("parts"), 4))
+        .withColumn("starttime", parse_event_time(F.col("time_text")))
+        .drop("parts")
+    )
     reason = (
         F.when(F.col("value").isNull(), F.lit(NO_VALUE))
         .when(F.col("line").isNull(), F.lit(NOT_UTF8))
-        .when((F.col("n_fields") < 4) | (F.col("url") == ""), F.lit(NO_URL))
+        .when(F.coalesce(F.col("url"), F.lit("")) == "", F.lit(NO_URL))
         .when(F.col("starttime").isNull(), F.lit(BAD_TIME))
     )
-    return parsed.withColumn("reason", reason).drop("fields")
+    return parsed.withColumn("reason", reason)
+
+
+def _accepted() -> Column:
+    """Acceptance as a predicate on parsed columns.
+
+    Filters are pushed below the projection that parses, with the parse
+    inlined; testing the two parsed columns directly keeps that inlined copy
+    as small as possible.
+    """
+    return (F.col("url") != "") & F.col("starttime").isNotNull()
 
 
 def parse_hits(log: DataFrame, strict: bool = False) -> DataFrame:
@@ -85,7 +114,8 @@ def parse_hits(log: DataFrame, strict: bool = False) -> DataFrame:
                 F.raise_error(F.concat(F.lit("rejected log record: "), F.col("reason"))),
             ),
         )
-    return rows.where(F.col("reason").isNull()).select(*HIT_COLUMNS)
+        return rows.where(F.col("reason").isNull()).select(*HIT_COLUMNS)
+    return rows.where(_accepted()).select(*HIT_COLUMNS)
 
 
 def reject_lines(log: DataFrame) -> DataFrame:

@@ -145,3 +145,33 @@ def test_latest_baseline_falls_back_when_overwritten(spark, work_dir):
     jobs.run_to_end(jobs.latest_baselines(source, f"{work_dir}/out"))
     got = [tuple(r) for r in jobs.read_latest_baselines(spark, f"{work_dir}/out").collect()]
     assert got == [("u", t1, 7)]
+
+
+def test_bus_records_take_the_log_schema(spark):
+    from pagepulse.sources.messages import from_bus
+    from pagepulse.sources.tables import SCHEMAS
+
+    # Bus records made up for the test, in the bus's own column names.
+    bus = spark.createDataFrame(
+        [(b"k", b"1;2018-06-27 12:00:01;10.0.0.1;http://site.example/page1", "site_log", 3, 17, T0, 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
+    )
+    out = from_bus(bus)
+    assert out.schema == SCHEMAS["log_messages"]
+    row = out.first()
+    assert (row.topic, row.kafka_partition, row.kafka_offset, row.kafka_time) == ("site_log", 3, 17, T0)
+    hits = logs.parse_hits(out).collect()
+    assert [h.url for h in hits] == ["http://site.example/page1"]
+
+
+def test_log_stream_reads_landed_files(spark, work_dir):
+    from pagepulse.sources.messages import log_stream
+
+    landing = f"{work_dir}/landing"
+    _land(spark, landing, [[_hit(0, 1), _hit(1, 2)], [_hit(2, 3)]])
+    stream = log_stream(spark, fmt="parquet", path=f"{landing}/part-*")
+    query = (
+        stream.writeStream.format("memory").queryName("landed_log").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    assert spark.table("landed_log").count() == 3

@@ -175,3 +175,79 @@ def test_log_stream_reads_landed_files(spark, work_dir):
     )
     query.awaitTermination()
     assert spark.table("landed_log").count() == 3
+
+
+def _visit(ip: str, offset: int, at: dt.datetime, url: str):
+    return _record(offset, f"1;{at:%Y-%m-%d %H:%M:%S};{ip};{url}", at + dt.timedelta(seconds=1))
+
+
+def test_live_sessions_close_after_the_gap(spark, work_dir):
+    page = "http://site.example/page"
+    files = [
+        [_visit("10.0.0.1", 0, T0, page + "1"), _visit("10.0.0.1", 1, T0 + dt.timedelta(seconds=60), page + "2")],
+        [_visit("10.0.0.1", 2, T0 + dt.timedelta(minutes=40), page + "1")],
+        [_visit("10.0.0.2", 3, T0 + dt.timedelta(hours=3), page + "1")],
+        [_visit("10.0.0.2", 4, T0 + dt.timedelta(hours=3, seconds=1), page + "1")],
+    ]
+    _land(spark, f"{work_dir}/landing", files)
+    source = stream_folder(spark, f"{work_dir}/landing/part-*", "log_messages", max_files_per_trigger=1)
+    jobs.run_to_end(jobs.sessions(source, f"{work_dir}/out"))
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{work_dir}/out/sessions").collect())
+    # The second visitor's session is still open: the watermark trails by an hour.
+    assert got == [
+        ("10.0.0.1", T0, T0 + dt.timedelta(seconds=60), 2, 2),
+        ("10.0.0.1", T0 + dt.timedelta(minutes=40), T0 + dt.timedelta(minutes=40), 1, 1),
+    ]
+
+
+def test_continuous_baselines_equal_the_batch_history(spark, work_dir):
+    from pagepulse.operators.baselines import baseline_history
+
+    def hit(url, m, s, batch):
+        return (f"http://site.example/{url}", T0 + dt.timedelta(minutes=m, seconds=s), "10.0.0.1", batch)
+
+    files = [
+        [hit("page1", 0, 10, 0), hit("page1", 0, 10, 0), hit("page1", 0, 20, 0), hit("page1", 0, 0, 0), hit("page2", 0, 30, 0)],
+        [hit("page1", 1, 5, 1), hit("page1", 0, 20, 1)],
+        [hit("page1", 3, 0, 2)],
+        [hit("page2", 5, 1, 3)],
+    ]
+    landing = f"{work_dir}/landing"
+    for i, rows in enumerate(files):
+        table(spark, "hit_store", rows).coalesce(1).write.parquet(f"{landing}/part-{i:03d}")
+    source = stream_folder(spark, f"{landing}/part-*", "hit_store", max_files_per_trigger=1)
+    jobs.run_to_end(jobs.continuous_baselines(source, f"{work_dir}/out", divisor=1))
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{work_dir}/out/baselines").collect())
+    closed_before = T0 + dt.timedelta(minutes=3)
+    expected = sorted(
+        tuple(r)
+        for r in baseline_history(table(spark, "hit_store", [r for f in files for r in f]), divisor=1)
+        .where(f"time <= timestamp'{closed_before + dt.timedelta(minutes=1):%Y-%m-%d %H:%M:%S}'")
+        .collect()
+    )
+    assert got == expected
+    assert got == [
+        ("http://site.example/page1", T0 + dt.timedelta(minutes=2), 2),
+        ("http://site.example/page1", T0 + dt.timedelta(minutes=3), 1),
+        ("http://site.example/page2", T0 + dt.timedelta(minutes=2), 1),
+    ]
+
+
+def test_stream_alerts_join_counts_with_recent_baselines(spark, work_dir):
+    url1, url2 = "http://site.example/page1", "http://site.example/page2"
+
+    def at(m, s=0):
+        return T0 + dt.timedelta(minutes=m, seconds=s)
+
+    visits = [(url1, at(1), 16, 1), (url1, at(1, 5), 15, 1), (url1, at(5), 100, 2), (url2, at(1), 50, 1)]
+    baselines = [(url1, at(0), 5, 1), (url2, at(0), 4, 1)]
+    table(spark, "visit_store", visits).coalesce(1).write.parquet(f"{work_dir}/visits/part-000")
+    table(spark, "baseline_store", baselines).coalesce(1).write.parquet(f"{work_dir}/baselines/part-000")
+    query = jobs.alerts(
+        stream_folder(spark, f"{work_dir}/visits/part-*", "visit_store"),
+        stream_folder(spark, f"{work_dir}/baselines/part-*", "baseline_store"),
+        f"{work_dir}/out",
+    )
+    jobs.run_to_end(query)
+    got = [tuple(r) for r in jobs.read_alerts(spark, f"{work_dir}/out").collect()]
+    assert got == [(url1, at(1), 16, at(0), 5, 3.2)]

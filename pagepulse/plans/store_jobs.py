@@ -63,21 +63,22 @@ def current_baselines(spark: SparkSession, root: str) -> DataFrame:
     return _baselines(spark, root)
 
 
-def upsert_hit_store(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """Apply the hit store's batches to a keyed table and return the table.
+def upsert_hits(
+    spark: SparkSession, batches: DataFrame, path: str, current: DataFrame | None = None, version: int = 0
+) -> DataFrame:
+    """Merge hit-store batches into the keyed hit table at ``path``.
 
-    Batches land in per-batch partitions with dynamic overwrite, so applying
-    a batch again replaces it and changes nothing; the keyed table is the
-    resolved snapshot, written once and read back.
+    Per (url, starttime) the largest batch wins, then the greatest ip.  The
+    merged table is written as snapshot ``version`` and read back.
     """
+    merged = keyed.merge(current, batches.select(*HIT_STORE.fieldNames()), stores.HIT_KEY, ["batch_id"], ["ip"])
+    return spark.read.schema(HIT_STORE).parquet(keyed.save_version(merged, path, version))
+
+
+def upsert_hit_store(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all of the hit store's batches to a keyed table and return the table."""
     work = work_dir or new_work_dir(spark, "hit-table")
-    batches = _table(spark, root, "hit_store")
-    keyed.write_batches(batches, f"{work}/log", "batch_id")
-    resolved = keyed.read_resolved(
-        spark, f"{work}/log", HIT_STORE, stores.HIT_KEY, ["batch_id"], ["ip"]
-    )
-    keyed.compact(resolved, f"{work}/current")
-    return spark.read.schema(HIT_STORE).parquet(f"{work}/current")
+    return upsert_hits(spark, _table(spark, root, "hit_store"), f"{work}/hits")
 
 
 def hits_in_range(spark: SparkSession, root: str) -> DataFrame:
@@ -176,17 +177,20 @@ def publish_log(spark: SparkSession, root: str, work_dir: str | None = None) ->
 def recount_visits(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Recount 5-second counts from the current hit store and upsert them.
 
-    The count store's log is copied into a keyed count table, and the recount
-    is written as one more batch numbered after every batch already there, so
-    it wins on each key it covers.  Returns the recounted rows as written.
+    The count table starts as the count store's current content.  The
+    recount is merged into it as one more batch, numbered after every batch
+    already there, so it wins on each key it covers; the merged table is a new
+    snapshot version.  Returns the recounted rows as written.
     """
     hits = stores.current_hits(_table(spark, root, "hit_store"))
-    recount = windowed_visits(hits)
-    work = work_dir or new_work_dir(spark, "count-table")
     store = _table(spark, root, "visit_store")
-    keyed.write_batches(store, f"{work}/log", "batch_id")
+    current = stores.current_visits(store)
     last = store.agg(F.max("batch_id")).first()[0]
     next_batch = 0 if last is None else last + 1
-    keyed.write_batch(recount, f"{work}/log", "batch_id", next_batch)
-    written = spark.read.schema(VISIT_STORE).parquet(f"{work}/log").where(F.col("batch_id") == next_batch)
-    return written.select("url", "interval_time", "visits")
+    recount = windowed_visits(hits).select(
+        "url", "interval_time", "visits", F.lit(next_batch).cast("bigint").alias("batch_id")
+    )
+    merged = keyed.merge(current, recount, stores.VISIT_KEY, ["batch_id"], ["visits"])
+    work = work_dir or new_work_dir(spark, "count-table")
+    written = spark.read.schema(VISIT_STORE).parquet(keyed.save_version(merged, f"{work}/counts", 0))
+    return written.where(F.col("batch_id") == next_batch).select("url", "interval_time", "visits")

@@ -1,10 +1,12 @@
-"""Keyed tables on Parquet: upserts as an idempotent write log, resolved on read.
+"""Keyed tables on Parquet: upserts that are idempotent by construction.
 
-Each write lands in its own partition folder named by a write-order column
-(``batch_id``, a run stamp, ...) and is written with dynamic partition
-overwrite, so writing the same batch again replaces exactly that batch and
-nothing else.  Readers take, per key, the row of the greatest write order.
-``compact`` folds the log into one resolved snapshot when it grows.
+Two layouts serve two cadences.  A stream's micro-batches each land in their
+own folder named by a write-order column (``write_batch``), so a replayed
+batch replaces exactly its own folder; readers take, per key, the row of the
+greatest write order.  A batch job instead merges its rows into the current
+table (``merge``): the union of both, reduced to the last write per key, is
+written as a new snapshot version.  Merging the same rows again yields the
+same table, and no folder per batch accumulates.
 """
 
 from __future__ import annotations
@@ -17,9 +19,14 @@ from pagepulse.operators.stores import last_write
 
 
 def write_batches(df: DataFrame, path: str, order_col: str) -> None:
-    """Write rows into per-``order_col`` partitions, replacing only those present."""
+    """Write rows into per-``order_col`` partitions, replacing only those present.
+
+    Rows are first grouped by the partition value, so each partition is
+    written by one task as one file rather than as one file per task.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartition(order_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(order_col)
         .parquet(path)
@@ -53,3 +60,32 @@ def read_resolved(
 def compact(resolved: DataFrame, path: str) -> None:
     """Write a resolved snapshot; readers may then start from it alone."""
     resolved.write.mode("overwrite").parquet(path)
+
+
+def merge(
+    current: DataFrame | None,
+    updates: DataFrame,
+    key: list[str],
+    order: list[str],
+    values: list[str],
+) -> DataFrame:
+    """Upsert ``updates`` into ``current``: per key the greatest write of both.
+
+    The result depends only on the set of rows offered, so applying a batch
+    again, or applying batches in any grouping, leaves the table unchanged.
+    One shuffle on the key resolves everything; the key includes a time
+    column, so a busy page spreads over many keys.
+    """
+    rows = updates if current is None else current.unionByName(updates)
+    return last_write(rows, key, order, values).select(*updates.columns)
+
+
+def save_version(table: DataFrame, path: str, version: int) -> str:
+    """Write a new snapshot version of a keyed table and return its folder.
+
+    Versions are never overwritten: a reader of an older version keeps a
+    consistent table while the next one is written.
+    """
+    folder = f"{path}/version={version}"
+    table.write.mode("errorifexists").parquet(folder)
+    return folder

@@ -34,16 +34,28 @@ def test_empty_ip_beats_null(spark):
 
 
 def test_upsert_is_idempotent_under_replays(spark, work_dir):
+    from pagepulse.plans.store_jobs import upsert_hits
+
     first = table(spark, "hit_store", [("u", at(12, 0, 0), "a", 1), ("v", at(12, 0, 0), "b", 1)])
     later = table(spark, "hit_store", [("u", at(12, 0, 0), "c", 2)])
-    keyed.write_batches(first, work_dir, "batch_id")
-    keyed.write_batches(later, work_dir, "batch_id")
-    once = sorted(keyed.read_resolved(spark, work_dir, HIT_STORE, stores.HIT_KEY, ["batch_id"], ["ip"]).collect())
-    keyed.write_batches(first, work_dir, "batch_id")
-    keyed.write_batches(later.unionByName(later), work_dir, "batch_id")
-    twice = sorted(keyed.read_resolved(spark, work_dir, HIT_STORE, stores.HIT_KEY, ["batch_id"], ["ip"]).collect())
-    assert once == twice
-    assert [(r.url, r.ip, r.batch_id) for r in once] == [("u", "c", 2), ("v", "b", 1)]
+    path = f"{work_dir}/hits"
+    once = upsert_hits(spark, first.unionByName(later), path)
+    stepwise = upsert_hits(spark, later, path, current=upsert_hits(spark, first, path, version=1), version=2)
+    replayed = upsert_hits(spark, later.unionByName(later), path, current=upsert_hits(spark, first, path, current=once, version=3), version=4)
+    expected = [("u", at(12, 0, 0), "c", 2), ("v", at(12, 0, 0), "b", 1)]
+    for got in (once, stepwise, replayed):
+        assert sorted(tuple(r) for r in got.collect()) == expected
+
+
+def test_merge_offers_every_write_once(spark):
+    current = table(spark, "hit_store", [("u", at(12, 0, 0), "a", 1)])
+    older = table(spark, "hit_store", [("u", at(12, 0, 0), "z", 0), ("w", at(12, 0, 0), None, 0)])
+    merged = keyed.merge(current, older, stores.HIT_KEY, ["batch_id"], ["ip"])
+    assert merged.columns == HIT_STORE.fieldNames()
+    assert sorted(tuple(r) for r in merged.collect()) == [
+        ("u", at(12, 0, 0), "a", 1),
+        ("w", at(12, 0, 0), None, 0),
+    ]
 
 
 def test_batch_write_stats(spark):

@@ -102,23 +102,66 @@ def dense_series(
     )
 
 
-def ewma_series(series: DataFrame, alpha: float = 0.2) -> DataFrame:
-    """Exponentially weighted moving average of each page's ordered counts.
+def ewma_series(
+    series: DataFrame,
+    alpha: float = 0.2,
+    window_seconds: int = WINDOW_SECONDS,
+    block_windows: int = 720,
+) -> DataFrame:
+    """Exponentially weighted moving average of each page's dense series.
 
     ``ewma`` starts at the first count and then follows
-    ``alpha * visits + (1 - alpha) * previous``.  The recurrence has no stable
-    closed form over long series, so each page's series is handed to pandas
-    in one Arrow batch; its length is bounded by the time span, not by
-    traffic volume.
+    ``alpha * visits + (1 - alpha) * previous``.  The input must hold one row
+    per ``window_seconds`` step between a page's first and last window, as
+    ``dense_series`` returns, so a row's position follows from its stamp.
+
+    The recurrence is solved exactly in two levels.  Inside a block of
+    ``block_windows`` rows it is a prefix sum of counts scaled by powers of
+    ``1 - alpha``, a running-sum window over (page, block), so even the
+    busiest page spreads over many tasks.  Across blocks only one value per
+    block is carried, folded in order per page; that array grows with the
+    time span, not with traffic.  The powers stay within double range for
+    blocks of up to a few thousand rows.
     """
-
-    def smooth(pdf):
-        pdf = pdf.sort_values("interval_time")
-        pdf["ewma"] = pdf["visits"].astype("float64").ewm(alpha=alpha, adjust=False).mean()
-        return pdf[["url", "interval_time", "visits", "ewma"]]
-
-    return series.groupBy("url").applyInPandas(
-        smooth, "url string, interval_time timestamp, visits bigint, ewma double"
+    keep = 1.0 - alpha
+    firsts = series.groupBy("url").agg(F.min("interval_time").alias("_first"))
+    pos = (F.unix_seconds("interval_time") - F.unix_seconds("_first")) / F.lit(window_seconds)
+    rows = (
+        series.join(firsts, "url")
+        .withColumn("_i", pos.cast("long"))
+        .withColumn("_b", F.floor(F.col("_i") / block_windows))
+        .withColumn("_j", F.col("_i") - F.col("_b") * block_windows)
+    )
+    # The first row of a series is its own average; later rows weigh alpha.
+    weight = F.when(F.col("_i") == 0, F.lit(1.0)).otherwise(F.lit(alpha))
+    scaled = weight * F.col("visits") * F.pow(F.lit(keep), -F.col("_j"))
+    in_block = Window.partitionBy("url", "_b").orderBy("_j").rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.withColumn("_local", F.pow(F.lit(keep), F.col("_j")) * F.sum(scaled).over(in_block))
+
+    # Average at the end of each block, folded over the blocks in order; each
+    # block receives the average its predecessor ended with.
+    ends = local.groupBy("url", "_b").agg(
+        F.max_by("_local", "_j").alias("_end"), F.count(F.lit(1)).alias("_n")
+    )
+    blocks = ends.groupBy("url").agg(F.array_sort(F.collect_list(F.struct("_b", "_n", "_end"))).alias("_bs"))
+    start = F.struct(F.lit(0.0).alias("e"), F.array().cast("array<struct<_b:bigint,_prev:double>>").alias("out"))
+    folded = blocks.select(
+        "url",
+        F.explode(
+            F.aggregate(
+                "_bs",
+                start,
+                lambda acc, x: F.struct(
+                    (F.pow(F.lit(keep), x["_n"]) * acc["e"] + x["_end"]).alias("e"),
+                    F.array_append(acc["out"], F.struct(x["_b"].alias("_b"), acc["e"].alias("_prev"))).alias("out"),
+                ),
+                lambda acc: acc["out"],
+            )
+        ).alias("_p"),
+    ).select("url", F.col("_p._b").alias("_b"), F.col("_p._prev").alias("_prev"))
+    carried = F.pow(F.lit(keep), F.col("_j") + 1) * F.col("_prev")
+    return local.join(folded, ["url", "_b"]).select(
+        "url", "interval_time", "visits", (F.col("_local") + carried).alias("ewma")
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pagepulse.operators import logs
 from pagepulse.operators.windows import windowed_visits
 from pagepulse.plans.traffic_jobs import dense_visit_series
-from pagepulse.session import use_utc
+from pagepulse.session import new_work_dir, use_utc
 from pagepulse.sources.tables import read_table
 
 # Relative standard deviation of the distinct-visitor sketch; the per-page
@@ -126,25 +126,33 @@ def visit_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def page_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+def page_profile_clusters(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Cluster pages by the shape of their traffic over the covered hours.
 
     Each page's profile is its hit count per hour bucket divided by its total,
     so pages of different popularity but the same shape cluster together.
-    K-means runs in Spark ML over one vector per page.
+    The per-(page, hour) counts are written once below the shared work
+    folder: k-means makes many passes over its input, and each would
+    otherwise parse and de-duplicate the whole log again.  K-means runs in
+    Spark ML over one vector per page.
     """
     hits = _hits(spark, root).select("url", F.date_trunc(PROFILE_BUCKET, "starttime").alias("b"))
     newest_arrival = read_table(spark, root, "log_messages").agg(F.max("kafka_time")).scalar()
-    hits = hits.where(F.col("b") <= newest_arrival)
-    buckets = hits.select("b").distinct().withColumn(
+    per_bucket = (
+        hits.where(F.col("b") <= newest_arrival).groupBy("url", "b").agg(F.count(F.lit(1)).alias("n"))
+    )
+    path = f"{work_dir or new_work_dir(spark, 'profiles')}/counts"
+    per_bucket.write.parquet(path)
+    counts = spark.read.parquet(path)
+    # Hour buckets are few (the covered span in hours); they size the vectors.
+    buckets = counts.select("b").distinct().withColumn(
         "i", F.row_number().over(Window.orderBy("b")) - 1
     )
-    # The number of buckets is fixed by the time span; it sizes the vectors.
     n_buckets = buckets.count()
-    counts = hits.groupBy("url", "b").agg(F.count(F.lit(1)).alias("n")).join(buckets, "b")
-    profiles = counts.groupBy("url").agg(
-        F.sum("n").alias("hits"),
-        F.map_from_entries(F.collect_list(F.struct("i", "n"))).alias("_m"),
+    profiles = (
+        counts.join(buckets, "b")
+        .groupBy("url")
+        .agg(F.sum("n").alias("hits"), F.map_from_entries(F.collect_list(F.struct("i", "n"))).alias("_m"))
     )
     shares = F.transform(
         F.sequence(F.lit(0), F.lit(n_buckets - 1)),

@@ -19,11 +19,6 @@ from pagepulse.operators import logs
 from pagepulse.session import new_work_dir, use_utc
 from pagepulse.sources.tables import read_table
 
-# Upper bound on propagation rounds; a component of diameter d needs about
-# d / 2 rounds, and the job fails rather than return unconverged labels.
-MAX_ROUNDS = 64
-
-
 def _persist(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -42,7 +37,11 @@ def components(hits: DataFrame, work_dir: str) -> DataFrame:
     labels = _persist(
         hits.select("url").distinct().withColumn("label", F.col("url")), f"{work_dir}/round-0"
     )
-    for rnd in range(1, MAX_ROUNDS + 1):
+    # Labels only ever decrease, so propagation stops after about half the
+    # largest component's diameter in rounds.
+    rnd = 0
+    while True:
+        rnd += 1
         ip_labels = edges.join(labels, "url").groupBy("ip").agg(F.min("label").alias("label"))
         offered = edges.join(ip_labels, "ip").select("url", "label")
         nxt = _persist(
@@ -55,8 +54,6 @@ def components(hits: DataFrame, work_dir: str) -> DataFrame:
         labels = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"labels did not converge in {MAX_ROUNDS} rounds")
 
     ip_labels = edges.join(labels, "url").groupBy("ip").agg(F.min("label").alias("label"))
     url_counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("urls"))

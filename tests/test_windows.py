@@ -68,3 +68,19 @@ def test_ewma_recurrence(spark):
         prev = v if prev is None else 0.2 * v + 0.8 * prev
         expected.append(prev)
     assert all(abs(a - b) < 1e-9 for a, b in zip(got, expected))
+
+
+def test_ewma_across_blocks_matches_the_recurrence(spark):
+    rnd = random.Random(11)
+    rows = []
+    for url, n in (("a", 37), ("b", 1), ("c", 12)):
+        for i in range(n):
+            rows.append((url, BASE + dt.timedelta(seconds=5 * i), rnd.choice([0, 0, 1, 2, 7, 300])))
+    df = spark.createDataFrame(rows, "url string, interval_time timestamp, visits long")
+    got = {(r.url, r.interval_time): r.ewma for r in ewma_series(df, block_windows=5).collect()}
+    expected, prev = {}, {}
+    for url, t, v in rows:
+        prev[url] = v if url not in prev else 0.2 * v + 0.8 * prev[url]
+        expected[(url, t)] = prev[url]
+    assert got.keys() == expected.keys()
+    assert all(abs(got[k] - expected[k]) <= 1e-9 * max(1.0, abs(expected[k])) for k in expected)

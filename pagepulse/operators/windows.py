@@ -73,33 +73,36 @@ def dense_series(
 ) -> DataFrame:
     """Fill each page's series with zero rows between its first and last window.
 
-    The window ends are generated in two levels, first one row per chunk of
-    ``chunk_windows`` windows and then the windows inside each chunk, so no
-    single array grows with the length of a page's history.  The generated
-    grid is then joined with the counts on (url, interval_time).
+    Each count row looks at the page's next count with ``lead``; the windows
+    strictly between the two become zero rows, and the counts pass through
+    unchanged.  Only the counts are shuffled (by page, for the ordering); the
+    zero rows are generated after the shuffle.  A long gap is generated in two
+    levels, chunks of ``chunk_windows`` windows and then the windows inside
+    each chunk, so no single array grows with the length of a gap.  A page's
+    ordered counts number at most its time span in windows, whatever its
+    traffic.
     """
     step = window_seconds
     chunk = step * chunk_windows
-    bounds = counts.groupBy("url").agg(
-        F.min("interval_time").alias("first"), F.max("interval_time").alias("last")
+    nxt = F.lead("interval_time").over(Window.partitionBy("url").orderBy("interval_time"))
+    gaps = (
+        counts.select("url", "interval_time", nxt.alias("_next"))
+        .where(F.unix_seconds("_next") - F.unix_seconds("interval_time") > step)
+        .select(
+            "url",
+            (F.unix_seconds("interval_time") + step).alias("_lo"),
+            (F.unix_seconds("_next") - step).alias("_hi"),
+        )
     )
-    first_s = F.unix_seconds("first")
-    last_s = F.unix_seconds("last")
-    chunks = bounds.select(
-        "url",
-        first_s.alias("first_s"),
-        last_s.alias("last_s"),
-        F.explode(F.sequence(F.lit(0), F.floor((last_s - first_s) / F.lit(chunk)).cast("long"))).alias("c"),
-    )
-    starts = F.col("first_s") + F.col("c") * chunk
-    ends = F.least(F.col("last_s"), starts + F.lit(chunk - step))
-    grid = chunks.select(
-        "url", F.explode(F.sequence(starts, ends, F.lit(step).cast("long"))).alias("s")
-    ).select("url", F.timestamp_seconds("s").alias("interval_time"))
-    return (
-        grid.join(counts.select("url", "interval_time", "visits"), ["url", "interval_time"], "left")
-        .select("url", "interval_time", F.coalesce("visits", F.lit(0)).cast("bigint").alias("visits"))
+    chunks = gaps.select(
+        "url", "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.floor((F.col("_hi") - F.col("_lo")) / chunk))).alias("_c")
     )
+    starts = F.col("_lo") + F.col("_c") * chunk
+    ends = F.least(F.col("_hi"), starts + F.lit(chunk - step))
+    zeros = chunks.select(
+        "url", F.explode(F.sequence(starts, ends, F.lit(step).cast("long"))).alias("_s")
+    ).select("url", F.timestamp_seconds("_s").alias("interval_time"), F.lit(0).cast("bigint").alias("visits"))
+    return counts.select("url", "interval_time", F.col("visits").cast("bigint").alias("visits")).unionByName(zeros)
 
 
 def ewma_series(

@@ -101,6 +101,42 @@ def traffic_alerts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def page_burst_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts: maximal runs of consecutive alerting 5-second windows of a page.
+
+    Alerting windows of one page that follow each other without a gap form
+    one burst, reported with its start (the first window's start), its end
+    (the last window's end), its length in windows, its total and peak visits
+    and its peak ratio to the shown baseline.  Consecutive windows share
+    ``window index - rank``, so one ordered pass per page labels the runs;
+    a page has at most one alert row per window of the covered span.
+    """
+    alerts = traffic_alerts(spark, root)
+    index = F.floor(F.unix_seconds("interval_time") / F.lit(5))
+    rank = F.row_number().over(Window.partitionBy("url").orderBy("interval_time"))
+    return (
+        alerts.withColumn("_run", index - rank)
+        .groupBy("url", "_run")
+        .agg(
+            F.min("interval_time").alias("_first"),
+            F.max("interval_time").alias("burst_end"),
+            F.count(F.lit(1)).alias("windows"),
+            F.sum("visits").cast("bigint").alias("visits"),
+            F.max("visits").alias("peak_visits"),
+            F.max("ratio").alias("peak_ratio"),
+        )
+        .select(
+            "url",
+            F.timestamp_add("SECOND", F.lit(-5), F.col("_first")).alias("burst_start"),
+            "burst_end",
+            "windows",
+            "visits",
+            "peak_visits",
+            "peak_ratio",
+        )
+    )
+
+
 def hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Hits per page per hour, per hour, and in total, as one rollup."""
     hits = _hits(spark, root).select(F.date_trunc("hour", "starttime").alias("hour"), "url")

@@ -118,6 +118,19 @@ FROM wv ASOF JOIN b ON wv.url = b.url AND wv.interval_time >= b."time"
 WHERE wv.visits > 3 * b.average
 """
 
+# Runs of consecutive alerting windows per page (gaps and islands).
+PAGE_BURST_WINDOWS_SQL = "WITH a AS (" + TRAFFIC_ALERTS_SQL + """),
+r AS (
+  SELECT *, CAST(epoch(interval_time) AS BIGINT) // 5
+            - row_number() OVER (PARTITION BY url ORDER BY interval_time) AS g
+  FROM a
+)
+SELECT url, min(interval_time) - INTERVAL 5 SECOND AS burst_start, max(interval_time) AS burst_end,
+       count(*) AS windows, CAST(sum(visits) AS BIGINT) AS visits, max(visits) AS peak_visits,
+       max(ratio) AS peak_ratio
+FROM r GROUP BY url, g
+"""
+
 HOURLY_ROLLUP_SQL = PARSED_LOG_SQL + """
 SELECT url, date_trunc('hour', starttime) AS hour, count(*) AS hits
 FROM hits GROUP BY ROLLUP (date_trunc('hour', starttime), url)

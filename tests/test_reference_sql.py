@@ -83,6 +83,7 @@ CASES = [
     (traffic_jobs.dense_visit_series, traffic_sql.DENSE_VISIT_SERIES_SQL),
     (traffic_jobs.baseline_asof_join, traffic_sql.BASELINE_ASOF_JOIN_SQL),
     (traffic_jobs.traffic_alerts, traffic_sql.TRAFFIC_ALERTS_SQL),
+    (traffic_jobs.page_burst_windows, traffic_sql.PAGE_BURST_WINDOWS_SQL),
     (traffic_jobs.hourly_rollup, traffic_sql.HOURLY_ROLLUP_SQL),
     (traffic_jobs.source_traffic, traffic_sql.SOURCE_TRAFFIC_SQL),
     (traffic_jobs.top_pages_per_minute, traffic_sql.TOP_PAGES_PER_MINUTE_SQL),

@@ -68,15 +68,17 @@ def asof_latest(
     )
 
     # Newest right row of each bucket, carried forward to later buckets that
-    # hold left rows without an in-bucket match.
+    # hold left rows; it answers the left rows without an in-bucket match.
     summaries = (
         rrows.groupBy("_k", "_b")
         .agg(F.max(F.struct("_t", "_v")).alias("_s"))
         .select("_k", "_b", F.lit(1).alias("_side"), F.col("_s._v").alias("_v"))
     )
+    # Every bucket holding left rows asks for its carry.  Taking the buckets
+    # from the left input rather than from the unmatched rows keeps the
+    # ordered pass above from being computed a second time.
     needs = (
-        matched.where(F.col("_m").isNull())
-        .select("_k", "_b")
+        lrows.select("_k", "_b")
         .distinct()
         .select("_k", "_b", F.lit(0).alias("_side"), F.lit(None).cast(summaries.schema["_v"].dataType).alias("_v"))
     )

@@ -12,6 +12,7 @@ from pagepulse.functions.serving import (
     page_url,
 )
 from pagepulse.functions.wire import (
+    clock_seconds,
     decode_utf8,
     encode_hit,
     format_seconds,
@@ -27,6 +28,7 @@ __all__ = [
     "POINTS_MIN",
     "SITE",
     "clamp_points",
+    "clock_seconds",
     "decode_utf8",
     "display_label",
     "encode_hit",

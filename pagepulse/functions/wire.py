@@ -73,6 +73,16 @@ def parse_event_time(text: Column | str) -> Column:
     return F.when(core != "", F.try_to_timestamp(core, F.lit(EVENT_TIME_PATTERN)))
 
 
+def clock_seconds(at: Column | str | None = None) -> Column:
+    """A stamp cut to whole seconds: ``at``, or the query's current time.
+
+    Stores stamp writes to the second; cutting (not rounding) keeps a stamp
+    from moving into the next second.
+    """
+    ts = F.current_timestamp() if at is None else (F.col(at) if isinstance(at, str) else at)
+    return F.date_trunc("second", ts)
+
+
 def format_seconds(ts: Column | str) -> Column:
     """Format a timestamp to whole seconds in the session time zone (UTC)."""
     return F.date_format(F.col(ts) if isinstance(ts, str) else ts, SECONDS_FORMAT)

@@ -95,6 +95,15 @@ def test_display_label_shifts_without_zone(spark):
     assert df.select(display_label("t")).first()[0] == "2025-11-01 20:00:07"
 
 
+def test_clock_seconds_cuts_to_the_second(spark):
+    from pagepulse.functions.wire import clock_seconds
+
+    df = spark.createDataFrame([(dt.datetime(2025, 11, 2, 0, 0, 7, 999_999),)], "t timestamp")
+    row = df.select(clock_seconds("t").alias("cut"), clock_seconds().alias("now")).first()
+    assert row.cut == dt.datetime(2025, 11, 2, 0, 0, 7)
+    assert row.now.microsecond == 0
+
+
 @settings(max_examples=25, deadline=None)
 @given(
     ip=st.text(st.characters(blacklist_characters=";", blacklist_categories=("Cs",)), max_size=12),

@@ -116,7 +116,7 @@ def ewma_series(
     ``ewma`` starts at the first count and then follows
     ``alpha * visits + (1 - alpha) * previous``.  The input must hold one row
     per ``window_seconds`` step between a page's first and last window, as
-    ``dense_series`` returns, so a row's position follows from its stamp.
+    ``dense_series`` returns, with stamps on the epoch-aligned grid.
 
     The recurrence is solved exactly in two levels.  Inside a block of
     ``block_windows`` rows it is a prefix sum of counts scaled by powers of
@@ -127,27 +127,32 @@ def ewma_series(
     blocks of up to a few thousand rows.
     """
     keep = 1.0 - alpha
-    firsts = series.groupBy("url").agg(F.min("interval_time").alias("_first"))
-    pos = (F.unix_seconds("interval_time") - F.unix_seconds("_first")) / F.lit(window_seconds)
+    # Blocks are aligned to the epoch, so a row's block and its place in it
+    # follow from its stamp alone.
+    index = F.floor(F.unix_seconds("interval_time") / F.lit(window_seconds))
     rows = (
-        series.join(firsts, "url")
-        .withColumn("_i", pos.cast("long"))
-        .withColumn("_b", F.floor(F.col("_i") / block_windows))
-        .withColumn("_j", F.col("_i") - F.col("_b") * block_windows)
+        series.withColumn("_b", F.floor(index / block_windows))
+        .withColumn("_j", index - F.col("_b") * block_windows)
     )
-    # The first row of a series is its own average; later rows weigh alpha.
-    weight = F.when(F.col("_i") == 0, F.lit(1.0)).otherwise(F.lit(alpha))
-    scaled = weight * F.col("visits") * F.pow(F.lit(keep), -F.col("_j"))
+    scaled = F.lit(alpha) * F.col("visits") * F.pow(F.lit(keep), -F.col("_j"))
     in_block = Window.partitionBy("url", "_b").orderBy("_j").rowsBetween(Window.unboundedPreceding, 0)
     local = rows.withColumn("_local", F.pow(F.lit(keep), F.col("_j")) * F.sum(scaled).over(in_block))
 
-    # Average at the end of each block, folded over the blocks in order; each
-    # block receives the average its predecessor ended with.
+    # Per block: its length, first position, first count and local value at
+    # its end.  Folding the blocks in order gives the average each block
+    # starts from: the series' first count for the first block (so the first
+    # row's average is its own count), else the previous block's end value.
     ends = local.groupBy("url", "_b").agg(
-        F.max_by("_local", "_j").alias("_end"), F.count(F.lit(1)).alias("_n")
+        F.max_by("_local", "_j").alias("_end"),
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_j").alias("_j0"),
+        F.min_by("visits", "_j").cast("double").alias("_x0"),
     )
-    blocks = ends.groupBy("url").agg(F.array_sort(F.collect_list(F.struct("_b", "_n", "_end"))).alias("_bs"))
-    start = F.struct(F.lit(0.0).alias("e"), F.array().cast("array<struct<_b:bigint,_prev:double>>").alias("out"))
+    blocks = ends.groupBy("url").agg(
+        F.array_sort(F.collect_list(F.struct("_b", "_n", "_j0", "_x0", "_end"))).alias("_bs")
+    )
+    out_type = "array<struct<_b:bigint,_j0:bigint,_in:double>>"
+    start = F.struct(F.col("_bs")[0]["_x0"].alias("e"), F.array().cast(out_type).alias("out"))
     folded = blocks.select(
         "url",
         F.explode(
@@ -156,13 +161,16 @@ def ewma_series(
                 start,
                 lambda acc, x: F.struct(
                     (F.pow(F.lit(keep), x["_n"]) * acc["e"] + x["_end"]).alias("e"),
-                    F.array_append(acc["out"], F.struct(x["_b"].alias("_b"), acc["e"].alias("_prev"))).alias("out"),
+                    F.array_append(
+                        acc["out"],
+                        F.struct(x["_b"].alias("_b"), x["_j0"].alias("_j0"), acc["e"].alias("_in")),
+                    ).alias("out"),
                 ),
                 lambda acc: acc["out"],
             )
         ).alias("_p"),
-    ).select("url", F.col("_p._b").alias("_b"), F.col("_p._prev").alias("_prev"))
-    carried = F.pow(F.lit(keep), F.col("_j") + 1) * F.col("_prev")
+    ).select("url", "_p._b", "_p._j0", "_p._in")
+    carried = F.pow(F.lit(keep), F.col("_j") - F.col("_j0") + 1) * F.col("_in")
     return local.join(folded, ["url", "_b"]).select(
         "url", "interval_time", "visits", (F.col("_local") + carried).alias("ewma")
     )

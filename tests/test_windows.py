@@ -73,9 +73,10 @@ def test_ewma_recurrence(spark):
 def test_ewma_across_blocks_matches_the_recurrence(spark):
     rnd = random.Random(11)
     rows = []
-    for url, n in (("a", 37), ("b", 1), ("c", 12)):
+    # Series start at different places inside a block of five windows.
+    for url, n, first in (("a", 37, 2), ("b", 1, 4), ("c", 12, 0), ("d", 9, 3)):
         for i in range(n):
-            rows.append((url, BASE + dt.timedelta(seconds=5 * i), rnd.choice([0, 0, 1, 2, 7, 300])))
+            rows.append((url, BASE + dt.timedelta(seconds=5 * (first + i)), rnd.choice([0, 0, 1, 2, 7, 300])))
     df = spark.createDataFrame(rows, "url string, interval_time timestamp, visits long")
     got = {(r.url, r.interval_time): r.ewma for r in ewma_series(df, block_windows=5).collect()}
     expected, prev = {}, {}

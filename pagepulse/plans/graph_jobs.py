@@ -31,11 +31,14 @@ def components(hits: DataFrame, work_dir: str) -> DataFrame:
     empty ones make no edge, so a page reached only through them is alone.
     """
     ip = F.regexp_replace(F.col("ip"), r"^\s+|\s+\z", "")
-    edges = _persist(
-        hits.select("url", ip.alias("ip")).where(F.col("ip") != "").distinct(), f"{work_dir}/edges"
+    # Distinct (url, ip) pairs, empty ips included, are written once: edges
+    # and the set of pages both come from them, so the hits are read once.
+    pairs = _persist(
+        hits.select("url", F.coalesce(ip, F.lit("")).alias("ip")).distinct(), f"{work_dir}/pairs"
     )
+    edges = pairs.where(F.col("ip") != "")
     labels = _persist(
-        hits.select("url").distinct().withColumn("label", F.col("url")), f"{work_dir}/round-0"
+        pairs.select("url").distinct().withColumn("label", F.col("url")), f"{work_dir}/round-0"
     )
     # Labels only ever decrease, so propagation stops after about half the
     # largest component's diameter in rounds.

@@ -51,6 +51,9 @@ def test_per_page_limit_trims_before_shuffle(spark, root):
         traffic_jobs.sliding_window_visits,
         traffic_jobs.visitor_sessions,
         traffic_jobs.baseline_asof_join,
+        traffic_jobs.dense_visit_series,
+        traffic_jobs.ewma_traffic,
+        traffic_jobs.page_burst_windows,
         serving_jobs.dashboard_refresh,
         log_jobs.log_quality_report,
     ],

@@ -78,16 +78,16 @@ def hits_in_range(hits: DataFrame, lo, hi, include_start: bool = False) -> DataF
 def batch_write_stats(hit_store: DataFrame) -> DataFrame:
     """Per batch: rows, distinct rows, distinct keys and keys overwritten later.
 
-    The store is hash-partitioned once on (url, starttime); the per-row,
-    per-key-and-batch and per-key steps all reuse that partitioning, so only
-    the small final per-batch totals shuffle again.  ``overwritten`` compares
-    each key's batch with the largest batch that wrote the key, a window over
-    the key instead of a self-join.
+    Each step aggregates on the map side before it shuffles: one busy page
+    can write a great many rows in one second, and replays repeat them, so
+    raw rows are never sent to the task of their key.  After the first two
+    steps a key has one row per batch that wrote it, and ``overwritten``
+    compares each with the largest batch of its key, a window over those few
+    rows instead of a self-join.
     """
     by_key = Window.partitionBy("url", "starttime")
     per_key_batch = (
-        hit_store.repartition("url", "starttime")
-        .groupBy("url", "starttime", "batch_id", "ip")
+        hit_store.groupBy("url", "starttime", "batch_id", "ip")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("url", "starttime", "batch_id")
         .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))

@@ -60,16 +60,16 @@ def dedupe_messages(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Payloads delivered as more than one record, and how far apart they arrived.
 
-    One hash partitioning on (topic, value) serves both the record-level
-    de-duplication and the per-payload totals.
+    Landed copies are dropped on the record identity first, which spreads
+    evenly; the per-payload totals are then combined on the map side, so a
+    payload repeated across a large share of the log (a junk line, say)
+    reaches the final step as one partial row per task, never as all its
+    records in one task.
     """
-    records = (
+    records = logs.distinct_records(
         _log(spark, root)
         .where(F.col("value").isNotNull() & (F.length("value") > 0))
         .select("topic", "value", "kafka_partition", "kafka_offset", "kafka_time")
-        .repartition("topic", "value")
-        .groupBy("topic", "value", "kafka_partition", "kafka_offset")
-        .agg(F.min("kafka_time").alias("kafka_time"))
     )
     return (
         records.groupBy("topic", "value")

@@ -259,12 +259,21 @@ def hot_ips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def section_traffic(spark: SparkSession, root: str) -> DataFrame:
-    """Valid hits per catalogue section per hour."""
+    """Valid hits per catalogue section per hour.
+
+    Hits are counted per (page, hour) before the join, so the join sees one
+    row per page and hour however busy the page is, and each such row is one
+    distinct page of its section.
+    """
     catalogue = read_table(spark, root, "site_pages").select("url", "section")
-    return (
+    per_page = (
         _hits(spark, root)
         .select("url", F.date_trunc("hour", "starttime").alias("hour"))
-        .join(catalogue, "url")
+        .groupBy("url", "hour")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        per_page.join(catalogue, "url")
         .groupBy("section", "hour")
-        .agg(F.count(F.lit(1)).alias("hits"), F.count_distinct("url").alias("pages"))
+        .agg(F.sum("n").cast("bigint").alias("hits"), F.count(F.lit(1)).alias("pages"))
     )

@@ -43,25 +43,6 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_resolved(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    key: list[str],
-    order: list[str],
-    values: list[str],
-) -> DataFrame:
-    """Current content: per key the write greatest by ``order`` then ``values``."""
-    return last_write(read_log(spark, path, schema), key, order, values).select(
-        *[f.name for f in schema.fields]
-    )
-
-
-def compact(resolved: DataFrame, path: str) -> None:
-    """Write a resolved snapshot; readers may then start from it alone."""
-    resolved.write.mode("overwrite").parquet(path)
-
-
 def merge(
     current: DataFrame | None,
     updates: DataFrame,

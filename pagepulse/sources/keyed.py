@@ -12,7 +12,6 @@ same table, and no folder per batch accumulates.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagepulse.operators.stores import last_write

@@ -118,7 +118,9 @@ def log_quality_report(spark: SparkSession, root: str) -> DataFrame:
     classified = logs.classify(_log(spark, root)).select(
         *logs.RECORD_ID, "kafka_time", "starttime", "reason"
     )
-    per_record = classified.groupBy(*logs.RECORD_ID).agg(
+    # Partitioned on the identity first, as in record de-duplication, so the
+    # per-record step sorts once, after the shuffle.
+    per_record = classified.repartition(*logs.RECORD_ID).groupBy(*logs.RECORD_ID).agg(
         F.count(F.lit(1)).alias("n"),
         F.first("kafka_time").alias("kafka_time"),
         F.first("starttime").alias("starttime"),

@@ -1,9 +1,10 @@
 """Estimates, samples and models over the parsed log.
 
-Sketches (HyperLogLog++, quantile summaries) are merged partially on each
-executor and finally per key, so their cost is one small shuffle of sketch
-states; the models learn per page from aggregated window counts, never from
-raw hits on the driver.
+Quantile summaries are merged partially on each executor and finally per
+key, so their cost is one small shuffle of summary states.  Distinct visitors
+are counted exactly in two levels, which at this key cardinality shuffles
+less than dense distinct-count sketches would.  The models learn per page
+from aggregated window counts, never from raw hits on the driver.
 """
 
 from __future__ import annotations
@@ -19,13 +20,6 @@ from pagepulse.plans.traffic_jobs import dense_visit_series
 from pagepulse.session import new_work_dir, use_utc
 from pagepulse.sources.tables import read_table
 
-# Relative standard deviation of the distinct-visitor sketch; the per-page
-# error bound of 5% is five standard deviations away.
-DISTINCT_RSD = 0.01
-
-# Pages whose sketch reports at most this many visitors are counted exactly.
-EXACT_BELOW = 200
-
 # Accuracy of quantile summaries: rank error at most 1/ACCURACY of the count.
 QUANTILE_ACCURACY = 10_000
 
@@ -50,31 +44,27 @@ def _hits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_visitors(spark: SparkSession, root: str) -> DataFrame:
-    """Exact hits and estimated distinct visitor addresses per page.
-
-    A HyperLogLog++ sketch per page estimates large counts within a fraction
-    of a percent.  At tiny counts the sketch counts registers, and one hash
-    collision is already more than 5% of fewer than 20 visitors, so pages
-    whose sketch reports at most ``EXACT_BELOW`` visitors are counted exactly
-    from their distinct (url, ip) pairs, which are few by construction.  Both
-    branches read the same de-duplicated hits, and Spark reuses that shuffle.
+    """Hits and distinct visitor addresses per page, counted exactly.
+
+    Counting in two levels, distinct (url, ip) pairs and then pairs per page,
+    costs one shuffle of distinct pairs: a busy page spreads over the
+    address hash, and the per-page step combines on the map side.  A
+    HyperLogLog++ sketch precise enough for a 5% bound on every page keeps a
+    dense register array of about 13 KB per page and task, which the many
+    rarely hit URL variants make larger than the pairs themselves, and it
+    still needs an exact pass for small pages.
     """
     ip = F.regexp_replace(F.col("ip"), r"^\s+|\s+\z", "")
-    pairs = _hits(spark, root).select("url", ip.alias("ip")).where(F.col("ip") != "")
-    sketched = pairs.groupBy("url").agg(
-        F.count(F.lit(1)).alias("hits"),
-        F.approx_count_distinct("ip", DISTINCT_RSD).cast("double").alias("sketch"),
-    )
-    small = sketched.where(F.col("sketch") <= EXACT_BELOW).select("url")
-    exact = (
-        pairs.join(small, "url", "left_semi")
+    pairs = (
+        _hits(spark, root)
+        .select("url", ip.alias("ip"))
+        .where(F.col("ip") != "")
         .groupBy("url", "ip")
-        .agg(F.lit(1).alias("_one"))
-        .groupBy("url")
-        .agg(F.count(F.lit(1)).cast("double").alias("exact"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    return sketched.join(exact, "url", "left").select(
-        "url", "hits", F.coalesce("exact", "sketch").alias("visitors")
+    return pairs.groupBy("url").agg(
+        F.sum("n").cast("bigint").alias("hits"),
+        F.count(F.lit(1)).cast("double").alias("visitors"),
     )
 
 

@@ -91,11 +91,12 @@ def approx_top_pages(spark: SparkSession, root: str) -> DataFrame:
     """Pages with at least 1% of all valid hits, with their hit counts.
 
     Per-page counts are combined on the map side, so the shuffle carries one
-    partial count per page and partition; the total is a scalar subquery.
+    partial count per page and partition.  The total is a scalar subquery
+    over those counts, so it reuses their shuffle instead of reading the log
+    again.
     """
-    hits = _hits(spark, root).select("url")
-    total = hits.agg(F.count(F.lit(1))).scalar()
-    per_page = hits.groupBy("url").agg(F.count(F.lit(1)).alias("hits_est"))
+    per_page = _hits(spark, root).select("url").groupBy("url").agg(F.count(F.lit(1)).alias("hits_est"))
+    total = per_page.agg(F.sum("hits_est")).scalar()
     return per_page.where(F.col("hits_est") >= F.lit(HEAVY_SHARE) * total)
 
 

@@ -243,9 +243,14 @@ def ingest_delay(spark: SparkSession, root: str) -> DataFrame:
 
 def hot_ips(spark: SparkSession, root: str) -> DataFrame:
     """The ten visitor addresses with the most valid hits, and their share."""
-    hits = _hits(spark, root).select(_trimmed_ip().alias("ip"))
-    total = hits.agg(F.count(F.lit(1))).scalar()
-    per_ip = hits.where(F.col("ip") != "").groupBy("ip").agg(F.count(F.lit(1)).alias("hits"))
+    # Empty addresses are counted too: they belong to the total, not the ranking.
+    # The total is summed from the per-address counts, so the subquery reuses
+    # their shuffle instead of reading the log again.
+    counts = _hits(spark, root).select(_trimmed_ip().alias("ip")).groupBy("ip").agg(
+        F.count(F.lit(1)).alias("hits")
+    )
+    total = counts.agg(F.sum("hits")).scalar()
+    per_ip = counts.where(F.col("ip") != "")
     # A global ordered limit keeps only the top rows of each partition before
     # merging, so the ranking never gathers every address in one task.
     top = per_ip.orderBy(F.col("hits").desc(), F.col("ip").asc()).limit(TOP_IPS)

@@ -20,8 +20,10 @@ from pagepulse.plans.traffic_jobs import dense_visit_series
 from pagepulse.session import new_work_dir, use_utc
 from pagepulse.sources.tables import read_table
 
-# Accuracy of quantile summaries: rank error at most 1/ACCURACY of the count.
-QUANTILE_ACCURACY = 10_000
+# Accuracy of quantile summaries: rank error at most 1/ACCURACY of the count,
+# a tenth of the 0.01 rank error the quantile reports allow.  Summaries grow
+# with the accuracy, and they are what each task merges and shuffles.
+QUANTILE_ACCURACY = 1_000
 
 # Pages with at least this share of all hits are heavy hitters.
 HEAVY_SHARE = 0.01

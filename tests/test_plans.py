@@ -61,3 +61,25 @@ def test_per_page_limit_trims_before_shuffle(spark, root):
 def test_no_python_in_the_plan(spark, root, job):
     plan = _plan(job(spark, root))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        log_jobs.duplicate_deliveries,
+        log_jobs.log_quality_report,
+        log_jobs.hits_per_page,
+        store_jobs.batch_write_stats,
+        traffic_jobs.section_traffic,
+        traffic_jobs.visitor_sessions,
+    ],
+)
+def test_only_record_identities_are_repartitioned_raw(spark, root, job):
+    """Explicit repartitions send raw rows to their key's task; only the
+    record identity, which never repeats beyond a landed copy, may be used."""
+    plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
+    for line in plan.splitlines():
+        if "REPARTITION_BY_COL" in line:
+            keys = line.split("hashpartitioning(")[1].split("),")[0]
+            names = [k.split("#")[0].strip() for k in keys.split(",")[:-1]]
+            assert names == ["topic", "kafka_partition", "kafka_offset"], line

@@ -30,7 +30,7 @@ def windowed_visits(
     share of traffic still spreads over many keys; the count is combined on
     the map side before the shuffle.  ``watermark`` bounds state when the
     input is a stream; ``time_col="kafka_time"`` counts by arrival instead of
-    event time, as the original processing-time job did.
+    event time, which gives processing-time semantics reproducibly.
     """
     src = hits.withWatermark(time_col, watermark) if watermark else hits
     counts = src.groupBy("url", F.window(time_col, _seconds(window_seconds)).alias("w")).agg(

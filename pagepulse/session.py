@@ -10,6 +10,8 @@ the loss of an executor.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,12 +31,15 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.
-    Raises when neither is set: writing state to a node-local folder would
-    lose it with the node.
+    When neither is set, a session in local mode, where all tasks run in this
+    very process, gets a fresh folder of its own; on a cluster this raises,
+    because state in a node-local folder would be lost with the node.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"

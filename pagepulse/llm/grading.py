@@ -51,7 +51,9 @@ class OrdinalModel:
         return above.sum(axis=1), above[:, -1]
 
 
-def fit(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 100, rate: float = 0.5, sparsity: float = 2e-4) -> OrdinalModel:
+def fit(
+    rows: list[np.ndarray], grades: np.ndarray, rounds: int = 100, rate: float = 0.5, sparsity: float = 1e-3
+) -> OrdinalModel:
     """Maximum likelihood with an L1 penalty, by proximal adaptive gradient steps.
 
     ``rows`` holds the buckets of each document.  The penalty leaves only

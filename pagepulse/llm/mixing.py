@@ -37,7 +37,7 @@ PART_BITS = 15
 GATES = 4
 BLOCK = 128
 #: Evidence (bits seen) from which a context counts as weak, fair and strong.
-EVIDENCE = np.array([0.5, 4, 32], "f4")
+EVIDENCE = (0, 4, 32)
 PRIOR = 4.0
 
 
@@ -197,33 +197,40 @@ def log_likelihood(tree: WordTree, contexts: np.ndarray, ids: np.ndarray, length
     left behind.
     """
     position, node, bit, slots = tree.stream(ids)
-    doc = np.repeat(np.arange(len(lengths), dtype="i4"), lengths)
-    within = np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    block = (within // BLOCK).astype("i4")[position]
+    starts = np.cumsum(lengths) - lengths
+    block = (np.arange(len(ids)) - np.repeat(starts, lengths)) // BLOCK
+    # Sorting small integers is several times faster.
+    block = block.astype("u2" if lengths.max(initial=0) < BLOCK << 16 else "i8")
+    block = block[position]
+    order, limits = np.argsort(block, kind="stable"), np.cumsum(np.bincount(block))
     chance = tree.chance[node]
     inputs, gate = [chance], np.zeros(len(node), "i4")
     for table, own in zip(contexts, slots):
-        seen = table[own]
+        # Both counts of a slot are fetched as one eight-byte value.
+        seen = table.reshape(-1).view("f8").take(own).view("f4").reshape(-1, 2)
         total = seen[:, 0] + seen[:, 1]
         inputs.append((seen[:, 1] + PRIOR * chance) / (total + PRIOR))
-        gate = gate * GATES + np.searchsorted(EVIDENCE, total)
-    stretched = np.stack([np.log(p / (1 - p)) for p in (np.clip(p, 1e-6, 1 - 1e-6) for p in inputs)])
-    own_set = doc[position] * GATES**2 + gate.astype("i4")
-    weights = np.tile(first_weights(), (len(lengths), 1))
-    order = np.argsort(block, kind="stable")
-    limits = np.searchsorted(block[order], np.arange(block.max(initial=-1) + 2))
-    result = np.zeros(len(lengths))
-    for start, end in zip(limits, limits[1:]):
-        at = order[start:end]
-        sets, given, target = own_set[at], stretched[:, at], bit[at]
-        guess = (weights[sets].T * given).sum(axis=0)
-        loss = np.logaddexp(0, np.where(target == 1, -guess, guess))
-        result -= np.bincount(sets // GATES**2, weights=loss, minlength=len(lengths))
-        error = target - 1 / (1 + np.exp(-guess))
-        used, back, seen = np.unique(sets, return_inverse=True, return_counts=True)
-        for k in range(3):
-            weights[used, k] += rate * np.bincount(back, weights=error * given[k]) / np.sqrt(seen)
-    return result
+        gate *= GATES
+        for least in EVIDENCE:
+            gate += total > least
+    sets = (np.repeat(np.arange(len(lengths), dtype="i4"), lengths)[position] * GATES**2 + gate)[order]
+    stretched = []
+    for p in inputs:
+        p = np.clip(p, 1e-6, 1 - 1e-6)[order]
+        stretched.append(np.log(p / (1 - p)))
+    sign = (2 * bit[order] - 1).astype("f4")
+    weights = np.tile(first_weights(), (len(lengths), 1)).T.copy()
+    result = np.zeros(len(weights[0]))
+    for start, end in zip([0, *limits], limits):
+        own, given, side = sets[start:end], [x[start:end] for x in stretched], sign[start:end]
+        guess = sum(w[own] * x for w, x in zip(weights, given))
+        odds = np.exp(-side * guess)
+        result -= np.bincount(own, weights=np.log1p(odds), minlength=len(result))
+        error = side * odds / (1 + odds)
+        share = rate / np.sqrt(np.maximum(1, np.bincount(own, minlength=len(result))))
+        for w, x in zip(weights, given):
+            w += share * np.bincount(own, weights=error * x, minlength=len(result))
+    return result.reshape(len(lengths), -1).sum(axis=1)
 
 
 def score_documents(docs: DataFrame, held_out_of: int = 7, held_out: int = 2) -> DataFrame:

@@ -16,7 +16,6 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -199,24 +198,24 @@ def pack_pieces(pieces: DataFrame, max_length: int, group_size: int = 50_000) ->
     columns = pieces.columns
     row = F.monotonically_increasing_id()
 
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
-        rows = group.sort_values(columns, ignore_index=True)
-        lengths = rows["length"].tolist()
+    def pack(group: pa.Table) -> pa.Table:
+        rows = group.sort_by([(c, "ascending") for c in columns])
+        lengths = rows["length"].to_pylist()
         sequence, offset = np.zeros(len(rows), "i8"), np.zeros(len(rows), "i8")
         for number, items in enumerate(empty_bins(best_fit(lengths, max_length), lengths, max_length)):
             at = 0
             for i in items:
                 sequence[i], offset[i] = number, at
                 at += lengths[i]
-        rows["sequence_id"] = rows["packing_group"] * 2**32 + sequence
-        rows["offset"] = offset
-        return rows.drop(columns="packing_group")
+        sequence += group["packing_group"][0].as_py() << 32
+        packed = rows.drop_columns("packing_group")
+        return packed.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return (
         pieces.withColumn("packing_group", F.pmod(F.xxhash64(row), F.lit(groups)))
         .groupBy("packing_group")
-        .applyInPandas(pack, f"{kinds}, sequence_id bigint, offset bigint")
+        .applyInArrow(pack, f"{kinds}, sequence_id bigint, offset bigint")
     )
 
 

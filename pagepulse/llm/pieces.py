@@ -36,9 +36,13 @@ class PieceEncoder:
 
     def __init__(self, model: bytes):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        # The library itself puts the first mark of a text, so it is left off.
+        alone = [self.library.piece_to_id(MARK)]
+        # The library puts the first mark of a text itself, except on no text.
         self._table = ChunkTable(
-            lambda words: self.library.encode([w[1:] for w in words], num_threads=1)
+            lambda words: [
+                ids if word != MARK else alone
+                for word, ids in zip(words, self.library.encode([w[1:] for w in words], num_threads=1))
+            ]
         )
         pieces = (self.library.id_to_piece(i) for i in range(self.library.get_piece_size()))
         self.by_word = not any(MARK in p.lstrip(MARK) for p in pieces)

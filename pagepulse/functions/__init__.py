@@ -1,41 +0,0 @@
-"""Reusable column expressions: wire-format parsing and chart serving."""
-
-from pagepulse.functions.serving import (
-    BASELINE_FLOOR,
-    DISPLAY_OFFSET_HOURS,
-    POINTS_MAX,
-    POINTS_MIN,
-    SITE,
-    clamp_points,
-    display_label,
-    interval_average,
-    page_url,
-)
-from pagepulse.functions.wire import (
-    clock_seconds,
-    decode_utf8,
-    encode_hit,
-    format_seconds,
-    parse_event_time,
-    wire_field,
-    wire_fields,
-)
-
-__all__ = [
-    "BASELINE_FLOOR",
-    "DISPLAY_OFFSET_HOURS",
-    "POINTS_MAX",
-    "POINTS_MIN",
-    "SITE",
-    "clamp_points",
-    "clock_seconds",
-    "decode_utf8",
-    "display_label",
-    "encode_hit",
-    "format_seconds",
-    "interval_average",
-    "page_url",
-    "parse_event_time",
-    "wire_field",
-    "wire_fields",
-]

@@ -7,6 +7,8 @@ the executors next to the data.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -96,3 +98,12 @@ def encode_hit(source: Column, starttime: Column, ip: Column, url: Column) -> Co
     """
     parts = [source, format_seconds(starttime), ip, url]
     return F.concat_ws(SEPARATOR, *[F.coalesce(p, F.lit("")) for p in parts])
+
+
+def utc_instant(stamp: dt.datetime) -> Column:
+    """``stamp`` as a timestamp; without a zone of its own it is read as UTC.
+
+    Python would otherwise take it in the zone of the machine that plans the
+    query.
+    """
+    return F.lit(stamp if stamp.tzinfo else stamp.replace(tzinfo=dt.timezone.utc)).cast("timestamp")

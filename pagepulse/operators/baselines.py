@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagepulse.functions.wire import utc_instant
 from pagepulse.functions.serving import interval_average
 from pagepulse.operators.stores import hits_in_range
 
@@ -53,7 +54,7 @@ def page_baseline(
     counts = rows.groupBy("url").agg(F.count(F.lit(1)).alias("n"))
     return counts.select(
         "url",
-        F.lit(as_of).cast("timestamp").alias("time"),
+        utc_instant(as_of).alias("time"),
         interval_average(F.col("n"), divisor).alias("average"),
     )
 

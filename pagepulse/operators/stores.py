@@ -9,10 +9,14 @@ busiest page spreads over many keys and no task sees a hot group.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pagepulse.functions.wire import utc_instant
+
 HIT_KEY = ["url", "starttime"]
 VISIT_KEY = ["url", "interval_time"]
 BASELINE_KEY = ["url", "time"]
@@ -64,15 +68,15 @@ def collapse_hits(hits: DataFrame) -> DataFrame:
     )
 
 
-def hits_in_range(hits: DataFrame, lo, hi, include_start: bool = False) -> DataFrame:
+def hits_in_range(hits: DataFrame, lo: dt.datetime, hi: dt.datetime, include_start: bool = False) -> DataFrame:
     """Rows with ``lo < starttime < hi`` (``lo <=`` when ``include_start``).
 
     Written as two comparisons so both reach the Parquet scan as pushed
     filters and row groups outside the range are skipped.
     """
     t = F.col("starttime")
-    low = t >= F.lit(lo) if include_start else t > F.lit(lo)
-    return hits.where(low & (t < F.lit(hi)))
+    low = t >= utc_instant(lo) if include_start else t > utc_instant(lo)
+    return hits.where(low & (t < utc_instant(hi)))
 
 
 def batch_write_stats(hit_store: DataFrame) -> DataFrame:

@@ -85,9 +85,8 @@ def requested_page_popularity(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_load(spark: SparkSession, root: str) -> DataFrame:
     """Requests, open sessions and page lookups per minute."""
-    lookups = F.coalesce(
-        F.size(F.array_distinct(F.filter("page_names", lambda x: x.isNotNull()))), F.lit(0)
-    )
+    names = F.coalesce("page_names", F.array().cast("array<string>"))
+    lookups = F.size(F.array_distinct(F.filter(names, lambda x: x.isNotNull())))
     return (
         _requests(spark, root)
         .select(

@@ -17,7 +17,7 @@ from pagepulse.operators import serving, stores
 from pagepulse.operators.windows import ranked_newest_first, windowed_visits
 from pagepulse.session import new_work_dir, use_utc
 from pagepulse.sources import keyed
-from pagepulse.sources.tables import HIT_STORE, VISIT_STORE, read_table
+from pagepulse.sources.tables import HIT_STORE, read_table
 
 # Range the baseline run at 00:05 scans: strictly between these stamps (UTC).
 RANGE_LO = dt.datetime(2025, 11, 2, 0, 3, 0)
@@ -63,22 +63,15 @@ def current_baselines(spark: SparkSession, root: str) -> DataFrame:
     return _baselines(spark, root)
 
 
-def upsert_hits(
-    spark: SparkSession, batches: DataFrame, path: str, current: DataFrame | None = None, version: int = 0
-) -> DataFrame:
-    """Merge hit-store batches into the keyed hit table at ``path``.
+def upsert_hit_store(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all of the hit store's batches to a lasting keyed table and return it.
 
-    Per (url, starttime) the largest batch wins, then the greatest ip.  The
-    merged table is written as snapshot ``version`` and read back.
+    Per (url, starttime) the largest batch wins, then the greatest ip.  With a
+    ``work_dir`` that holds the table of an earlier run, that table is extended.
     """
-    merged = keyed.merge(current, batches.select(*HIT_STORE.fieldNames()), stores.HIT_KEY, ["batch_id"], ["ip"])
-    return spark.read.schema(HIT_STORE).parquet(keyed.save_version(merged, path, version))
-
-
-def upsert_hit_store(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """Apply all of the hit store's batches to a keyed table and return the table."""
-    work = work_dir or new_work_dir(spark, "hit-table")
-    return upsert_hits(spark, _table(spark, root, "hit_store"), f"{work}/hits")
+    batches = _table(spark, root, "hit_store").select(*HIT_STORE.fieldNames())
+    path = f"{work_dir or new_work_dir(spark, 'hit-table')}/hits"
+    return keyed.extend_table(batches, path, stores.HIT_KEY, ["batch_id"], ["ip"])
 
 
 def hits_in_range(spark: SparkSession, root: str) -> DataFrame:
@@ -180,7 +173,8 @@ def recount_visits(spark: SparkSession, root: str, work_dir: str | None = None)
     The count table starts as the count store's current content.  The
     recount is merged into it as one more batch, numbered after every batch
     already there, so it wins on each key it covers; the merged table is a new
-    snapshot version.  Returns the recounted rows as written.
+    version of a lasting table: running again on the same ``work_dir`` extends
+    it.  Returns the recounted rows as written.
     """
     hits = stores.current_hits(_table(spark, root, "hit_store"))
     store = _table(spark, root, "visit_store")
@@ -190,7 +184,6 @@ def recount_visits(spark: SparkSession, root: str, work_dir: str | None = None)
     recount = windowed_visits(hits).select(
         "url", "interval_time", "visits", F.lit(next_batch).cast("bigint").alias("batch_id")
     )
-    merged = keyed.merge(current, recount, stores.VISIT_KEY, ["batch_id"], ["visits"])
-    work = work_dir or new_work_dir(spark, "count-table")
-    written = spark.read.schema(VISIT_STORE).parquet(keyed.save_version(merged, f"{work}/counts", 0))
+    path = f"{work_dir or new_work_dir(spark, 'count-table')}/counts"
+    written = keyed.extend_table(recount, path, stores.VISIT_KEY, ["batch_id"], ["visits"], start=current)
     return written.where(F.col("batch_id") == next_batch).select("url", "interval_time", "visits")

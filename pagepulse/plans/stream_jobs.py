@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagepulse.operators import stores
 from pagepulse.session import new_work_dir, use_utc
-from pagepulse.sources.tables import read_table, stream_table
+from pagepulse.sources.tables import read_table, stream_folder, stream_table
 from pagepulse.streaming import ingest, jobs
 
 
@@ -27,6 +27,26 @@ def stream_ingest(spark: SparkSession, root: str, work_dir: str | None = None) -
     return ingest.read_hits(spark, tables)
 
 
+def restart_ingest(spark: SparkSession, root: str, work_dir: str | None = None, files: int = 6) -> DataFrame:
+    """Stop the log's ingest while it runs, restart it, and return its hits.
+
+    The log is landed as several files that are read one per batch.  The
+    running query is stopped once it has finished a batch; the next start
+    resumes from its checkpoint, and one more start finds nothing to do.
+    """
+    work = _work(use_utc(spark), "restart-ingest", work_dir)
+    read_table(spark, root, "log_messages").repartitionByRange(files, "kafka_time").write.parquet(f"{work}/landing")
+    source = stream_folder(spark, f"{work}/landing", "log_messages", max_files_per_trigger=1)
+    tables = ingest.IngestTables(f"{work}/tables")
+    query = ingest.start_ingest(source, tables)
+    while query.isActive and not query.recentProgress:
+        query.awaitTermination(1)
+    query.stop()
+    for _ in range(2):
+        jobs.run_to_end(ingest.start_ingest(source, tables))
+    return ingest.read_hits(spark, tables)
+
+
 def stream_window_counts(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Live event-time counts with a one-minute watermark; return the count table."""
     work = _work(use_utc(spark), "window-counts", work_dir)
@@ -38,14 +58,14 @@ def stream_arrival_counts(spark: SparkSession, root: str, work_dir: str | None =
     """Counts by arrival time from the log stream; return the count table."""
     work = _work(use_utc(spark), "arrival-counts", work_dir)
     jobs.run_to_end(jobs.arrival_counts(stream_table(spark, root, "log_messages"), work))
-    return jobs.read_counts(spark, work)
+    return jobs.read_increments(spark, work)
 
 
 def replay_counts(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Replay the whole log as a finite stream and keep complete counts."""
     work = _work(use_utc(spark), "replay-counts", work_dir)
     jobs.run_to_end(jobs.complete_counts(stream_table(spark, root, "log_messages"), work))
-    return jobs.read_counts(spark, work)
+    return jobs.read_increments(spark, work)
 
 
 def stream_rejects(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
@@ -59,7 +79,7 @@ def stream_dedupe(spark: SparkSession, root: str, work_dir: str | None = None) -
     """Emit each log record once; return the appended records."""
     work = _work(use_utc(spark), "dedupe", work_dir)
     jobs.run_to_end(jobs.dedupe(stream_table(spark, root, "log_messages"), work))
-    return spark.read.parquet(f"{work}/records")
+    return jobs.read_records(spark, work)
 
 
 def stream_page_totals(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
@@ -114,7 +134,7 @@ def stream_sessions(spark: SparkSession, root: str, work_dir: str | None = None)
     """Visitor sessions from the log stream with 30-minute gaps."""
     work = _work(use_utc(spark), "sessions", work_dir)
     jobs.run_to_end(jobs.sessions(stream_table(spark, root, "log_messages"), work))
-    return spark.read.parquet(f"{work}/sessions")
+    return jobs.read_sessions(spark, work)
 
 
 def stream_baselines(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

@@ -12,16 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagepulse.operators import logs, stores
+from pagepulse.operators import logs, sessions, stores
 from pagepulse.operators.asof import asof_latest
 from pagepulse.operators.serving import baselines_above
 from pagepulse.operators.windows import dense_series, ewma_series, sliding_visits, windowed_visits
 from pagepulse.session import use_utc
 from pagepulse.sources.tables import read_table
 
-# Inactivity gap that ends a visitor session, in seconds.
-SESSION_GAP_SECONDS = 30 * 60
-
 # A hit is late when it reached the log more than this many seconds after it happened.
 LATE_SECONDS = 60
 
@@ -178,36 +175,8 @@ def distinct_visitors_per_page(spark: SparkSession, root: str) -> DataFrame:
 
 
 def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Each visitor's hits grouped into sessions split by 30 idle minutes.
-
-    Hits are first combined per (visitor, second): the ordered step that finds
-    session starts then sees at most one row per visitor and second, however
-    much traffic one address sends.  Session numbers come from a running sum
-    of session starts, and totals are joined back per (visitor, second).
-    """
-    ip = _trimmed_ip()
-    hits = _hits(spark, root).select(ip.alias("ip"), "starttime", "url").where(F.col("ip") != "")
-    per_second = hits.groupBy("ip", "starttime").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy("ip").orderBy("starttime")
-    gap = F.unix_micros("starttime") - F.unix_micros(F.lag("starttime").over(order))
-    starts = per_second.withColumn(
-        "_new", F.when(gap.isNull() | (gap > SESSION_GAP_SECONDS * 1_000_000), 1).otherwise(0)
-    ).withColumn("_sid", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = starts.groupBy("ip", "_sid").agg(
-        F.min("starttime").alias("session_start"),
-        F.max("starttime").alias("session_end"),
-        F.sum("n").cast("bigint").alias("hits"),
-    )
-    pages = (
-        hits.select("ip", "starttime", "url")
-        .distinct()
-        .join(starts.select("ip", "starttime", "_sid"), ["ip", "starttime"])
-        .groupBy("ip", "_sid")
-        .agg(F.count_distinct("url").alias("pages"))
-    )
-    return sessions.join(pages, ["ip", "_sid"]).select(
-        "ip", "session_start", "session_end", "hits", "pages"
-    )
+    """Each visitor's hits grouped into sessions split by 30 idle minutes."""
+    return sessions.sessions(sessions.visits_per_second(_hits(spark, root)))
 
 
 def late_hits(spark: SparkSession, root: str) -> DataFrame:

@@ -60,12 +60,26 @@ def merge(
     return last_write(rows, key, order, values).select(*updates.columns)
 
 
-def save_version(table: DataFrame, path: str, version: int) -> str:
-    """Write a new snapshot version of a keyed table and return its folder.
+def newest_version(spark: SparkSession, path: str) -> int | None:
+    """Number of the newest completely written version of the table at ``path``."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return max((int(f.getPath().getParent().getName().removeprefix("version=")) for f in found), default=None)
 
-    Versions are never overwritten: a reader of an older version keeps a
-    consistent table while the next one is written.
+
+def extend_table(
+    updates: DataFrame, path: str, key: list[str], order: list[str], values: list[str], start: DataFrame | None = None
+) -> DataFrame:
+    """Upsert ``updates`` into the lasting table at ``path``; return the new version.
+
+    The newest complete version, or ``start`` when there is none, is merged
+    with the updates and written as the next one.  Versions are never
+    changed: readers of an older one keep a consistent table, and a run that
+    died while writing leaves one that nobody reads.
     """
-    folder = f"{path}/version={version}"
-    table.write.mode("errorifexists").parquet(folder)
-    return folder
+    spark, version = updates.sparkSession, newest_version(updates.sparkSession, path)
+    current = start if version is None else spark.read.schema(updates.schema).parquet(f"{path}/version={version}")
+    folder = f"{path}/version={0 if version is None else version + 1}"
+    merge(current, updates, key, order, values).write.mode("overwrite").parquet(folder)
+    return spark.read.schema(updates.schema).parquet(folder)

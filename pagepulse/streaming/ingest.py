@@ -1,8 +1,8 @@
 """Streaming ingest of the message log.
 
-One query reads the log as a stream, drops landed copies with bounded state,
-and hands each micro-batch to ``foreachBatch``, which parses it once and
-writes three tables:
+One query reads the log as a stream and hands each record on once
+(``records.each_new_record``).  Each micro-batch is parsed once and written to
+three tables:
 
 * ``hits``: every accepted record, with its identity, arrival time and hit;
 * ``quarantine``: every rejected record with the first failing check;
@@ -15,10 +15,6 @@ the tables are exactly-once without a transactional sink.  The count of a key
 is the sum of its increments over batches; counting increments instead of
 keeping running totals in state means late hits are never dropped from the
 counts, however late they arrive.
-
-Landed copies share their identity and arrival time, so de-duplication keys
-on the identity with a watermark on ``kafka_time``: state holds only the
-identities seen within the watermark delay.
 """
 
 from __future__ import annotations
@@ -34,9 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pagepulse.operators import logs
 from pagepulse.operators.windows import windowed_visits
 from pagepulse.sources import keyed
-
-# How far behind the newest arrival time a landed copy may still arrive.
-DEDUPE_DELAY = "10 minutes"
+from pagepulse.streaming.records import each_new_record
 
 HITS_SCHEMA = T.StructType(
     [
@@ -91,16 +85,6 @@ class IngestTables:
     def counts(self) -> str:
         return f"{self.root}/counts"
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
-
-
-def distinct_stream(log: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drop landed copies from a log stream with state bounded by ``delay``."""
-    return log.withWatermark("kafka_time", delay).dropDuplicatesWithinWatermark(logs.RECORD_ID)
-
-
 def write_ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables) -> None:
     """Write one micro-batch's hits, rejects and count increments."""
     classified = logs.classify(batch).persist()
@@ -123,33 +107,28 @@ def start_ingest(
     tables: IngestTables,
     available_now: bool = True,
     processing_time: str = "5 seconds",
-    delay: str = DEDUPE_DELAY,
     batch_writer: Callable[[DataFrame, int, IngestTables], None] = write_ingest_batch,
 ) -> StreamingQuery:
-    """Start the ingest query; it resumes from ``tables.checkpoint`` if present.
+    """Start the ingest query; it resumes from its checkpoint if present.
 
     ``batch_writer`` writes one micro-batch; callers may wrap the default to
     add side outputs, as long as the wrapper stays idempotent per batch id.
     """
-    writer = (
-        distinct_stream(log_stream, delay)
-        .writeStream.foreachBatch(lambda df, bid: batch_writer(df, bid, tables))
-        .option("checkpointLocation", tables.checkpoint)
+    return each_new_record(
+        log_stream, tables.root, lambda df, bid: batch_writer(df, bid, tables), available_now, processing_time
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
 
 
 def read_hits(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """The hits table: one row per accepted record."""
     stored = keyed.read_log(spark, tables.hits, HITS_SCHEMA)
-    return stored.drop("batch").dropDuplicates(logs.RECORD_ID)
+    return stored.drop("batch")
 
 
 def read_quarantine(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """The quarantine table: one row per rejected record with its reason."""
     stored = keyed.read_log(spark, tables.quarantine, QUARANTINE_SCHEMA)
-    return stored.drop("batch").dropDuplicates(logs.RECORD_ID)
+    return stored.drop("batch")
 
 
 def read_counts(spark: SparkSession, tables: IngestTables) -> DataFrame:

@@ -17,9 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagepulse.functions.wire import encode_hit
 from pagepulse.operators import logs, serving, stores
+from pagepulse.operators.sessions import sessions as visitor_sessions
+from pagepulse.operators.sessions import visits_per_second
 from pagepulse.operators.windows import windowed_visits
 from pagepulse.sources import keyed
-from pagepulse.streaming.ingest import distinct_stream
+from pagepulse.streaming.records import each_new_record
 
 # Hits stamped further ahead of their arrival than this are kept out of live
 # event-time counts: one such stamp would move the watermark for every page.
@@ -52,8 +54,12 @@ def _resolved(spark: SparkSession, path: str, schema_ddl: str, key: list[str]) -
     return stores.last_write(stored, key, ["batch"], values).drop("batch")
 
 
-def _parsed(log_stream: DataFrame) -> DataFrame:
-    return logs.parse_hits(distinct_stream(log_stream))
+def _new_records(
+    log_stream: DataFrame, work: str, table: str, rows: Callable[[DataFrame], DataFrame], available_now: bool
+) -> StreamingQuery:
+    """Write ``rows`` of each batch's new records into ``table``, one folder per batch."""
+    write = _batch_writer(f"{work}/{table}")
+    return each_new_record(log_stream, work, lambda batch, bid: write(rows(batch), bid), available_now)
 
 
 def _live_hits(log_stream: DataFrame, watermark: str) -> DataFrame:
@@ -80,24 +86,25 @@ def window_counts(log_stream: DataFrame, work: str, watermark: str = "1 minute",
 
 
 def arrival_counts(log_stream: DataFrame, work: str, available_now: bool = True) -> StreamingQuery:
-    """5-second counts by broker arrival time, upserted in update mode.
+    """5-second counts by broker arrival time, kept as one increment per batch."""
+    def counts(batch: DataFrame) -> DataFrame:
+        return windowed_visits(logs.parse_hits(batch), time_col="kafka_time")
 
-    Arrival time only grows within a log partition, so a watermark on it
-    drops nothing and bounds the state to the open windows.
-    """
-    counts = windowed_visits(_parsed(log_stream), time_col="kafka_time")
-    writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{work}/counts"))
-    return _run(writer, f"{work}/_checkpoint", available_now)
+    return _new_records(log_stream, work, "increments", counts, available_now)
 
 
 def complete_counts(log_stream: DataFrame, work: str, available_now: bool = True) -> StreamingQuery:
-    """Event-time 5-second counts with no lateness limit, so nothing is dropped.
+    """Event-time 5-second counts with no lateness limit, one increment per batch."""
+    return _new_records(
+        log_stream, work, "increments", lambda batch: windowed_visits(logs.parse_hits(batch)), available_now
+    )
 
-    The state is one running count per (url, window), the size of the result.
-    """
-    counts = windowed_visits(_parsed(log_stream))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{work}/counts"))
-    return _run(writer, f"{work}/_checkpoint", available_now)
+
+def read_increments(spark: SparkSession, work: str) -> DataFrame:
+    """Counts per (url, interval_time): the sum of what each batch added."""
+    ddl = "url string, interval_time timestamp, visits bigint, batch bigint"
+    stored = spark.read.schema(ddl).parquet(f"{work}/increments")
+    return stored.groupBy("url", "interval_time").agg(F.sum("visits").alias("visits"))
 
 
 def read_counts(spark: SparkSession, work: str) -> DataFrame:
@@ -109,38 +116,35 @@ def read_counts(spark: SparkSession, work: str) -> DataFrame:
 
 def quarantine(log_stream: DataFrame, work: str, available_now: bool = True) -> StreamingQuery:
     """Route every unparsable record to a quarantine table; bad rows never fail."""
-    rejects = logs.reject_lines(distinct_stream(log_stream))
-    writer = rejects.writeStream.foreachBatch(_batch_writer(f"{work}/quarantine"))
-    return _run(writer, f"{work}/_checkpoint", available_now)
+    return _new_records(log_stream, work, "quarantine", logs.reject_lines, available_now)
 
 
 def read_quarantine(spark: SparkSession, work: str) -> DataFrame:
     ddl = "topic string, kafka_partition int, kafka_offset bigint, kafka_time timestamp, line string, reason string"
-    return spark.read.schema(ddl + ", batch bigint").parquet(f"{work}/quarantine").drop("batch").dropDuplicates(
-        logs.RECORD_ID
-    )
+    return spark.read.schema(ddl + ", batch bigint").parquet(f"{work}/quarantine").drop("batch")
 
 
 def dedupe(log_stream: DataFrame, work: str, available_now: bool = True) -> StreamingQuery:
-    """Append each record once, the first time it is seen, to a Parquet table.
+    """Store each record once, the first time it is seen."""
+    return _new_records(log_stream, work, "records", lambda batch: batch, available_now)
 
-    The file sink commits each batch in its metadata log, so a restart never
-    appends a batch twice.
-    """
-    unique = distinct_stream(log_stream)
-    writer = unique.writeStream.format("parquet").option("path", f"{work}/records").outputMode("append")
-    return _run(writer, f"{work}/_checkpoint", available_now)
+
+def read_records(spark: SparkSession, work: str) -> DataFrame:
+    return spark.read.parquet(f"{work}/records").drop("batch")
 
 
 def page_totals(log_stream: DataFrame, work: str, available_now: bool = True) -> StreamingQuery:
-    """Running total of accepted hits per page, upserted in update mode."""
-    totals = _parsed(log_stream).groupBy("url").agg(F.count(F.lit(1)).alias("hits"))
-    writer = totals.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{work}/totals"))
-    return _run(writer, f"{work}/_checkpoint", available_now)
+    """Accepted hits per page, kept as one increment per batch."""
+    def totals(batch: DataFrame) -> DataFrame:
+        return logs.parse_hits(batch).groupBy("url").agg(F.count(F.lit(1)).alias("hits"))
+
+    return _new_records(log_stream, work, "totals", totals, available_now)
 
 
 def read_page_totals(spark: SparkSession, work: str) -> DataFrame:
-    return _resolved(spark, f"{work}/totals", "url string, hits bigint", ["url"])
+    """Hits per page over all batches."""
+    stored = spark.read.schema("url string, hits bigint, batch bigint").parquet(f"{work}/totals")
+    return stored.groupBy("url").agg(F.sum("hits").alias("hits"))
 
 
 def visit_upsert(visit_stream: DataFrame, work: str, available_now: bool = True) -> StreamingQuery:
@@ -212,18 +216,15 @@ def serve_requests(
 ) -> StreamingQuery:
     """Answer refresh requests as they arrive from the static resolved stores.
 
-    Logged copies of a request are dropped with state bounded by a watermark
-    on the request time.
+    A logged copy of a request gets the same answer from static stores, so
+    copies in later batches are dropped on read and no request is ever too late.
     """
-    unique = request_stream.withWatermark("requested_at", "10 minutes").dropDuplicatesWithinWatermark(
-        ["request_id"]
-    )
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        pages = serving.request_pages(batch)
+        pages = serving.request_pages(batch.dropDuplicates(["request_id"]))
         keyed.write_batch(serving.answer_requests(pages, visits, baselines), f"{work}/answers", "batch", batch_id)
 
-    writer = unique.writeStream.foreachBatch(answer)
+    writer = request_stream.writeStream.foreachBatch(answer)
     return _run(writer, f"{work}/_checkpoint", available_now)
 
 
@@ -271,33 +272,27 @@ def alerts(
 
 
 def read_alerts(spark: SparkSession, work: str) -> DataFrame:
+    """One alert per page and window, against the newest baseline it was held to."""
     ddl = (
         "url string, interval_time timestamp, visits bigint, baseline_time timestamp, "
         "average bigint, ratio double, batch bigint"
     )
-    return spark.read.schema(ddl).parquet(f"{work}/alerts").drop("batch").distinct()
-
+    stored = spark.read.schema(ddl).parquet(f"{work}/alerts")
+    newest = F.max_by(F.struct("visits", "baseline_time", "average", "ratio"), F.struct("baseline_time", "visits"))
+    return stored.groupBy("url", "interval_time").agg(newest.alias("a")).select("url", "interval_time", "a.*")
 
-def sessions(log_stream: DataFrame, work: str, gap: str = "30 minutes", available_now: bool = True) -> StreamingQuery:
-    """Sessionize visitor hits live with an inactivity gap.
 
-    Sessions close when the watermark passes their end and are appended once.
-    """
-    ip = F.regexp_replace(F.col("ip"), r"^\s+|\s+\z", "")
-    hits = (
-        _live_hits(log_stream, "1 hour")
-        .select(ip.alias("ip"), "starttime", "url")
-        .where(F.col("ip") != "")
-    )
-    grouped = hits.groupBy("ip", F.session_window("starttime", gap).alias("s")).agg(
-        F.min("starttime").alias("session_start"),
-        F.max("starttime").alias("session_end"),
-        F.count(F.lit(1)).alias("hits"),
-        F.size(F.collect_set("url")).cast("bigint").alias("pages"),
+def sessions(log_stream: DataFrame, work: str, available_now: bool = True) -> StreamingQuery:
+    """Store each batch's visits per visitor, second and page for ``read_sessions``."""
+    return _new_records(
+        log_stream, work, "visits", lambda batch: visits_per_second(logs.parse_hits(batch)), available_now
     )
-    out = grouped.select("ip", "session_start", "session_end", "hits", "pages")
-    writer = out.writeStream.format("parquet").option("path", f"{work}/sessions").outputMode("append")
-    return _run(writer, f"{work}/_checkpoint", available_now)
+
+
+def read_sessions(spark: SparkSession, work: str) -> DataFrame:
+    """Visitor sessions so far, open ones included and late hits in their place."""
+    ddl = "ip string, starttime timestamp, url string, hits bigint, batch bigint"
+    return visitor_sessions(spark.read.schema(ddl).parquet(f"{work}/visits"))
 
 
 def continuous_baselines(

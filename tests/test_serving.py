@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from pagepulse.operators import serving
 from pagepulse.operators.asof import asof_latest
@@ -125,4 +124,3 @@ def test_request_pages_keep_names_as_logged(spark):
         (1, 42, "http://news.example/PAGE7"),
         (1, 42, "http://news.example/page7"),
     ]
-    assert F is not None

@@ -34,14 +34,17 @@ def test_empty_ip_beats_null(spark):
 
 
 def test_upsert_is_idempotent_under_replays(spark, work_dir):
-    from pagepulse.plans.store_jobs import upsert_hits
-
     first = table(spark, "hit_store", [("u", at(12, 0, 0), "a", 1), ("v", at(12, 0, 0), "b", 1)])
     later = table(spark, "hit_store", [("u", at(12, 0, 0), "c", 2)])
-    path = f"{work_dir}/hits"
-    once = upsert_hits(spark, first.unionByName(later), path)
-    stepwise = upsert_hits(spark, later, path, current=upsert_hits(spark, first, path, version=1), version=2)
-    replayed = upsert_hits(spark, later.unionByName(later), path, current=upsert_hits(spark, first, path, current=once, version=3), version=4)
+
+    def upserted(folder, *batches):
+        for batch in batches:
+            out = keyed.extend_table(batch, f"{work_dir}/{folder}", stores.HIT_KEY, ["batch_id"], ["ip"])
+        return out
+
+    once = upserted("once", first.unionByName(later))
+    stepwise = upserted("stepwise", first, later)
+    replayed = upserted("replayed", later, first, later.unionByName(later), first)
     expected = [("u", at(12, 0, 0), "c", 2), ("v", at(12, 0, 0), "b", 1)]
     for got in (once, stepwise, replayed):
         assert sorted(tuple(r) for r in got.collect()) == expected

@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from pagepulse.operators import logs
 from pagepulse.operators.windows import windowed_visits
@@ -126,9 +125,29 @@ def test_replay_counts_equal_batch_counts(spark, work_dir):
     _land(spark, f"{work_dir}/landing", files)
     source = stream_folder(spark, f"{work_dir}/landing/part-*", "log_messages", max_files_per_trigger=1)
     jobs.run_to_end(jobs.complete_counts(source, f"{work_dir}/out"))
-    got = sorted(tuple(r) for r in jobs.read_counts(spark, f"{work_dir}/out").collect())
+    got = sorted(tuple(r) for r in jobs.read_increments(spark, f"{work_dir}/out").collect())
     assert got == _batch_results(spark, files)[2]
-    assert F is not None
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_log_partitions_that_lag_lose_nothing(spark, work_dir, newest_first):
+    # One log partition per micro-batch, each hours away from the last, with a copy in the next.
+    files = []
+    for hour in range(3):
+        at = T0 + dt.timedelta(hours=5 * hour)
+        line = f"1;{at:%Y-%m-%d %H:%M:%S};10.0.0.1;http://site.example/page1"
+        files.append([_record(0, line, at, hour), _record(1, line, at, hour), _record(2, "junk", at, hour)])
+    files[1].append(files[0][0])
+    files = files[::-1] if newest_first else files
+    _land(spark, f"{work_dir}/landing", files)
+    source = stream_folder(spark, f"{work_dir}/landing/part-*", "log_messages", max_files_per_trigger=1)
+    tables = ingest.IngestTables(f"{work_dir}/tables")
+    jobs.run_to_end(ingest.start_ingest(source, tables))
+    assert _stream_results(spark, tables) == _batch_results(spark, files)
+    jobs.run_to_end(jobs.dedupe(source, f"{work_dir}/dedupe"))
+    assert jobs.read_records(spark, f"{work_dir}/dedupe").count() == 9
+    jobs.run_to_end(jobs.page_totals(source, f"{work_dir}/totals"))
+    assert [r.hits for r in jobs.read_page_totals(spark, f"{work_dir}/totals").collect()] == [6]
 
 
 def test_latest_baseline_falls_back_when_overwritten(spark, work_dir):
@@ -181,7 +200,7 @@ def _visit(ip: str, offset: int, at: dt.datetime, url: str):
     return _record(offset, f"1;{at:%Y-%m-%d %H:%M:%S};{ip};{url}", at + dt.timedelta(seconds=1))
 
 
-def test_live_sessions_close_after_the_gap(spark, work_dir):
+def test_live_sessions_include_open_ones(spark, work_dir):
     page = "http://site.example/page"
     files = [
         [_visit("10.0.0.1", 0, T0, page + "1"), _visit("10.0.0.1", 1, T0 + dt.timedelta(seconds=60), page + "2")],
@@ -192,11 +211,11 @@ def test_live_sessions_close_after_the_gap(spark, work_dir):
     _land(spark, f"{work_dir}/landing", files)
     source = stream_folder(spark, f"{work_dir}/landing/part-*", "log_messages", max_files_per_trigger=1)
     jobs.run_to_end(jobs.sessions(source, f"{work_dir}/out"))
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{work_dir}/out/sessions").collect())
-    # The second visitor's session is still open: the watermark trails by an hour.
+    got = sorted(tuple(r) for r in jobs.read_sessions(spark, f"{work_dir}/out").collect())
     assert got == [
         ("10.0.0.1", T0, T0 + dt.timedelta(seconds=60), 2, 2),
         ("10.0.0.1", T0 + dt.timedelta(minutes=40), T0 + dt.timedelta(minutes=40), 1, 1),
+        ("10.0.0.2", T0 + dt.timedelta(hours=3), T0 + dt.timedelta(hours=3, seconds=1), 2, 1),
     ]
 
 
@@ -240,7 +259,7 @@ def test_stream_alerts_join_counts_with_recent_baselines(spark, work_dir):
         return T0 + dt.timedelta(minutes=m, seconds=s)
 
     visits = [(url1, at(1), 16, 1), (url1, at(1, 5), 15, 1), (url1, at(5), 100, 2), (url2, at(1), 50, 1)]
-    baselines = [(url1, at(0), 5, 1), (url2, at(0), 4, 1)]
+    baselines = [(url1, at(-1), 5, 0), (url1, at(0), 5, 1), (url2, at(0), 4, 1)]
     table(spark, "visit_store", visits).coalesce(1).write.parquet(f"{work_dir}/visits/part-000")
     table(spark, "baseline_store", baselines).coalesce(1).write.parquet(f"{work_dir}/baselines/part-000")
     query = jobs.alerts(

@@ -19,7 +19,7 @@ class ChunkTable:
     costs time but never changes a result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 600_000):
         self._encode = encode
         self._limit = limit
         self._table: dict[str, bytes] = {}

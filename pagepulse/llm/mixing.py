@@ -275,10 +275,10 @@ def score_documents(docs: DataFrame, held_out_of: int = 7, held_out: int = 2) ->
             for start, end in slices(texts, 1_000_000):
                 ids, lengths, words = own.tokens(texts[start:end])
                 starts = np.cumsum(lengths) - lengths
-                rare = []
-                for of in words:
-                    missing = [w for w in of if w not in own.ids]
-                    rare.append([word_hash(w) for w in missing])
+                rare = [
+                    [word_hash(of[i]) for i in np.flatnonzero(ids[at : at + len(of)] == RARE)]
+                    for of, at in zip(words, starts)
+                ]
                 yield pa.RecordBatch.from_arrays(
                     [
                         *[c[start:end] for c in (batch.column(0), batch.column(2), batch.column(3))],

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -21,11 +20,9 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.llm.chunk_table import ChunkTable, slices
+from pagepulse.llm.chunk_table import slices
 from pagepulse.session import new_work_dir
 
-CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-OTHER_SPACE = re.compile(r"[^\S \n]")
 #: How the byte-level BPE vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
@@ -51,22 +48,15 @@ def tokenize_documents(docs: DataFrame, ranks: bytes, max_length: int, end_id: i
     holds the piece's ids as little-endian unsigned 32-bit integers.
     """
 
-    def chunks(text: str) -> list[str]:
-        # Ids never span the step from a word to a following space or newline.
-        # Other white space may join such a run, so those texts stay whole.
-        return [text] if OTHER_SPACE.search(text) else CHUNK.findall(text)
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = byte_tokenizer(ranks)
-        table = ChunkTable(lambda new: [model.encode(chunk, allowed_special="all") for chunk in new])
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             doc_ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
             for first, last in slices(texts):
                 rows = []
-                ids = table.join([chunks(t) for t in texts[first:last]])
-                for doc_id, own in zip(doc_ids[first:last], ids):
-                    own += end
+                for doc_id, text in zip(doc_ids[first:last], texts[first:last]):
+                    own = model.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + end
                     length = len(own) // 4
                     at, upto, piece = 0, length % max_length or max_length, 0
                     while at < length:

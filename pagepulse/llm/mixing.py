@@ -20,6 +20,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -93,25 +94,30 @@ class WordTree:
         ids = np.full(lengths.sum(), END, "i4")
         at, known = 0, self.ids.get
         for own in words:
-            ids[at : at + len(own)] = np.fromiter((known(w, RARE) for w in own), "i4", len(own))
+            ids[at : at + len(own)] = np.fromiter(map(known, own, repeat(RARE)), "i4", len(own))
             at += len(own) + 1
         return ids, lengths, words
 
-    def stream(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def stream(
+        self, ids: np.ndarray, order: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Position, node, bit and context slots (two rows) of every bit of ``ids``.
 
         Documents follow each other, so the end of one is the context in which
-        the next begins.
+        the next begins.  With ``order``, words come in that order and positions
+        count in it; each keeps the context it has in ``ids``.
         """
-        sizes = np.diff(self.starts)[ids]
-        position = np.repeat(np.arange(len(ids), dtype="i4"), sizes)
-        ends = np.cumsum(sizes)
-        code = np.arange(len(position)) + np.repeat(self.starts[ids] - (ends - sizes), sizes)
-        node = self.nodes[code]
         last = np.concatenate([[END], ids[:-1]]).astype("u4")
         before = np.where(last == END, END, np.concatenate([[END], last[:-1]])).astype("u4")
         one = last * np.uint32(0x9E3779B1) + np.uint32(0x7F4A7C15)
         two = (one ^ (before * np.uint32(0x85EBCA6B))) * np.uint32(0xC2B2AE35) + np.uint32(0x165667B1)
+        if order is not None:
+            ids, one, two = ids[order], one[order], two[order]
+        begins = self.starts[ids]
+        sizes = self.starts[ids + 1] - begins
+        position = np.repeat(np.arange(len(ids)), sizes)
+        code = np.arange(len(position)) + (begins - (np.cumsum(sizes) - sizes))[position]
+        node = self.nodes[code]
         mixed = node.astype("u4") * np.uint32(0x27D4EB2F)
         slots = np.stack([(c[position] ^ mixed) * np.uint32(0x9E3779B1) >> np.uint32(32 - SLOT_BITS) for c in (one, two)])
         return position, node, self.bits[code], slots
@@ -196,36 +202,34 @@ def log_likelihood(tree: WordTree, contexts: np.ndarray, ids: np.ndarray, length
     block is predicted with the weights that the document's earlier blocks
     left behind.
     """
-    position, node, bit, slots = tree.stream(ids)
     starts = np.cumsum(lengths) - lengths
     block = (np.arange(len(ids)) - np.repeat(starts, lengths)) // BLOCK
     # Sorting small integers is several times faster.
-    block = block.astype("u2" if lengths.max(initial=0) < BLOCK << 16 else "i8")
-    block = block[position]
-    order, limits = np.argsort(block, kind="stable"), np.cumsum(np.bincount(block))
-    chance = tree.chance[node]
-    inputs, gate = [chance], np.zeros(len(node), "i4")
+    order = np.argsort(block.astype("u2" if lengths.max(initial=0) < BLOCK << 16 else "i8"), kind="stable")
+    position, node, bit, slots = tree.stream(ids, order)
+    limits = np.searchsorted(position, np.cumsum(np.bincount(block)))
+    chance = np.clip(tree.chance, 1e-6, 1 - 1e-6)
+    stretched = [np.log(chance / (1 - chance))[node]]
+    for_one, for_zero = PRIOR * chance[node], PRIOR * (1 - chance)[node]
+    gate = np.zeros(len(node), "u1")
     for table, own in zip(contexts, slots):
         # Both counts of a slot are fetched as one eight-byte value.
         seen = table.reshape(-1).view("f8").take(own).view("f4").reshape(-1, 2)
-        total = seen[:, 0] + seen[:, 1]
-        inputs.append((seen[:, 1] + PRIOR * chance) / (total + PRIOR))
+        zeros, ones = seen[:, 0], seen[:, 1]
+        stretched.append(np.log((ones + for_one) / (zeros + for_zero)))
+        total = zeros + ones
         gate *= GATES
         for least in EVIDENCE:
-            gate += total > least
-    sets = (np.repeat(np.arange(len(lengths), dtype="i4"), lengths)[position] * GATES**2 + gate)[order]
-    stretched = []
-    for p in inputs:
-        p = np.clip(p, 1e-6, 1 - 1e-6)[order]
-        stretched.append(np.log(p / (1 - p)))
-    sign = (2 * bit[order] - 1).astype("f4")
+            gate += (total > least).view("u1")
+    sets = (np.repeat(np.arange(len(lengths)), lengths)[order] * GATES**2)[position] + gate
+    sign = 2 * bit.astype("f4") - 1
     weights = np.tile(first_weights(), (len(lengths), 1)).T.copy()
     result = np.zeros(len(weights[0]))
     for start, end in zip([0, *limits], limits):
         own, given, side = sets[start:end], [x[start:end] for x in stretched], sign[start:end]
         guess = sum(w[own] * x for w, x in zip(weights, given))
-        odds = np.exp(-side * guess)
-        result -= np.bincount(own, weights=np.log1p(odds), minlength=len(result))
+        odds = np.exp(np.clip(-side * guess, -60, 60))
+        result -= np.bincount(own, weights=np.log(1 + odds), minlength=len(result))
         error = side * odds / (1 + odds)
         share = rate / np.sqrt(np.maximum(1, np.bincount(own, minlength=len(result))))
         for w, x in zip(weights, given):
@@ -272,7 +276,7 @@ def score_documents(docs: DataFrame, held_out_of: int = 7, held_out: int = 2) ->
         known[RARE] = False
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            for start, end in slices(texts, 1_000_000):
+            for start, end in slices(texts, 500_000):
                 ids, lengths, words = own.tokens(texts[start:end])
                 starts = np.cumsum(lengths) - lengths
                 rare = [

@@ -22,6 +22,8 @@ LOG_REGISTERS = 8
 #: An estimate this far from the threshold, as a share of it, is decided
 #: without an exact count: over four standard errors of the sketch.
 NEAR = 0.3
+#: No task joins more than about one in so many of the rows of shared lines.
+PARTS = 10_000
 
 
 def _line_key(line: Column) -> Column:
@@ -30,13 +32,29 @@ def _line_key(line: Column) -> Column:
     return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
+def _join_lines(lines: DataFrame, chosen: DataFrame, how: str = "inner") -> DataFrame:
+    """``lines`` (with ``doc_id, line``) joined with the stored table ``chosen``.
+
+    A line with several ``parts`` is dealt over as many keys by document, so
+    one that stands in a third of all documents fills no task.  Fewer than
+    ``PARTS`` lines have more than one part, which bounds what is broadcast.
+    """
+    frequent = chosen.where("parts > 1").select("line", "parts")
+    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
+    dealt = lines.join(F.broadcast(frequent), "line", "left").withColumn("part", part).drop("parts")
+    keys = chosen.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    return dealt.join(keys.drop("parts"), ["line", "part"], how).drop("part")
+
+
 def shared_lines(docs: DataFrame, min_sites: int) -> DataFrame:
-    """``line, first_doc``: hashes of lines on ``min_sites`` sites or more.
+    """``line, first_doc, parts``: hashes of lines on ``min_sites`` sites or more.
 
     ``docs`` has ``doc_id, text, source``; a null source is a site of its own.
-    ``first_doc`` is the smallest ``doc_id`` that has the line.
+    ``first_doc`` is the smallest ``doc_id`` that has the line, and ``parts``
+    the number of keys over which a join should deal the line's rows.
     """
-    folder = new_work_dir(docs.sparkSession, "lines")
+    spark = docs.sparkSession
+    folder = new_work_dir(spark, "lines")
     site = F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull())
     lines = (
         docs.select("doc_id", site.alias("site"), F.explode(F.split("text", "\n")).alias("line"))
@@ -44,22 +62,24 @@ def shared_lines(docs: DataFrame, min_sites: int) -> DataFrame:
         .where("line is not null")
     )
     spread = lines.groupBy("line").agg(
-        F.hll_sketch_agg("site", LOG_REGISTERS).alias("sites"), F.min("doc_id").alias("first_doc")
-    )
-    estimated = spread.select("line", "first_doc", F.hll_sketch_estimate("sites").alias("estimate"))
-    estimated.where(F.col("estimate") >= min_sites * (1 - NEAR)).write.parquet(folder)
-    candidates = docs.sparkSession.read.parquet(folder)
-    near = candidates.where(F.col("estimate") < min_sites * (1 + NEAR))
-    exact = (
-        lines.join(near.select("line"), "line", "left_semi")
-        .groupBy("line")
-        .agg(F.count_distinct("site").alias("exact"))
+        F.hll_sketch_agg("site", LOG_REGISTERS).alias("sites"),
+        F.min("doc_id").alias("first_doc"),
+        F.count(F.lit(1)).alias("n"),
     )
-    return (
+    estimated = spread.select("line", "first_doc", "n", F.hll_sketch_estimate("sites").alias("estimate"))
+    estimated.where(F.col("estimate") >= min_sites * (1 - NEAR)).write.parquet(f"{folder}/candidates")
+    candidates = spark.read.parquet(f"{folder}/candidates")
+    total = candidates.agg(F.sum("n")).first()[0] or 1
+    candidates = candidates.withColumn("parts", F.ceil(F.col("n") * PARTS / total)).drop("n")
+    near = candidates.where(F.col("estimate") < min_sites * (1 + NEAR)).select("line", "parts")
+    exact = _join_lines(lines, near, "left_semi").groupBy("line").agg(F.count_distinct("site").alias("exact"))
+    (
         candidates.join(exact, "line", "left")
         .where(F.coalesce("exact", "estimate") >= min_sites)
-        .select("line", "first_doc")
+        .select("line", "first_doc", "parts")
+        .write.parquet(f"{folder}/shared")
     )
+    return spark.read.parquet(f"{folder}/shared")
 
 
 def remove_shared_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
@@ -70,12 +90,15 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     ``docs`` may have any further columns but ``lines_removed``.
     """
     shared = shared_lines(docs, min_sites)
+    lines = (
+        docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
+        .select("doc_id", _line_key(F.col("line")).alias("line"))
+        .where("line is not null")
+    )
     found = (
-        docs.select(F.col("doc_id").alias("_doc"), F.explode(F.split("text", "\n")).alias("line"))
-        .select("_doc", _line_key(F.col("line")).alias("line"))
-        .join(shared, "line")
-        .where(~F.col("_doc").eqNullSafe(F.col("first_doc")))
-        .groupBy("_doc")
+        _join_lines(lines, shared)
+        .where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
+        .groupBy(F.col("doc_id").alias("_doc"))
         .agg(F.collect_set("line").alias("_shared"))
     )
     lines = F.split("text", "\n")

@@ -91,9 +91,13 @@ def baselines_above_floor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_pages_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Current counts of the pages chosen from the catalogue by section."""
+    """Current counts of the pages chosen from the catalogue by section.
+
+    Pages are chosen first, so only their writes are resolved.
+    """
     chosen = _table(spark, root, "site_pages").where(F.col("section") == CHOSEN_SECTION)
-    return _visits(spark, root).join(chosen.select("url", "page"), "url").select(
+    written = _table(spark, root, "visit_store").join(chosen.select("url"), "url", "left_semi")
+    return stores.current_visits(written).join(chosen.select("url", "page"), "url").select(
         "url", "page", "interval_time", "visits"
     )
 

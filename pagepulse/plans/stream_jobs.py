@@ -141,4 +141,4 @@ def stream_baselines(spark: SparkSession, root: str, work_dir: str | None = None
     """Lagged one-minute baselines computed continuously from the hit store stream."""
     work = _work(use_utc(spark), "stream-baselines", work_dir)
     jobs.run_to_end(jobs.continuous_baselines(stream_table(spark, root, "hit_store"), work))
-    return spark.read.parquet(f"{work}/baselines")
+    return jobs.read_baselines(spark, work)

@@ -135,9 +135,13 @@ def page_burst_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Hits per page per hour, per hour, and in total, as one rollup."""
-    hits = _hits(spark, root).select(F.date_trunc("hour", "starttime").alias("hour"), "url")
-    return hits.rollup("hour", "url").agg(F.count(F.lit(1)).alias("hits")).select("url", "hour", "hits")
+    """Hits per page per hour, per hour, and in total.
+
+    A rollup repeats its input once per level, so it gets the counts, not the hits.
+    """
+    hour = F.date_trunc("hour", "starttime").alias("hour")
+    counts = _hits(spark, root).groupBy(hour, "url").agg(F.count(F.lit(1)).alias("n"))
+    return counts.rollup("hour", "url").agg(F.sum("n").alias("hits")).select("url", "hour", "hits")
 
 
 def source_traffic(spark: SparkSession, root: str) -> DataFrame:

@@ -300,9 +300,10 @@ def continuous_baselines(
 ) -> StreamingQuery:
     """One-minute lagged baselines computed continuously from the hit store's writes.
 
-    Distinct (url, second) pairs of each minute are counted; a minute's rows
-    are appended once the watermark, one minute behind, closes it, which is
-    the grace the scheduled run gives late hits.  ``time`` is the minute's
+    Distinct (url, second) pairs of each minute are counted.  A minute shows as
+    soon as it has hits and is updated until the watermark, one minute behind,
+    closes it, which is the grace the scheduled run gives late hits; read the
+    result with ``read_baselines``.  ``time`` is the minute's
     end plus the one-minute lag, the stamp the scheduled run would use.
     """
     distinct_seconds = (
@@ -321,5 +322,10 @@ def continuous_baselines(
         F.timestamp_add("MINUTE", F.lit(1), F.col("m.end")).alias("time"),
         F.call_function("div", F.col("n"), F.lit(divisor)).alias("average"),
     )
-    writer = out.writeStream.format("parquet").option("path", f"{work}/baselines").outputMode("append")
+    writer = out.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{work}/baselines"))
     return _run(writer, f"{work}/_checkpoint", available_now)
+
+
+def read_baselines(spark: SparkSession, work: str) -> DataFrame:
+    """Baselines so far, those of minutes still open included."""
+    return _resolved(spark, f"{work}/baselines", "url string, time timestamp, average bigint", ["url", "time"])

@@ -236,19 +236,15 @@ def test_continuous_baselines_equal_the_batch_history(spark, work_dir):
         table(spark, "hit_store", rows).coalesce(1).write.parquet(f"{landing}/part-{i:03d}")
     source = stream_folder(spark, f"{landing}/part-*", "hit_store", max_files_per_trigger=1)
     jobs.run_to_end(jobs.continuous_baselines(source, f"{work_dir}/out", divisor=1))
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{work_dir}/out/baselines").collect())
-    closed_before = T0 + dt.timedelta(minutes=3)
-    expected = sorted(
-        tuple(r)
-        for r in baseline_history(table(spark, "hit_store", [r for f in files for r in f]), divisor=1)
-        .where(f"time <= timestamp'{closed_before + dt.timedelta(minutes=1):%Y-%m-%d %H:%M:%S}'")
-        .collect()
-    )
+    got = sorted(tuple(r) for r in jobs.read_baselines(spark, f"{work_dir}/out").collect())
+    everything = table(spark, "hit_store", [r for f in files for r in f])
+    expected = sorted(tuple(r) for r in baseline_history(everything, divisor=1).collect())
     assert got == expected
     assert got == [
         ("http://site.example/page1", T0 + dt.timedelta(minutes=2), 2),
         ("http://site.example/page1", T0 + dt.timedelta(minutes=3), 1),
         ("http://site.example/page2", T0 + dt.timedelta(minutes=2), 1),
+        ("http://site.example/page2", T0 + dt.timedelta(minutes=7), 1),
     ]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,6 +58,18 @@ def page_url(page: Column | str, site: str = SITE) -> Column:
     return F.concat(F.lit(site), p)
 
 
+def plain_url(url: Column | str) -> Column:
+    """One spelling for all variants of a URL.
+
+    Drops white space at both ends, query and fragment, the default port and
+    one slash at the end, and turns A-Z into lower case.  All else stays.
+    """
+    u = F.col(url) if isinstance(url, str) else url
+    u = F.regexp_replace(F.regexp_replace(u, r"^\s+|\s+\z", ""), r"(?s)[?#].*\z", "")
+    u = F.translate(u, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_replace(F.regexp_replace(u, r"^([^/]*//[^/]*):80(?=/|\z)", "$1"), r"/\z", "")
+
+
 def display_label(ts: Column | str, offset_hours: int = DISPLAY_OFFSET_HOURS) -> Column:
     """Chart label: the stamp shifted by a fixed number of hours, to the second."""
     t = F.col(ts) if isinstance(ts, str) else ts

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SESSION_GAP_SECONDS = 30 * 60
 
 
+def visitor(ip: str) -> Column:
+    """The visitor address of a hit: its ip without white space at both ends."""
+    return F.regexp_replace(F.col(ip), r"^\s+|\s+\z", "")
+
+
 def visits_per_second(hits: DataFrame) -> DataFrame:
     """``ip, starttime, url, hits``: hits of known visitors, combined before they move."""
-    ip = F.regexp_replace(F.col("ip"), r"^\s+|\s+\z", "")
     return (
-        hits.select(ip.alias("ip"), "starttime", "url")
+        hits.select(visitor("ip").alias("ip"), "starttime", "url")
         .where(F.col("ip") != "")
         .groupBy("ip", "starttime", "url")
         .agg(F.count(F.lit(1)).alias("hits"))

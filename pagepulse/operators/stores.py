@@ -103,3 +103,16 @@ def batch_write_stats(hit_store: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("keys"),
         F.count(F.when(F.col("_last") > F.col("batch_id"), 1)).alias("overwritten"),
     )
+
+
+def compact_hits(hit_store: DataFrame, open_batches: int) -> DataFrame:
+    """Last writes of all but the newest ``open_batches`` batches, and those as written.
+
+    ``folded`` tells the two parts apart.  Repeated rows of an open batch stand once.
+    """
+    newest = hit_store.select("batch_id").distinct().orderBy(F.desc("batch_id")).limit(open_batches + 1)
+    found, oldest = newest.agg(F.count(F.lit(1)), F.min("batch_id")).first()
+    closed = F.col("batch_id") <= oldest if found > open_batches else F.lit(False)
+    snapshot = current_hits(hit_store.where(closed)).withColumn("folded", F.lit(True))
+    recent = hit_store.where(~closed).select("url", "starttime", "ip", "batch_id").distinct()
+    return snapshot.unionByName(recent.withColumn("folded", F.lit(False)))

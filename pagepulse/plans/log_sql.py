@@ -140,3 +140,7 @@ WHERE url NOT IN (SELECT url FROM hits)
 INGESTED_HITS_SQL = PARSED_LOG_SQL + """
 SELECT topic, kafka_partition, kafka_offset, kafka_time, ip, starttime, url FROM hits
 """
+
+SITE_HITS_SQL = "WITH c AS (" + COLLAPSED_HITS_SQL + """)
+SELECT url, starttime, ip FROM c
+"""

@@ -13,6 +13,9 @@ from pagepulse.sources.tables import read_table
 # Number of catalogue pages the site names page1 .. pageN.
 CATALOG_SIZE = 1000
 
+# A chart is stale when its page has no count newer than this.
+STALE_SECONDS = 10
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(use_utc(spark), root, name)
@@ -114,3 +117,46 @@ def page_catalog(spark: SparkSession, root: str) -> DataFrame:
         .join(catalogue, "url", "left")
         .select("page", "url", "page_id", F.col("page_id").isNotNull().alias("in_catalog"))
     )
+
+
+def request_latency_budget(spark: SparkSession, root: str) -> DataFrame:
+    """Per minute, requests whose pages all or partly lacked a count of the last 10 seconds.
+
+    Time is cut into blocks of that length.  A fresh count lies either in the
+    request's own block, whose earliest count then tells, or in the block
+    before, whose latest one does.  So a page needs two values per block, and
+    requests find them with a plain join.
+    """
+    length = STALE_SECONDS * 1_000_000
+    blocks = (
+        _table(spark, root, "visit_store")
+        .select("url", F.unix_micros("interval_time").alias("at"))
+        .groupBy("url", F.floor(F.col("at") / length).alias("block"))
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        .select(
+            "url",
+            F.explode(
+                F.array(
+                    F.struct("block", "first", F.lit(None).cast("bigint").alias("last")),
+                    F.struct((F.col("block") + 1).alias("block"), F.lit(None).cast("bigint").alias("first"), "last"),
+                )
+            ).alias("b"),
+        )
+        .groupBy("url", "b.block")
+        .agg(F.max("b.first").alias("first"), F.max("b.last").alias("last"))
+    )
+    asked = serving.request_pages(_requests(spark, root)).select(
+        "request_id", "requested_at", "url", F.unix_micros("requested_at").alias("now")
+    )
+    fresh = (F.col("first") <= F.col("now")) | (F.col("last") > F.col("now") - length)
+    per_request = (
+        asked.withColumn("block", F.floor(F.col("now") / length))
+        .join(blocks, ["url", "block"], "left")
+        .groupBy("request_id", F.date_trunc("minute", "requested_at").alias("minute"))
+        .agg(F.count_if(fresh).alias("fresh"), F.count(F.lit(1)).alias("pages"))
+    )
+    return per_request.groupBy("minute").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("fresh") == 0).alias("stale"),
+        F.count_if((F.col("fresh") > 0) & (F.col("fresh") < F.col("pages"))).alias("partly_stale"),
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pagepulse.functions.serving import display_label
 from pagepulse.functions.wire import encode_hit
 from pagepulse.operators import serving, stores
-from pagepulse.operators.windows import ranked_newest_first, windowed_visits
+from pagepulse.operators.windows import WINDOW_SECONDS, ranked_newest_first, windowed_visits
 from pagepulse.session import new_work_dir, use_utc
 from pagepulse.sources import keyed
 from pagepulse.sources.tables import HIT_STORE, read_table
@@ -35,6 +35,9 @@ TYPED_POINTS = " 42 "
 # Source field written into re-published wire lines.
 PUBLISH_SOURCE = "1"
 
+# Newest hit-store batches that compaction leaves as written: ten minutes of them.
+OPEN_BATCHES = 120
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(use_utc(spark), root, name)
@@ -191,3 +194,39 @@ def recount_visits(spark: SparkSession, root: str, work_dir: str | None = None)
     path = f"{work_dir or new_work_dir(spark, 'count-table')}/counts"
     written = keyed.extend_table(recount, path, stores.VISIT_KEY, ["batch_id"], ["visits"], start=current)
     return written.where(F.col("batch_id") == next_batch).select("url", "interval_time", "visits")
+
+
+def visit_store_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per page and window: the live count, a recount of the hit store, and their difference.
+
+    Live stamps are the writer's clock and belong to the window that closed
+    last.  ``written`` counts every hit the store was given, ``kept`` those
+    that no later write of the same second replaced.
+    """
+    closed = F.timestamp_seconds(F.floor(F.unix_micros("interval_time") / (WINDOW_SECONDS * 1_000_000)) * WINDOW_SECONDS)
+    nothing = F.lit(0).cast("bigint")
+    live = _visits(spark, root).select(
+        "url", closed.alias("interval_time"), F.col("visits").alias("live"), nothing.alias("written"), nothing.alias("kept")
+    )
+    hits = _table(spark, root, "hit_store").groupBy("url", "starttime", "ip", "batch_id").agg(F.lit(1).alias("one"))
+    seconds = hits.groupBy("url", "starttime").agg(F.count(F.lit(1)).alias("n"))
+    recount = seconds.groupBy("url", F.window("starttime", f"{WINDOW_SECONDS} seconds").alias("w")).agg(
+        F.sum("n").alias("written"), F.count(F.lit(1)).alias("kept")
+    )
+    both = live.unionByName(recount.select("url", F.col("w.end").alias("interval_time"), nothing.alias("live"), "written", "kept"))
+    return (
+        both.groupBy("url", "interval_time")
+        .agg(*[F.sum(c).alias(c) for c in ("live", "written", "kept")])
+        .withColumn("drift", F.col("live") - F.col("written"))
+    )
+
+
+def hit_store_compaction(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Write the hit store as a resolved snapshot and the newest batches; return both.
+
+    Readers resolve this store like the full log and get the same content.
+    """
+    path = f"{work_dir or new_work_dir(spark, 'compacted')}/hits"
+    stores.compact_hits(_table(spark, root, "hit_store"), OPEN_BATCHES).write.partitionBy("folded").parquet(path)
+    stored = spark.read.schema("url string, starttime timestamp, ip string, batch_id bigint, folded boolean")
+    return stored.parquet(path).select("url", "starttime", "ip", "batch_id", "folded")

@@ -186,3 +186,36 @@ ENCODED_LINES_SQL = """
 SELECT concat_ws(';', '1', strftime(timezone('UTC', starttime), '%Y-%m-%d %H:%M:%S'), coalesce(ip, ''), url) AS line
 FROM hit_store
 """
+
+VISIT_STORE_DRIFT_SQL = _VISITS + """
+, l AS (SELECT url, make_timestamp(epoch_us(interval_time) // 5000000 * 5000000) AS interval_time,
+               sum(visits) AS live FROM v GROUP BY ALL),
+d AS (SELECT DISTINCT url, timezone('UTC', starttime) AS starttime, ip, batch_id FROM hit_store),
+r AS (SELECT url, make_timestamp((epoch_us(starttime) // 5000000 + 1) * 5000000) AS interval_time,
+             count(*) AS written, count(DISTINCT starttime) AS kept FROM d GROUP BY ALL)
+SELECT url, interval_time, CAST(coalesce(live, 0) AS BIGINT) AS live, coalesce(written, 0) AS written,
+       coalesce(kept, 0) AS kept, CAST(coalesce(live, 0) - coalesce(written, 0) AS BIGINT) AS drift
+FROM l FULL JOIN r USING (url, interval_time)
+"""
+
+HIT_STORE_COMPACTION_SQL = """
+WITH h AS (SELECT url, timezone('UTC', starttime) AS starttime, ip, batch_id,
+                  dense_rank() OVER (ORDER BY batch_id DESC) > 120 AS folded FROM hit_store)
+SELECT * FROM (
+  SELECT * FROM h WHERE folded
+  QUALIFY row_number() OVER (PARTITION BY url, starttime ORDER BY batch_id DESC, ip DESC NULLS LAST) = 1
+) UNION ALL SELECT DISTINCT * FROM h WHERE NOT folded
+"""
+
+REQUEST_LATENCY_BUDGET_SQL = """
+WITH q AS (SELECT DISTINCT request_id, timezone('UTC', requested_at) AS t, unnest(page_names) AS page
+           FROM dashboard_requests),
+v AS (SELECT DISTINCT url, timezone('UTC', interval_time) AS s FROM visit_store),
+p AS (SELECT request_id, t, page, count(v.s) > 0 AS fresh
+      FROM q LEFT JOIN v ON v.url = 'http://news.example/' || page AND v.s > t - INTERVAL 10 SECOND AND v.s <= t
+      WHERE page IS NOT NULL GROUP BY ALL),
+r AS (SELECT request_id, t, bool_or(fresh) AS any_fresh, bool_and(fresh) AS all_fresh FROM p GROUP BY ALL)
+SELECT date_trunc('minute', t) AS minute, count(*) AS requests, count(*) FILTER (NOT any_fresh) AS stale,
+       count(*) FILTER (any_fresh AND NOT all_fresh) AS partly_stale
+FROM r GROUP BY minute
+"""

@@ -24,6 +24,7 @@ def stream_ingest(spark: SparkSession, root: str, work_dir: str | None = None) -
     """Ingest the log stream into hits, quarantine and count tables; return hits."""
     tables = ingest.IngestTables(_work(use_utc(spark), "ingest", work_dir))
     jobs.run_to_end(ingest.start_ingest(stream_table(spark, root, "log_messages"), tables))
+    ingest.update_site_counts(spark, tables)
     return ingest.read_hits(spark, tables)
 
 

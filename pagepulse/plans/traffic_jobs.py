@@ -37,10 +37,6 @@ def _delay_seconds() -> F.Column:
     return (F.unix_micros("kafka_time") - F.unix_micros("starttime")) / F.lit(1_000_000.0)
 
 
-def _trimmed_ip() -> F.Column:
-    return F.regexp_replace(F.col("ip"), r"^\s+|\s+\z", "")
-
-
 def window_visits(spark: SparkSession, root: str) -> DataFrame:
     """Valid hits per page per 5-second event-time window."""
     return windowed_visits(_hits(spark, root))
@@ -82,14 +78,17 @@ def baseline_asof_join(spark: SparkSession, root: str) -> DataFrame:
     ).select("url", "interval_time", "visits", F.col("b_time").alias("baseline_time"), F.col("b_average").alias("average"))
 
 
+def alerting(counts: DataFrame, shown: DataFrame) -> DataFrame:
+    """Rows of ``counts`` above three times the baseline shown at that moment, as ``b_average``."""
+    paired = asof_latest(counts, shown, "url", "interval_time", "time", ["average"], prefix="b_")
+    return paired.where(F.col("b_average").isNotNull() & (F.col("visits") > ALERT_FACTOR * F.col("b_average")))
+
+
 def traffic_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Windows where a page's count exceeds three times its shown baseline."""
     counts = window_visits(spark, root)
     shown = baselines_above(stores.current_baselines(read_table(spark, root, "baseline_store")))
-    paired = asof_latest(counts, shown, "url", "interval_time", "time", ["average"], prefix="b_")
-    return paired.where(
-        F.col("b_average").isNotNull() & (F.col("visits") > ALERT_FACTOR * F.col("b_average"))
-    ).select(
+    return alerting(counts, shown).select(
         "url",
         "interval_time",
         "visits",
@@ -169,7 +168,7 @@ def top_pages_per_minute(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_visitors_per_page(spark: SparkSession, root: str) -> DataFrame:
     """Hits and distinct non-empty visitor addresses per page per minute."""
-    ip = _trimmed_ip()
+    ip = sessions.visitor("ip")
     hits = _hits(spark, root).select(
         "url", F.date_trunc("minute", "starttime").alias("minute"), F.when(ip != "", ip).alias("visitor")
     )
@@ -219,7 +218,7 @@ def hot_ips(spark: SparkSession, root: str) -> DataFrame:
     # Empty addresses are counted too: they belong to the total, not the ranking.
     # The total is summed from the per-address counts, so the subquery reuses
     # their shuffle instead of reading the log again.
-    counts = _hits(spark, root).select(_trimmed_ip().alias("ip")).groupBy("ip").agg(
+    counts = _hits(spark, root).select(sessions.visitor("ip").alias("ip")).groupBy("ip").agg(
         F.count(F.lit(1)).alias("hits")
     )
     total = counts.agg(F.sum("hits")).scalar()

@@ -195,3 +195,12 @@ SELECT p.section, date_trunc('hour', h.starttime) AS hour, count(*) AS hits, cou
 FROM hits h JOIN site_pages p ON p.url = h.url GROUP BY ALL
 """
 
+
+LOG_TO_DASHBOARD_SQL = "WITH w AS (" + ARRIVAL_WINDOW_VISITS_SQL + "), h AS (" + PARSED_LOG_SQL + """
+SELECT DISTINCT url, starttime, date_trunc('minute', starttime) AS m FROM hits
+), b AS (SELECT url, m, count(*) // 6 AS average FROM h WHERE starttime > m GROUP BY url, m HAVING average > 4),
+n AS (SELECT url, arg_max(average, m) AS average FROM b GROUP BY url)
+SELECT w.url, strftime(interval_time - INTERVAL 4 HOUR, '%Y-%m-%d %H:%M:%S') AS label, visits, n.average
+FROM w LEFT JOIN n USING (url)
+QUALIFY row_number() OVER (PARTITION BY w.url ORDER BY interval_time DESC) <= 10
+"""

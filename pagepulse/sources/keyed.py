@@ -11,7 +11,10 @@ same table, and no folder per batch accumulates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagepulse.operators.stores import last_write
@@ -83,3 +86,25 @@ def extend_table(
     folder = f"{path}/version={0 if version is None else version + 1}"
     merge(current, updates, key, order, values).write.mode("overwrite").parquet(folder)
     return spark.read.schema(updates.schema).parquet(folder)
+
+
+def fold_batches(written: DataFrame, path: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Bring the keyed table at ``path`` up to date with a stream's batches; return it.
+
+    ``written`` holds the stream's rows with their ``batch``.  A version of the
+    table is numbered by the last batch in it, so only later batches are read,
+    each counts once, and nothing is written when there are none.  ``combine``
+    reduces the old rows and the new ones to one per key.
+    """
+    spark, version = written.sparkSession, newest_version(written.sparkSession, path)
+    new = written if version is None else written.where(F.col("batch") > version)
+    last = new.agg(F.max("batch")).first()[0]
+    rows = new.drop("batch")
+    if last is None and version is None:
+        return combine(rows)
+    if last is not None:
+        if version is not None:
+            rows = spark.read.schema(rows.schema).parquet(f"{path}/version={version}").unionByName(rows)
+        combine(rows).write.mode("overwrite").parquet(f"{path}/version={last}")
+        version = last
+    return spark.read.schema(rows.schema).parquet(f"{path}/version={version}")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from pagepulse.sources.tables import SCHEMAS
 
-# Topics the producers write page hits to.
-DEFAULT_TOPICS = ("site_log",)
+# Topics the producers write page hits to, separated by commas.
+DEFAULT_TOPICS = "site_log"
 
 # Bus column -> log-table column.
 BUS_COLUMNS = {
@@ -39,20 +39,20 @@ def log_stream(
     spark: SparkSession,
     fmt: str = "kafka",
     options: dict[str, str] | None = None,
-    topics: tuple[str, ...] = DEFAULT_TOPICS,
+    topics: str = DEFAULT_TOPICS,
     path: str | None = None,
 ) -> DataFrame:
     """The message log as a streaming DataFrame with the log table's schema.
 
-    ``fmt="kafka"`` subscribes to ``topics`` (a comma-separated subscription)
-    with the given connection ``options``; the offsets a query has read are
+    ``topics`` lists the subscribed topics, separated by commas.
+    ``fmt="kafka"`` connects with the given ``options``; the offsets a query has read are
     kept in its checkpoint, so a restarted query resumes where it stopped.
     ``fmt="parquet"`` reads log records landed as files below ``path``.
     """
     opts = dict(options or {})
     if fmt == "kafka":
-        opts.setdefault("subscribe", ",".join(topics))
+        opts.setdefault("subscribe", topics)
         opts.setdefault("startingOffsets", "earliest")
         return from_bus(spark.readStream.format("kafka").options(**opts).load())
     reader = spark.readStream.schema(SCHEMAS["log_messages"]).options(**opts)
-    return reader.format(fmt).load(path)
+    return reader.format(fmt).load(path).where(F.col("topic").isin(topics.split(",")))

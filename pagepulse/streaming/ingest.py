@@ -14,7 +14,8 @@ half-way through its writes, replaces its own folders and nothing else, so
 the tables are exactly-once without a transactional sink.  The count of a key
 is the sum of its increments over batches; counting increments instead of
 keeping running totals in state means late hits are never dropped from the
-counts, however late they arrive.
+counts, however late they arrive.  ``update_site_counts`` and
+``update_site_hits`` fold finished batches into tables with one row per key.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pagepulse.operators import logs
+from pagepulse.operators.stores import HIT_KEY, last_write
 from pagepulse.operators.windows import windowed_visits
 from pagepulse.sources import keyed
 from pagepulse.streaming.records import each_new_record
@@ -85,6 +87,15 @@ class IngestTables:
     def counts(self) -> str:
         return f"{self.root}/counts"
 
+    @property
+    def site_hits(self) -> str:
+        return f"{self.root}/site-hits"
+
+    @property
+    def site_counts(self) -> str:
+        return f"{self.root}/site-counts"
+
+
 def write_ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables) -> None:
     """Write one micro-batch's hits, rejects and count increments."""
     classified = logs.classify(batch).persist()
@@ -135,3 +146,25 @@ def read_counts(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """The counts table: per (url, interval_time) the sum of its increments."""
     stored = keyed.read_log(spark, tables.counts, COUNTS_SCHEMA)
     return stored.groupBy("url", "interval_time").agg(F.sum("visits").cast("bigint").alias("visits"))
+
+
+def update_site_counts(spark: SparkSession, tables: IngestTables) -> DataFrame:
+    """Upsert the counts of batches since the last call into a table keyed by page and window."""
+    return keyed.fold_batches(
+        keyed.read_log(spark, tables.counts, COUNTS_SCHEMA),
+        tables.site_counts,
+        lambda rows: rows.groupBy("url", "interval_time").agg(F.sum("visits").alias("visits")),
+    )
+
+
+def update_site_hits(spark: SparkSession, tables: IngestTables) -> DataFrame:
+    """Upsert the hits of batches since the last call into a table keyed by page and second.
+
+    The hit that arrived last stays, whichever batch brought it; ties go to the greatest ip.
+    """
+    hits = keyed.read_log(spark, tables.hits, HITS_SCHEMA).select("url", "starttime", "ip", "kafka_time", "batch")
+    return keyed.fold_batches(
+        hits,
+        tables.site_hits,
+        lambda rows: last_write(rows, HIT_KEY, ["kafka_time"], ["ip"]).select("url", "starttime", "ip", "kafka_time"),
+    )

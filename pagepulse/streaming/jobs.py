@@ -19,15 +19,10 @@ from pagepulse.functions.wire import encode_hit
 from pagepulse.operators import logs, serving, stores
 from pagepulse.operators.sessions import sessions as visitor_sessions
 from pagepulse.operators.sessions import visits_per_second
-from pagepulse.operators.windows import windowed_visits
+from pagepulse.operators.windows import WINDOW_SECONDS, windowed_visits
 from pagepulse.sources import keyed
 from pagepulse.streaming.records import each_new_record
 
-# Hits stamped further ahead of their arrival than this are kept out of live
-# event-time counts: one such stamp would move the watermark for every page.
-MAX_LEAD = "5 minutes"
-
-
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
@@ -62,25 +57,27 @@ def _new_records(
     return each_new_record(log_stream, work, lambda batch, bid: write(rows(batch), bid), available_now)
 
 
-def _live_hits(log_stream: DataFrame, watermark: str) -> DataFrame:
-    """Parsed, de-duplicated hits watermarked on event time.
+def window_counts(log_stream: DataFrame, work: str, watermark: str = "1 minute", available_now: bool = True) -> StreamingQuery:
+    """Live 5-second event-time counts with a watermark, upserted in update mode.
 
-    Hits stamped far ahead of their arrival are left out first, so a wrong
-    clock cannot close every page's windows.  Landed copies share their
-    identity and times, so de-duplicating after the one event-time watermark
-    keeps the query to a single watermark.
+    The watermark follows the earlier of a hit's own time and its arrival, so a
+    producer whose clock is ahead cannot close every page's windows, and its
+    hits still count in the window they name.  Landed copies share their
+    identity and times, so one watermark serves both steps.
     """
-    return (
+    step = WINDOW_SECONDS * 1_000_000
+    hits = (
         logs.parse_hits(log_stream)
-        .where(F.col("starttime") <= F.col("kafka_time") + F.expr(f"INTERVAL {MAX_LEAD}"))
-        .withWatermark("starttime", watermark)
+        .withColumn("moment", F.least("starttime", "kafka_time"))
+        .withWatermark("moment", watermark)
         .dropDuplicatesWithinWatermark(logs.RECORD_ID)
+        .withColumn("interval_time", F.timestamp_micros((F.floor(F.unix_micros("starttime") / step) + 1) * step))
+    )
+    counts = (
+        hits.groupBy("url", "interval_time", F.window("moment", f"{WINDOW_SECONDS} seconds").alias("w"))
+        .agg(F.count(F.lit(1)).alias("visits"))
+        .select("url", "interval_time", F.col("w.end").alias("counted_at"), "visits")
     )
-
-
-def window_counts(log_stream: DataFrame, work: str, watermark: str = "1 minute", available_now: bool = True) -> StreamingQuery:
-    """Live 5-second event-time counts with a watermark, upserted in update mode."""
-    counts = windowed_visits(_live_hits(log_stream, watermark))
     writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{work}/counts"))
     return _run(writer, f"{work}/_checkpoint", available_now)
 
@@ -108,10 +105,10 @@ def read_increments(spark: SparkSession, work: str) -> DataFrame:
 
 
 def read_counts(spark: SparkSession, work: str) -> DataFrame:
-    """Current counts of an update-mode count table."""
-    return _resolved(
-        spark, f"{work}/counts", "url string, interval_time timestamp, visits bigint", ["url", "interval_time"]
-    )
+    """Current counts of ``window_counts``, one per page and window."""
+    ddl = "url string, interval_time timestamp, counted_at timestamp, visits bigint"
+    parts = _resolved(spark, f"{work}/counts", ddl, ["url", "interval_time", "counted_at"])
+    return parts.groupBy("url", "interval_time").agg(F.sum("visits").alias("visits"))
 
 
 def quarantine(log_stream: DataFrame, work: str, available_now: bool = True) -> StreamingQuery:

@@ -14,10 +14,13 @@ import duckdb
 import pytest
 
 from pagepulse.plans import (
+    audience_jobs,
+    audience_sql,
     baseline_jobs,
     log_jobs,
     log_sql,
     serving_jobs,
+    site_jobs,
     store_jobs,
     stream_jobs,
     store_sql,
@@ -103,6 +106,15 @@ CASES = [
     (stream_jobs.stream_visit_upsert, store_sql.CURRENT_VISITS_SQL),
     (stream_jobs.stream_page_totals, log_sql.HITS_PER_PAGE_SQL),
     (stream_jobs.stream_request_serving, store_sql.DASHBOARD_REFRESH_SQL),
+    (site_jobs.log_to_dashboard, traffic_sql.LOG_TO_DASHBOARD_SQL),
+    (site_jobs.lasting_site_tables, log_sql.SITE_HITS_SQL),
+    (store_jobs.visit_store_drift, store_sql.VISIT_STORE_DRIFT_SQL),
+    (store_jobs.hit_store_compaction, store_sql.HIT_STORE_COMPACTION_SQL),
+    (serving_jobs.request_latency_budget, store_sql.REQUEST_LATENCY_BUDGET_SQL),
+    (audience_jobs.page_engagement, audience_sql.PAGE_ENGAGEMENT_SQL),
+    (audience_jobs.related_pages, audience_sql.RELATED_PAGES_SQL),
+    (audience_jobs.canonical_page_hits, audience_sql.CANONICAL_PAGE_HITS_SQL),
+    (audience_jobs.alert_sources, audience_sql.ALERT_SOURCES_SQL),
 ]
 
 

@@ -6,8 +6,12 @@ import os
 import subprocess
 import sys
 
-from pagepulse.plans import store_jobs, stream_jobs
+from pyspark.sql import functions as F
+
+from pagepulse.plans import site_jobs, store_jobs, stream_jobs
+from pagepulse.sources import keyed
 from pagepulse.streaming import ingest
+from tests.builders import log
 
 
 def test_upserting_again_leaves_the_table_unchanged(spark, data_root, work_dir):
@@ -44,3 +48,25 @@ def test_ranges_are_utc_on_every_machine(data_root):
         )
         counts.add(done.stdout.split("rows")[1])
     assert len(counts) == 1 and "0" not in counts.pop().split()
+
+
+def test_later_runs_extend_the_site_tables(spark, work_dir):
+    url = "http://news.example/page1"
+    lines = [f"1;2018-06-27 12:00:0{s};{ip};{url}" for s, ip in ((1, "a"), (1, "c"), (2, "b"), (1, "b"))]
+    records = log(spark, lines)
+    landing, work = f"{work_dir}/landing", f"{work_dir}/tables"
+
+    def land_and_run(offsets):
+        if offsets:
+            records.where(F.col("kafka_offset").isin(offsets)).write.mode("append").parquet(landing)
+        hits = site_jobs.update_site_tables(spark, landing, "other,site_log", work)
+        counts = ingest.update_site_counts(spark, ingest.IngestTables(work))
+        return {(r.starttime.second, r.ip) for r in hits.collect()}, sum(r.visits for r in counts.collect())
+
+    assert land_and_run([1, 2]) == ({(1, "c"), (2, "b")}, 2)
+    # An earlier hit comes late, beside a copy of a record of the first run.
+    assert land_and_run([0, 1]) == ({(1, "c"), (2, "b")}, 3)
+    assert land_and_run([3]) == ({(1, "b"), (2, "b")}, 4)
+    version = keyed.newest_version(spark, f"{work}/site-hits")
+    assert land_and_run([]) == ({(1, "b"), (2, "b")}, 4)
+    assert keyed.newest_version(spark, f"{work}/site-hits") == version

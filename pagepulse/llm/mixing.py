@@ -162,7 +162,7 @@ def count_contexts(docs: DataFrame, tree: WordTree) -> np.ndarray:
             for start, end in slices(texts):
                 _, _, bit, slots = shared.value.stream(shared.value.tokens(texts[start:end])[0])
                 for row, own in zip(table, slots):
-                    row += np.bincount(own.astype("i8") * 2 + bit, minlength=row.size)
+                    row += np.bincount((own << np.uint32(1) | bit.view("u1")).astype("i8"), minlength=row.size)
         for part, counts in enumerate(table.reshape(parts, -1)):
             if counts.any():
                 yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([counts.tobytes()])], ["part", "counts"])
@@ -210,7 +210,8 @@ def log_likelihood(tree: WordTree, contexts: np.ndarray, ids: np.ndarray, length
     limits = np.searchsorted(position, np.cumsum(np.bincount(block)))
     chance = np.clip(tree.chance, 1e-6, 1 - 1e-6)
     stretched = [np.log(chance / (1 - chance))[node]]
-    for_one, for_zero = PRIOR * chance[node], PRIOR * (1 - chance)[node]
+    for_one = (PRIOR * chance)[node]
+    for_zero = PRIOR - for_one
     gate = np.zeros(len(node), "u1")
     for table, own in zip(contexts, slots):
         # Both counts of a slot are fetched as one eight-byte value.

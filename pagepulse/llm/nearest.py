@@ -209,7 +209,9 @@ def nearest_vectors(
     merged = (
         candidates.select("query_id", scored.alias("found"))
         .groupBy("query_id")
-        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))).alias("found"))
+        .agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
+        # Equal pairs from several tables lie side by side once sorted.
+        .withColumn("found", F.filter("found", lambda near, at: ~near.eqNullSafe(F.get("found", at - 1))))
     )
     return merged.select("query_id", F.posexplode(F.slice("found", 1, neighbours)).alias("at", "near")).select(
         "query_id", (F.col("at") + 1).alias("rank"), "near.vec_id", (-F.col("near.behind")).alias("score")

@@ -3,14 +3,18 @@
 Every word is a sequence of bits, its code in a Huffman tree over the common
 words, so a text is a bit stream that is an order of magnitude shorter than
 its bytes.  Three predictors guess each bit: one from the tree node alone, and
-two from the node together with a hash of the last word or the last two.
+two from the words that followed the last word, or the last two, in training.
 Their guesses are added in the logistic domain with weights that a gate picks
 by how much evidence the two contexts have, and the weights of each document
 are refined block by block as its bits become known.
 
-What the predictors know is counted over all training documents, as is the
-whole vocabulary.  Words outside the tree share one code and are told apart by
-their own counts, which are joined, not broadcast.
+Words outside the tree share one code and are told apart by how often each of
+them followed the same contexts and by their own counts.
+
+What training has seen grows with the corpus: the counts of words and of the
+words after each context are tables, dealt over partitions by hash.  Documents
+are gathered in chunks; a chunk sends each partition the (context, word) pairs
+it needs and gets their counts back.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +38,14 @@ from pagepulse.session import new_work_dir
 
 END, RARE = 0, 1
 COMMON_WORDS = 1 << 17
-SLOT_BITS = 20
-PART_BITS = 15
+#: A pair's key: bits of the context's hash, then the word's place in the tree.
+PLACE_BITS = 18
+PLACES = np.uint64((1 << PLACE_BITS) - 1)
+#: Pairs that one partition of the context counts holds, about.
+PARTITION_PAIRS = 1_000_000
 GATES = 4
 BLOCK = 128
-#: Evidence (bits seen) from which a context counts as weak, fair and strong.
+#: Evidence (words seen) from which a context counts as weak, fair and strong.
 EVIDENCE = (0, 4, 32)
 PRIOR = 4.0
 
@@ -48,79 +56,76 @@ def words_of(text: str) -> list[bytes]:
 
 
 def word_hash(word: bytes) -> int:
-    value = xxhash.xxh64_intdigest(word, 42)
-    return value - (1 << 64) if value >= 1 << 63 else value
+    return xxhash.xxh64_intdigest(word, 42)
 
 
 @dataclass
 class WordTree:
-    """Huffman codes of the common words, END and RARE, as flat arrays."""
+    """Huffman codes of the common words, END and RARE, as flat arrays.
+
+    A code lists the nodes from the word up to the root.  Words are placed so
+    that those below a node lie side by side.  One more id, with an empty code
+    and the last place, stands for a single word outside the tree.
+    """
 
     ids: dict[bytes, int]
     counts: np.ndarray
+    hashes: np.ndarray
     starts: np.ndarray
-    nodes: np.ndarray
-    bits: np.ndarray
-    chance: np.ndarray  # of bit 1 at each node
+    chance: np.ndarray  # of the branch taken, at each step of each code
+    low: np.ndarray  # first place below the node, at each step
+    high: np.ndarray  # and the place after the last
+    places: np.ndarray
+    at_place: np.ndarray
 
     @classmethod
     def build(cls, words: list[bytes], counts: list[int]) -> WordTree:
         """``counts`` are those of END, RARE and then ``words``."""
+        leaves = len(counts)
         heap = [(max(1, n), i) for i, n in enumerate(counts)]
         heapq.heapify(heap)
-        parent, side, chance = {}, {}, []
+        weight = [max(1, n) for n in counts]
+        parent, children = {}, []
         while len(heap) > 1:
             (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
-            node = len(counts) + len(chance)
-            parent[left], parent[right], side[left], side[right] = node, node, 0, 1
-            chance.append(b / (a + b))
+            node = len(weight)
+            parent[left] = parent[right] = node
+            children.append((left, right))
+            weight.append(a + b)
             heapq.heappush(heap, (a + b, node))
-        nodes, bits, starts = [], [], [0]
-        for at in range(len(counts)):
+        size = [1] * leaves
+        for left, right in children:
+            size.append(size[left] + size[right])
+        low = [0] * len(weight)
+        for node in range(len(weight) - 1, leaves - 1, -1):
+            left, right = children[node - leaves]
+            low[left], low[right] = low[node], low[node] + size[left]
+        below, nodes, starts = [], [], [0]
+        for at in range(leaves):
             while at in parent:
-                nodes.append(parent[at] - len(counts))
-                bits.append(side[at])
+                below.append(at)
                 at = parent[at]
+                nodes.append(at)
             starts.append(len(nodes))
+        below, nodes = np.array(below, "i8"), np.array(nodes, "i8")
+        weight, size, low = np.array(weight, "f8"), np.array(size, "u4"), np.array(low, "u4")
+        places = np.append(low[:leaves].astype("u8"), PLACES)
+        at_place = np.full(1 << PLACE_BITS, leaves, "i4")
+        at_place[places] = np.arange(leaves + 1)
         return cls(
-            {w: i + 2 for i, w in enumerate(words)}, np.array(counts, "f8"), np.array(starts, "i4"),
-            np.array(nodes, "i4"), np.array(bits, "i1"), np.array(chance, "f4"),
+            {w: i + 2 for i, w in enumerate(words)}, np.array(counts, "f8"),
+            np.array([END, RARE, *map(word_hash, words)], "u8"), np.array([*starts, starts[-1]], "i8"),
+            np.clip(weight[below] / weight[nodes], 1e-6, 1 - 1e-6).astype("f4"),
+            low[nodes], low[nodes] + size[nodes], places, at_place,
         )
 
-    def tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
-        """Ids of all texts, each ended by END, their lengths, and their words."""
-        words = [words_of(t) for t in texts]
-        lengths = np.array([len(w) + 1 for w in words], "i8")
-        ids = np.full(lengths.sum(), END, "i4")
-        at, known = 0, self.ids.get
-        for own in words:
-            ids[at : at + len(own)] = np.fromiter(map(known, own, repeat(RARE)), "i4", len(own))
-            at += len(own) + 1
-        return ids, lengths, words
-
-    def stream(
-        self, ids: np.ndarray, order: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Position, node, bit and context slots (two rows) of every bit of ``ids``.
-
-        Documents follow each other, so the end of one is the context in which
-        the next begins.  With ``order``, words come in that order and positions
-        count in it; each keeps the context it has in ``ids``.
-        """
-        last = np.concatenate([[END], ids[:-1]]).astype("u4")
-        before = np.where(last == END, END, np.concatenate([[END], last[:-1]])).astype("u4")
-        one = last * np.uint32(0x9E3779B1) + np.uint32(0x7F4A7C15)
-        two = (one ^ (before * np.uint32(0x85EBCA6B))) * np.uint32(0xC2B2AE35) + np.uint32(0x165667B1)
-        if order is not None:
-            ids, one, two = ids[order], one[order], two[order]
+    def steps(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per step of the codes of ``ids``: position in ``ids``, step in its code, place in the flat arrays."""
         begins = self.starts[ids]
         sizes = self.starts[ids + 1] - begins
         position = np.repeat(np.arange(len(ids)), sizes)
-        code = np.arange(len(position)) + (begins - (np.cumsum(sizes) - sizes))[position]
-        node = self.nodes[code]
-        mixed = node.astype("u4") * np.uint32(0x27D4EB2F)
-        slots = np.stack([(c[position] ^ mixed) * np.uint32(0x9E3779B1) >> np.uint32(32 - SLOT_BITS) for c in (one, two)])
-        return position, node, self.bits[code], slots
+        step = np.arange(len(position)) - (np.cumsum(sizes) - sizes)[position]
+        return position, step, step + begins[position]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -146,42 +151,241 @@ def _counts(seen: Counter[bytes]) -> pa.RecordBatch:
     )
 
 
-def count_contexts(docs: DataFrame, tree: WordTree) -> np.ndarray:
-    """How often each context slot saw bit 0 and bit 1: 2 x slots x 2.
+def _mix(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
+    """A 64-bit hash of two."""
+    mixed = (a ^ (b * np.uint64(0x9E3779B97F4A7C15) + np.uint64(0x165667B19E3779F9))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ (mixed >> np.uint64(32))
 
-    Tasks count into tables of fixed size and send them in parts, which are
-    added up where they arrive; the driver gets the sum, of the same size.
+
+def gather_chunks(docs: DataFrame, shared: Broadcast[WordTree]) -> DataFrame:
+    """Tokenized ``docs`` (``doc_id, text, held_out, row``), many to a row.
+
+    ``ids`` are those of the tree, each text ended by END; ``rare`` has the
+    hashes of the words outside it.  A chunk is named by its first ``row``.
     """
-    parts = 2 << (SLOT_BITS - PART_BITS)
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((2, 2 << SLOT_BITS), "f4")
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value.ids.get
         for batch in batches:
-            texts = [t or "" for t in batch.column(0).to_pylist()]
-            for start, end in slices(texts):
-                _, _, bit, slots = shared.value.stream(shared.value.tokens(texts[start:end])[0])
-                for row, own in zip(table, slots):
-                    row += np.bincount((own << np.uint32(1) | bit.view("u1")).astype("i8"), minlength=row.size)
-        for part, counts in enumerate(table.reshape(parts, -1)):
-            if counts.any():
-                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([counts.tobytes()])], ["part", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            for start, end in slices(texts, 1_000_000):
+                ids, rare, lengths = [], [], []
+                for text in texts[start:end]:
+                    words = words_of(text)
+                    own = np.fromiter(map(known, words, repeat(RARE)), "i4", len(words))
+                    rare.extend(word_hash(words[i]) for i in np.flatnonzero(own == RARE))
+                    ids.extend((own, [END]))
+                    lengths.append(len(words) + 1)
+                lists = [
+                    batch.column(0)[start:end], batch.column(2)[start:end], batch.column(3)[start:end],
+                    pa.array(lengths, pa.int64()), pa.array([len(t.encode("utf-8")) + 1 for t in texts[start:end]], pa.int64()),
+                ]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(3)[start : start + 1],
+                        *[pa.ListArray.from_arrays(pa.array([0, end - start], pa.int32()), c) for c in lists],
+                        pa.array([np.concatenate(ids).astype("<i4").tobytes()]),
+                        pa.array([np.array(rare, "<u8").tobytes()]),
+                    ],
+                    ["chunk", "doc_id", "held_out", "row", "length", "bytes", "ids", "rare"],
+                )
+
+    return docs.select("doc_id", "text", "held_out", "row").mapInArrow(
+        gather,
+        "chunk bigint, doc_id array<bigint>, held_out array<boolean>, row array<bigint>, length array<bigint>,"
+        " bytes array<bigint>, ids binary, rare binary",
+    )
+
+
+@dataclass
+class Chunk:
+    """The tokens of a chunk and the distinct pairs that they need counts of.
+
+    Pairs are a token with its last word, with its last two, and the same for
+    each single word outside the tree; ``wanted`` has their places in ``keys``
+    in this order.  ``keys`` are sorted by partition and then by value.
+    """
+
+    ids: np.ndarray
+    rare: np.ndarray
+    lengths: np.ndarray
+    training: np.ndarray  # per token
+    keys: np.ndarray
+    limits: np.ndarray  # of each partition in keys
+    wanted: list[np.ndarray]
+    seen: np.ndarray  # how often training tokens have each key
+
+    @classmethod
+    def read(cls, batch: pa.RecordBatch, at: int, tree: WordTree, partitions: int) -> Chunk:
+        column = lambda name: batch.column(name)[at]
+        ids, rare = np.frombuffer(column("ids").as_buffer(), "<i4"), np.frombuffer(column("rare").as_buffer(), "<u8")
+        lengths = np.array(column("length").values)
+        training = np.repeat(~np.array(column("held_out").as_py(), "?"), lengths)
+        outside = np.flatnonzero(ids == RARE)
+        hashes = tree.hashes[ids]
+        hashes[outside] = rare
+        # Every text begins as if an END stood before it.
+        last = np.concatenate([tree.hashes[:1], hashes[:-1]])
+        before = np.where(np.concatenate([[END], ids[:-1]]) == END, tree.hashes[0], np.concatenate([tree.hashes[:1], last[:-1]]))
+        one = _mix(last, np.uint64(1))
+        two = _mix(one, before)
+        contexts = [one, two, _mix(one[outside], rare), _mix(two[outside], rare)]
+        places = [tree.places[ids]] * 2 + [np.full(len(rare), PLACES)] * 2
+        context = np.concatenate(contexts)
+        keys = context & ~PLACES | np.concatenate(places)
+        partition = ((context & PLACES) % np.uint64(partitions)).astype("i8")
+        order = np.argsort(keys)
+        order = order[np.argsort(partition[order].astype("u2" if partitions < 1 << 16 else "i8"), kind="stable")]
+        keys, partition = keys[order], partition[order]
+        new = np.ones(len(keys), "?")
+        new[1:] = (keys[1:] != keys[:-1]) | (partition[1:] != partition[:-1])
+        wanted = np.empty(len(keys), "i8")
+        wanted[order] = np.cumsum(new) - 1
+        trained = np.concatenate([training, training, training[outside], training[outside]])
+        return cls(
+            ids, rare, lengths, training, keys[new], np.searchsorted(partition[new], np.arange(partitions + 1)),
+            np.split(wanted, np.cumsum([len(c) for c in contexts])[:-1]),
+            np.bincount(wanted, weights=trained, minlength=int(new.sum())).astype("<u4"),
+        )
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed unsigned integers; small ones pack best with equal bytes of all values side by side."""
+    return pa.compress(values.view("u1").reshape(-1, values.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int, kind: str) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, width * size, "zstd", asbytes=True), "u1").reshape(width, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def path_counts(keys: np.ndarray, seen: np.ndarray, tree: WordTree) -> tuple[np.ndarray, np.ndarray]:
+    """How often training saw each pair, and its context with a word below each node of the code.
+
+    ``keys`` are sorted and distinct.  Returns the counts of all keys in one
+    array, and where each key's begin.
+    """
+    ids = tree.at_place[keys & PLACES]
+    begins = np.arange(len(keys) + 1)
+    begins[1:] += np.cumsum(tree.starts[ids + 1] - tree.starts[ids])
+    counts = np.empty(begins[-1], "u4")
+    counts[begins[:-1]] = seen
+    context = keys & ~PLACES
+    alone = np.ones(len(keys), "?")
+    same = context[1:] == context[:-1]
+    alone[1:] &= ~same
+    alone[:-1] &= ~same
+    total = np.concatenate([[0], np.cumsum(seen, dtype="i8")])
+    # Codes take much more memory than keys, so they are followed in slices.
+    for start in range(0, len(keys), 100_000):
+        position, step, code = tree.steps(ids[start : start + 100_000])
+        position += start
+        below = seen[position]
+        # Only contexts with several words have to be searched.
+        many = np.flatnonzero(~alone[position])
+        own, code = context[position[many]], code[many]
+        below[many] = total[np.searchsorted(keys, own | tree.high[code])] - total[np.searchsorted(keys, own | tree.low[code])]
+        counts[begins[position] + step + 1] = below
+    return counts, begins
+
+
+def add_context_counts(chunks: DataFrame, shared: Broadcast[WordTree], partitions: int) -> DataFrame:
+    """``chunks`` with ``counts``: what training has seen of each chunk's pairs, by partition."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = np.frombuffer(counts.as_buffer(), "f4")
-                total[part] = total[part] + own if part in total else own.copy()
-        for part, counts in total.items():
-            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([counts.tobytes()])], ["part", "counts"])
+            for at in range(len(batch)):
+                chunk = Chunk.read(batch, at, shared.value, partitions)
+                used = np.flatnonzero(np.diff(chunk.limits))
+                spans = [slice(chunk.limits[p], chunk.limits[p + 1]) for p in used]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(used, pa.int64()),
+                        pa.array([batch.column("chunk")[at].as_py()] * len(used), pa.int64()),
+                        pa.array([s.stop - s.start for s in spans], pa.int64()),
+                        pa.array([_packed(np.diff(chunk.keys[s], prepend=np.uint64(0))) for s in spans], pa.binary()),
+                        pa.array([_packed(chunk.seen[s]) for s in spans], pa.binary()),
+                    ],
+                    ["part", "chunk", "size", "keys", "seen"],
+                )
+
+    def answer(asked: pa.Table) -> pa.Table:
+        sizes = asked["size"].to_pylist()
+        keys = [np.cumsum(_unpacked(k, n, "<u8")) for k, n in zip(asked["keys"].to_pylist(), sizes)]
+        seen = np.concatenate([_unpacked(k, n, "<u4") for k, n in zip(asked["seen"].to_pylist(), sizes)])
+        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+        counts, begins = path_counts(distinct, np.bincount(at, weights=seen).astype("i8"), shared.value)
+        # Counts rise towards the root; most of the rises are small.
+        rises = np.diff(counts, prepend=np.uint32(0))
+        rises[begins[:-1]] = counts[begins[:-1]]
+        answers = []
+        for own in np.split(at, np.cumsum(sizes)[:-1]):
+            steps = begins[own + 1] - begins[own]
+            shift = begins[own] - (np.cumsum(steps) - steps)
+            answers.append(_packed(rises[np.arange(steps.sum()) + np.repeat(shift, steps)]))
+        return pa.table({"chunk": asked["chunk"], "part": asked["part"], "counts": pa.array(answers, pa.binary())})
+
+    answers = (
+        chunks.select("chunk", "held_out", "length", "ids", "rare")
+        .mapInArrow(ask, "part bigint, chunk bigint, size bigint, keys binary, seen binary")
+        .groupBy("part")
+        .applyInArrow(answer, "chunk bigint, part bigint, counts binary")
+        .groupBy("chunk")
+        .agg(F.sort_array(F.collect_list(F.struct("part", "counts"))).alias("counts"))
+    )
+    return chunks.join(answers.select("chunk", F.col("counts.counts").alias("counts")), "chunk")
+
 
-    kinds = "part bigint, counts binary"
-    summed = docs.select("text").mapInArrow(count, kinds).repartition("part").mapInArrow(add, kinds).toArrow()
-    table = np.zeros((parts, 2 << PART_BITS), "f4")
-    for part, counts in zip(summed["part"].to_pylist(), summed["counts"].to_pylist()):
-        table[part] = np.frombuffer(counts, "f4")
-    return table.reshape(2, 1 << SLOT_BITS, 2)
+@dataclass
+class Evidence:
+    """What the predictors say about a chunk's tokens."""
+
+    chunk: Chunk
+    counts: np.ndarray
+    begins: np.ndarray  # of each key's counts
+
+    @classmethod
+    def read(cls, batch: pa.RecordBatch, at: int, tree: WordTree, partitions: int) -> Evidence:
+        chunk = Chunk.read(batch, at, tree, partitions)
+        ids = tree.at_place[chunk.keys & PLACES]
+        begins = np.concatenate([[0], np.cumsum(tree.starts[ids + 1] - tree.starts[ids] + 1)])
+        sizes = np.diff(begins[chunk.limits])
+        packed = batch.column("counts")[at].as_py()
+        rises = np.concatenate([_unpacked(c, n, "<u4") for c, n in zip(packed, sizes[sizes > 0], strict=True)])
+        counts = np.cumsum(rises, dtype="i8")
+        counts -= np.repeat(counts[begins[:-1]] - rises[begins[:-1]], np.diff(begins))
+        return cls(chunk, counts, begins)
+
+    def bits(self, tree: WordTree, order: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Position in ``order``, gate and three guesses of every bit.
+
+        ``order`` lists tokens.  Guesses are log odds of the bit that came.
+        """
+        position, step, code = tree.steps(self.chunk.ids[order])
+        chance = tree.chance[code]
+        guesses = [np.log(chance / (1 - chance))]
+        gate = np.zeros(len(position), "u1")
+        for wanted in self.chunk.wanted[:2]:
+            at = self.begins[wanted[order]][position] + step
+            came, total = self.counts[at].astype("f4"), self.counts[at + 1].astype("f4")
+            guesses.append(np.log((came + PRIOR * chance) / (total - came + PRIOR * (1 - chance))))
+            gate *= GATES
+            for least in EVIDENCE:
+                gate += (total > least).view("u1")
+        return position, gate, guesses
+
+    def rare_shares(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each word outside the tree: its chance among these by context, and what is left to its own count."""
+        one, two, with_one, with_two = (self.begins[w] for w in self.chunk.wanted)
+        outside = np.flatnonzero(self.chunk.ids == RARE)
+        met, left = np.zeros(len(outside)), np.ones(len(outside))
+        for context, pair in ((two, with_two), (one, with_one)):
+            total = self.counts[context[outside]] + PRIOR
+            met += left * self.counts[pair] / total
+            left *= PRIOR / total
+        return met, left
 
 
 def first_weights() -> np.ndarray:
@@ -195,43 +399,28 @@ def first_weights() -> np.ndarray:
     return weights.reshape(GATES * GATES, 3)
 
 
-def log_likelihood(tree: WordTree, contexts: np.ndarray, ids: np.ndarray, lengths: np.ndarray, rate: float = 0.02) -> np.ndarray:
+def log_likelihood(tree: WordTree, evidence: Evidence, rate: float = 0.02) -> np.ndarray:
     """Natural log probability of each document's ids under the mixture.
 
     Documents are scored side by side, one block of words after the other; a
     block is predicted with the weights that the document's earlier blocks
     left behind.
     """
+    lengths = evidence.chunk.lengths
     starts = np.cumsum(lengths) - lengths
-    block = (np.arange(len(ids)) - np.repeat(starts, lengths)) // BLOCK
+    block = (np.arange(lengths.sum()) - np.repeat(starts, lengths)) // BLOCK
     # Sorting small integers is several times faster.
     order = np.argsort(block.astype("u2" if lengths.max(initial=0) < BLOCK << 16 else "i8"), kind="stable")
-    position, node, bit, slots = tree.stream(ids, order)
+    position, gate, guesses = evidence.bits(tree, order)
     limits = np.searchsorted(position, np.cumsum(np.bincount(block)))
-    chance = np.clip(tree.chance, 1e-6, 1 - 1e-6)
-    stretched = [np.log(chance / (1 - chance))[node]]
-    for_one = (PRIOR * chance)[node]
-    for_zero = PRIOR - for_one
-    gate = np.zeros(len(node), "u1")
-    for table, own in zip(contexts, slots):
-        # Both counts of a slot are fetched as one eight-byte value.
-        seen = table.reshape(-1).view("f8").take(own).view("f4").reshape(-1, 2)
-        zeros, ones = seen[:, 0], seen[:, 1]
-        stretched.append(np.log((ones + for_one) / (zeros + for_zero)))
-        total = zeros + ones
-        gate *= GATES
-        for least in EVIDENCE:
-            gate += (total > least).view("u1")
     sets = (np.repeat(np.arange(len(lengths)), lengths)[order] * GATES**2)[position] + gate
-    sign = 2 * bit.astype("f4") - 1
     weights = np.tile(first_weights(), (len(lengths), 1)).T.copy()
     result = np.zeros(len(weights[0]))
     for start, end in zip([0, *limits], limits):
-        own, given, side = sets[start:end], [x[start:end] for x in stretched], sign[start:end]
-        guess = sum(w[own] * x for w, x in zip(weights, given))
-        odds = np.exp(np.clip(-side * guess, -60, 60))
+        own, given = sets[start:end], [x[start:end] for x in guesses]
+        odds = np.exp(np.clip(-sum(w[own] * x for w, x in zip(weights, given)), -60, 60))
         result -= np.bincount(own, weights=np.log(1 + odds), minlength=len(result))
-        error = side * odds / (1 + odds)
+        error = odds / (1 + odds)
         share = rate / np.sqrt(np.maximum(1, np.bincount(own, minlength=len(result))))
         for w, x in zip(weights, given):
             w += share * np.bincount(own, weights=error * x, minlength=len(result))
@@ -252,11 +441,14 @@ def score_documents(docs: DataFrame, held_out_of: int = 7, held_out: int = 2) ->
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "mixing")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % held_out_of
     docs = docs.select("doc_id", "text", (fold == held_out).alias("held_out"))
-    training = docs.where(~F.col("held_out"))
-    count_words(training).write.parquet(f"{folder}/words")
-    vocabulary = spark.read.parquet(f"{folder}/words")
+    vocabulary = stored(count_words(docs.where(~F.col("held_out"))), "words")
     # Bounded: the end count and the COMMON_WORDS most frequent words.
     ends = vocabulary.where("word = X''").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     words = vocabulary.where("word != X''")
@@ -264,60 +456,68 @@ def score_documents(docs: DataFrame, held_out_of: int = 7, held_out: int = 2) ->
     common = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
     common_words, common_counts = common["word"].to_pylist(), common["n"].to_pylist()
     rest = total - sum(common_counts)
-    tree = WordTree.build(common_words, [ends, rest, *common_counts])
+    shared = spark.sparkContext.broadcast(WordTree.build(common_words, [ends, rest, *common_counts]))
     tokens, kinds = total + ends, distinct + (ends > 0)
     rare_mass = rest + distinct - len(common_words) + 1
-    model = spark.sparkContext.broadcast((tree, count_contexts(training, tree)))
+    chunks = stored(gather_chunks(docs.withColumn("row", F.monotonically_increasing_id()), shared), "chunks")
+    partitions = 1 + 2 * tokens // PARTITION_PAIRS
+    chunks = add_context_counts(chunks, shared, partitions)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, contexts = model.value
-        logs = np.log10(own.counts + 1)
+        tree = shared.value
+        logs = np.log10(tree.counts + 1)
         logs[RARE] = 0
-        known = own.counts > 0
+        known = tree.counts > 0
         known[RARE] = False
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for start, end in slices(texts, 500_000):
-                ids, lengths, words = own.tokens(texts[start:end])
+            for at in range(len(batch)):
+                evidence = Evidence.read(batch, at, tree, partitions)
+                ids, lengths = evidence.chunk.ids, evidence.chunk.lengths
                 starts = np.cumsum(lengths) - lengths
-                rare = [
-                    [word_hash(of[i]) for i in np.flatnonzero(ids[at : at + len(of)] == RARE)]
-                    for of, at in zip(words, starts)
-                ]
+                offsets = np.concatenate([[0], np.cumsum(np.add.reduceat((ids == RARE).astype("i4"), starts))])
+                met, left = evidence.rare_shares()
+                rare = pa.StructArray.from_arrays(
+                    [pa.array(evidence.chunk.rare.view("i8")), pa.array(met), pa.array(left / rare_mass)], ["hash", "met", "left"]
+                )
                 yield pa.RecordBatch.from_arrays(
                     [
-                        *[c[start:end] for c in (batch.column(0), batch.column(2), batch.column(3))],
-                        pa.array(lengths),
+                        *[batch.column(c)[at].values for c in ("doc_id", "held_out", "row", "length", "bytes")],
                         pa.array(np.add.reduceat(known[ids].astype("i8"), starts)),
                         pa.array(np.add.reduceat(logs[ids], starts)),
-                        pa.array(log_likelihood(own, contexts, ids, lengths) / math.log(10)),
-                        pa.array([len(t.encode("utf-8")) + 1 for t in texts[start:end]], pa.int64()),
-                        pa.array(rare, pa.list_(pa.int64())),
+                        pa.array(log_likelihood(tree, evidence) / math.log(10)),
+                        pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rare),
                     ],
-                    ["doc_id", "held_out", "row", "n_tokens", "n_known", "base", "model", "bytes", "rare"],
+                    ["doc_id", "held_out", "row", "n_tokens", "bytes", "n_known", "base", "model", "rare"],
                 )
 
-    docs.select("doc_id", "text", "held_out", F.monotonically_increasing_id().alias("row")).mapInArrow(
-        score,
-        "doc_id bigint, held_out boolean, row bigint, n_tokens bigint, n_known bigint, base double, model double,"
-        " bytes bigint, rare array<bigint>",
-    ).write.parquet(f"{folder}/scored")
-    scored = spark.read.parquet(f"{folder}/scored")
+    scored = stored(
+        chunks.mapInArrow(
+            score,
+            "doc_id bigint, held_out boolean, row bigint, n_tokens bigint, bytes bigint, n_known bigint, base double,"
+            " model double, rare array<struct<hash:bigint,met:double,left:double>>",
+        ),
+        "scored",
+    )
+    count = F.coalesce("n", F.lit(0)) + 1
     rare = (
-        scored.select("row", F.explode("rare").alias("hash"))
-        .join(words.select(F.xxhash64("word").alias("hash"), "n"), "hash")
+        scored.select("row", F.inline("rare"))
+        .join(words.select(F.xxhash64("word").alias("hash"), "n"), "hash", "left")
         .groupBy("row")
-        .agg(F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log"))
+        .agg(
+            F.count("n").alias("rare_known"),
+            F.sum(F.log10(count)).alias("rare_base"),
+            F.sum(F.log10(F.col("met") + F.col("left") * count)).alias("rare_model"),
+        )
     )
-    rare_log = F.coalesce("rare_log", F.lit(0.0))
-    result = F.col("model") + rare_log - F.size("rare") * math.log10(rare_mass)
+    or_zero = lambda name: F.coalesce(name, F.lit(0))
+    result = F.col("model") + or_zero("rare_model")
     return scored.join(rare, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        (F.col("n_known") + or_zero("rare_known")).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base") + rare_log - F.col("n_tokens") * math.log10(tokens + kinds + 1)).alias("base_score"),
+        (F.col("base") + or_zero("rare_base") - F.col("n_tokens") * math.log10(tokens + kinds + 1)).alias("base_score"),
         result.alias("score"),
         (-result * math.log2(10) / F.col("bytes")).alias("bits_per_byte"),
     )

@@ -180,6 +180,14 @@ def test_language_model_events_and_gain(spark, docs):
     assert unseen and all(r.score > r.base_score / 2 for r in unseen)
 
 
+def test_context_tells_words_outside_the_tree_apart(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "COMMON_WORDS", 4)
+    # Made-up texts in which each word tells the next.
+    chain = [(i, " ".join(f"w{(i + 7 * k) % 40}" for k in range(120)), "en", "a") for i in range(200)]
+    unseen = [r for r in mixing.score_documents(documents(spark, chain)).collect() if r.held_out]
+    assert unseen and all(r.score > r.base_score / 2 for r in unseen)
+
+
 def test_grades_of_unseen_documents(spark, docs):
     # Made-up ratings: "vile" marks harmful texts, "||" poor ones.
     rng = np.random.default_rng(3)

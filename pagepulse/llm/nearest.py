@@ -6,6 +6,9 @@ close vectors mostly share slots.  A query does not look into its own bucket
 only: it visits buckets around it in the order in which they are estimated to
 hold a near vector, until they hold one with the wanted probability.  The
 candidates of all tables are merged and ranked by their exact inner product.
+How far a query has to look is first judged by a sample.  Where the last wanted
+candidate found is farther than that, as for a query with a few near copies,
+the query searches again as far as that candidate.
 
 Inner product becomes distance by one more coordinate that gives all indexed
 vectors the same length, so the search is right for vectors of any length.
@@ -22,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagepulse.session import new_work_dir
+
 SEED = 20_240_607
 SLOTS = range(-3, 4)
 
@@ -50,11 +55,15 @@ class HashTables:
         """Place of each vector on each line, in slots: vectors x tables x functions."""
         return np.einsum("nd,tfd->ntf", lifted, self.lines) / self.width + self.shifts
 
-    def radii(self, ids: np.ndarray, lifted: np.ndarray) -> np.ndarray:
-        """How far each query's last wanted neighbour is, judging by the sample."""
+    def radii(self, ids: np.ndarray, lifted: np.ndarray, rank: int | None = None) -> np.ndarray:
+        """How far each query's last wanted neighbour is, judging by the sample.
+
+        With ``rank``, how far the sampled vector of that rank is.
+        """
+        rank = self.rank if rank is None else min(rank, len(self.sample_ids) - 1)
         distance = np.sqrt(np.maximum(0, 2 - 2 * lifted @ self.sample.T))
         distance[ids[:, None] == self.sample_ids[None, :]] = 2.0
-        return np.maximum(0.01, np.partition(distance, self.rank, axis=1)[:, self.rank])
+        return np.maximum(0.01, np.partition(distance, rank, axis=1)[:, rank])
 
     def probes(self, position: np.ndarray, radius: float, success: float) -> np.ndarray:
         """Slots of the buckets to visit in one table, likeliest first.
@@ -151,29 +160,34 @@ def nearest_vectors(
     if hashes is None:
         return rows.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
 
-    def place(batches: Iterator[pa.RecordBatch], query: bool) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch], query: bool, again: bool = False) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data = np.array(batch.column(1).flatten()).reshape(len(batch), -1) if len(batch) else np.zeros((0, 1))
             for start in range(0, len(batch), 256):
                 lifted = hashes.lift(data[start : start + 256], query)
                 places = hashes.positions(lifted)
                 if query:
-                    radii = hashes.radii(np.array(batch.column(0)[start : start + 256]), lifted)
+                    ids = np.array(batch.column(0)[start : start + 256])
+                    radii = hashes.radii(ids, lifted)
+                    if again:
+                        # A neighbour is never farther than one already known of its rank.
+                        last = np.array(batch.column(2)[start : start + 256].to_pylist(), "f8")
+                        last /= np.linalg.norm(data[start : start + 256], axis=1) * hashes.longest
+                        known = np.fmin(np.sqrt(np.maximum(0, 2 - 2 * last)), hashes.radii(ids, lifted, neighbours - 1))
+                        radii = np.where(known > radii, known, 0)
                 at, keys = [], []
                 for i, own in enumerate(places):
+                    if query and not radii[i]:
+                        continue
                     for t, position in enumerate(own):
                         slots = hashes.probes(position, radii[i], success) if query else np.floor(position).astype("i8")[None]
                         keys.extend(f"{t}:{','.join(map(str, s))}" for s in slots.tolist())
                         at.extend([start + i] * len(slots))
                 picked = batch.take(pa.array(at, pa.int32()))
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), *picked.columns], ["bucket", "vec_id", "vector"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), *picked.columns[:2]], ["bucket", "vec_id", "vector"])
 
     kinds = "bucket string, vec_id bigint, vector array<double>"
     indexed = rows.mapInArrow(lambda b: place(b, False), kinds)
-    asked = rows.where(is_query).mapInArrow(lambda b: place(b, True), kinds)
-    pairs = _blocks(asked, block // 4).select(
-        "bucket", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")
-    ).join(_blocks(indexed, block), "bucket")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,18 +216,34 @@ def nearest_vectors(
                     ["query_id", "ids", "scores"],
                 )
 
-    candidates = pairs.select("query_ids", "queries", "ids", "vectors").mapInArrow(
-        search, "query_id bigint, ids array<bigint>, scores array<double>"
-    )
     scored = F.arrays_zip(F.transform("scores", lambda s: -s).alias("behind"), F.col("ids").alias("vec_id"))
-    merged = (
-        candidates.select("query_id", scored.alias("found"))
-        .groupBy("query_id")
-        .agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
-        # Equal pairs from several tables lie side by side once sorted.
-        .withColumn("found", F.filter("found", lambda near, at: ~near.eqNullSafe(F.get("found", at - 1))))
-    )
-    return merged.select("query_id", F.posexplode(F.slice("found", 1, neighbours)).alias("at", "near")).select(
+
+    def merged(found: DataFrame) -> DataFrame:
+        return (
+            found.groupBy("query_id")
+            .agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
+            # Equal pairs from several tables lie side by side once sorted.
+            .withColumn("found", F.filter("found", lambda near, at: ~near.eqNullSafe(F.get("found", at - 1))))
+            .withColumn("found", F.slice("found", 1, neighbours))
+        )
+
+    def find(queries: DataFrame, again: bool) -> DataFrame:
+        asked = _blocks(queries.mapInArrow(lambda b: place(b, True, again), kinds), block // 4)
+        return merged(
+            asked.select("bucket", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
+            .join(_blocks(indexed, block), "bucket")
+            .select("query_ids", "queries", "ids", "vectors")
+            .mapInArrow(search, "query_id bigint, ids array<bigint>, scores array<double>")
+            .select("query_id", scored.alias("found"))
+        )
+
+    spark, queries = rows.sparkSession, rows.where(is_query).select("vec_id", "vector")
+    folder = new_work_dir(spark, "nearest")
+    find(queries, False).write.parquet(folder)
+    first = spark.read.parquet(folder)
+    last = first.select(F.col("query_id").alias("vec_id"), (-F.get("found", F.lit(neighbours - 1))["behind"]).alias("last"))
+    found = merged(first.unionByName(find(queries.join(last, "vec_id", "left"), True)))
+    return found.select("query_id", F.posexplode("found").alias("at", "near")).select(
         "query_id", (F.col("at") + 1).alias("rank"), "near.vec_id", (-F.col("near.behind")).alias("score")
     )
 

@@ -55,6 +55,23 @@ def test_nearest_vectors_reach_the_exact_ones(spark):
     assert nearest.nearest_vectors(frame.where("vec_id > 4999"), F.lit(True)).count() == 0
 
 
+def test_near_copies_do_not_hide_farther_neighbours(spark):
+    rng = np.random.default_rng(7)
+    data = np.repeat(rng.standard_normal((3_000, 12)), 3, axis=0) + 1e-4 * rng.standard_normal((9_000, 12))
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id bigint, embedding array<double>")
+    sampled = set(nearest.fit_tables(nearest.usable_vectors(frame), 4, 3).sample_ids.tolist())
+    # Queries whose copy is in the sample; two of the four neighbours are no copies.
+    asked = [i for i in range(0, 9_000, 3) if sampled & {i + 1, i + 2}][:300]
+    hits = 0
+    found = nearest.nearest_vectors(frame, F.col("vec_id").isin(asked), 4).collect()
+    for q in asked:
+        scores = data @ data[q]
+        scores[q : q + 3] = -np.inf
+        hits += len(set(np.argsort(-scores)[:2].tolist()) & {r.vec_id for r in found if r.query_id == q})
+    assert hits / (2 * len(asked)) >= 0.85
+
+
 def test_rules_and_trust(spark):
     rules = [link_trust.Rule("allow", "good.example"), link_trust.Rule("block", "good.example", "/ads"), link_trust.Rule("block", "bad.example")]
     link = lambda u: f'<p><A class="x" HREF="{u}">'

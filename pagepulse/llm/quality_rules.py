@@ -1,7 +1,7 @@
 """Document quality rules: word and line statistics, and language divergence.
 
 Besides simple statistics (words, symbols, repeated lines and passages), each
-document is compared with the languages of the corpus.  A language reference
+document is compared with its language in the corpus.  A language reference
 is two histograms over all its documents: shares of character classes, and
 shares of its most common words.  Running text of any topic stays close to
 its language in both; tables, shouting, symbol noise and word lists do not.
@@ -15,7 +15,6 @@ keeps the expression small and computes each value once per document.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,21 +26,11 @@ SYMBOLS = r"[#*$%&|<>]+"
 #: a-z with white space, bytes beyond the first of a character, and the rest.
 RUNNING = r"[a-z \x09-\x0D]+"
 CHAR_CLASSES = ("[A-Z]+", "[0-9]+", r"[.,;:!?'\"()-]+")
-MAX_LANGUAGES = 64
 #: Common words of a language are its most frequent ones up to this length.
 COMMON_WORDS, COMMON_LENGTH = 16, 6
 WINDOW = 8
 
 
-@dataclass(frozen=True)
-class LanguageReference:
-    """Histograms of one language: class shares, and shares of common words."""
-
-    lang: str
-    chars: tuple[float, ...]
-    words: dict[str, float]
-
-
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once."""
     return F.transform(F.array(value), use)[0]
@@ -123,29 +112,25 @@ def _shares(histogram: Column) -> Column:
     return _let(histogram, divided)
 
 
-def language_references(docs: DataFrame) -> list[LanguageReference]:
-    """References of the languages in ``docs`` (``text, lang``), from all documents.
+def language_references(docs: DataFrame) -> DataFrame:
+    """``reference_lang, refs``: what documents of each language are held against.
 
-    Common words come from a frequent-items sketch, so no vocabulary is
-    shuffled.  One small row per language reaches the driver: the
-    ``MAX_LANGUAGES`` languages with the most text have a reference, documents
-    in others are held against the nearest of these.
+    Every language in ``docs`` (``text, lang``) has a reference, made from all
+    its documents.  Common words come from a frequent-items sketch, so no
+    vocabulary is shuffled.  Documents without a language find all references
+    under null.
     """
     text = F.coalesce("text", F.lit(""))
-    classes = [F.sum(F.get("classes", F.lit(i))).alias(f"c{i}") for i in range(len(CHAR_CLASSES) + 3)]
+    known = docs.where("lang is not null")
+    sums = [F.coalesce(F.sum(F.get("classes", F.lit(i))), F.lit(0.0)) for i in range(len(CHAR_CLASSES) + 3)]
     chars = (
-        docs.where("lang is not null")
-        .select("lang", _char_histogram(text).alias("classes"))
+        known.select("lang", _char_histogram(text).alias("classes"))
         .groupBy("lang")
-        .agg(*classes)
-        .orderBy(F.desc("c0"), "lang")
-        .limit(MAX_LANGUAGES)
-        .collect()
+        .agg(F.array(*sums).alias("classes"))
+        .where(F.exists("classes", lambda n: n > 0))
     )
-    words = {
-        r["lang"]: r
-        for r in docs.where("lang is not null")
-        .select("lang", F.explode(_words(text)).alias("word"))
+    words = (
+        known.select("lang", F.explode(_words(text)).alias("word"))
         .groupBy("lang")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -153,23 +138,27 @@ def language_references(docs: DataFrame) -> list[LanguageReference]:
                 f"approx_top_k(word, {4 * COMMON_WORDS}, 8192) FILTER (WHERE length(word) <= {COMMON_LENGTH})"
             ).alias("top"),
         )
-        .join(docs.sparkSession.createDataFrame([(r["lang"],) for r in chars], "lang string"), "lang")
-        .collect()
-    } if chars else {}
-    references = []
-    for r in chars:
-        counts = [float(v or 0) for v in r[1:]]
-        w = words.get(r["lang"])
-        if sum(counts) > 0 and w:
-            common = [t for t in w["top"] if t["item"].isalpha()][:COMMON_WORDS]
-            shares = {t["item"]: t["count"] / w["n"] for t in common}
-            references.append(LanguageReference(r["lang"], tuple(c / sum(counts) for c in counts), shares))
-    return references
+    )
+    # Many scripts write vowels as marks.
+    common = F.slice(F.filter("top", lambda t: t["item"].rlike(r"^[\p{L}\p{M}]+$")), 1, COMMON_WORDS)
+    shares = F.transform("common", lambda t: t["count"] / F.col("n"))
+    rest = F.greatest(F.lit(0.0), 1 - F.aggregate(shares, F.lit(0.0), lambda s, x: s + x))
+    references = chars.join(words, "lang").withColumn("common", F.coalesce(common, F.array())).select(
+        "lang",
+        F.struct(
+            "lang",
+            _shares(F.col("classes")).alias("chars"),
+            F.transform("common", lambda t: t["item"]).alias("common"),
+            F.concat(shares, F.array(rest)).alias("words"),
+        ).alias("ref"),
+    )
+    keys = F.explode(F.array(F.col("lang"), F.lit(None).cast("string")))
+    return references.select(keys.alias("reference_lang"), "ref").groupBy("reference_lang").agg(F.collect_list("ref").alias("refs"))
 
 
 def assess(
     text: Column,
-    references: list[LanguageReference],
+    references: Column,
     max_char_distance: float = 0.25,
     max_word_distance: float = 0.6,
     min_words: int = 60,
@@ -179,46 +168,36 @@ def assess(
     ``base_failed``: under 20 words, or over 30% of them in repeated 8-word
     windows.  ``kept``: not failed, and close enough to at least one language.
     Texts under ``min_words`` words are too short for histograms and skip the
-    language rule, as does everything when there are no references.
+    language rule, as do those whose ``references`` are null.
     """
-    common = sorted({w for r in references for w in r.words})
-    slots = F.array(*[F.lit(w) for w in common])
 
-    def word_histogram(words: Column) -> Column:
-        known = F.filter(words, lambda w: w.isin(common))
-        found = F.transform(known, lambda w: F.array_position(slots, w))
+    def word_histogram(words: Column, common: Column) -> Column:
+        found = F.filter(F.transform(words, lambda w: F.array_position(common, w)), lambda at: at > 0)
         return _let(
             found,
             lambda f: F.concat(
-                F.transform(
-                    F.sequence(F.lit(1).cast("long"), F.lit(len(common)).cast("long")),
-                    lambda k: (F.size(f) - F.size(F.array_remove(f, k))).cast("double"),
-                ),
+                F.transform(common, lambda _, k: (F.size(f) - F.size(F.array_remove(f, k.cast("long") + 1))).cast("double")),
                 F.array((F.size(words) - F.size(f)).cast("double")),
             ),
         )
 
     def nearest(chars: Column, words: Column) -> Column:
-        distances = []
-        for r in references:
-            own = [r.words.get(w, 0.0) for w in common]
-            own.append(max(0.0, 1.0 - sum(own)))
+        def distance(r: Column) -> Column:
             pair = F.struct(
-                _js_distance(chars, F.array(*[F.lit(x) for x in r.chars])).alias("char"),
-                _js_distance(words, F.array(*[F.lit(x) for x in own])).alias("word"),
+                _js_distance(chars, r["chars"]).alias("char"),
+                _let(_shares(word_histogram(words, r["common"])), lambda h: _js_distance(h, r["words"])).alias("word"),
             )
-            distances.append(
-                _let(
-                    pair,
-                    lambda d, lang=r.lang: F.struct(
-                        F.greatest(d["char"] / max_char_distance, d["word"] / max_word_distance).alias("excess"),
-                        d["char"].alias("char_distance"),
-                        d["word"].alias("word_distance"),
-                        F.lit(lang).alias("nearest_lang"),
-                    ),
-                )
+            return _let(
+                pair,
+                lambda d: F.struct(
+                    F.greatest(d["char"] / max_char_distance, d["word"] / max_word_distance).alias("excess"),
+                    d["char"].alias("char_distance"),
+                    d["word"].alias("word_distance"),
+                    r["lang"].alias("nearest_lang"),
+                ),
             )
-        return F.array_min(F.array(*distances))
+
+        return F.array_min(F.transform(references, distance))
 
     none = F.lit(None).cast("struct<excess:double,char_distance:double,word_distance:double,nearest_lang:string>")
 
@@ -227,13 +206,8 @@ def assess(
             return F.size(ls) - F.size(F.array_distinct(ls))
 
         with_word = F.filter(F.split(t, "\n"), lambda line: F.btrim(line, F.lit(SPACE_CHARS)) != "")
-        compared = none
-        if references:
-            distance = _let(
-                _shares(_char_histogram(t)),
-                lambda c: _let(_shares(word_histogram(w)), lambda h: nearest(c, h)),
-            )
-            compared = F.when(F.size(w) >= min_words, distance).otherwise(none)
+        distance = _let(_shares(_char_histogram(t)), lambda c: nearest(c, w))
+        compared = F.when((F.size(w) >= min_words) & references.isNotNull(), distance).otherwise(none)
         counts = F.struct(
             F.size(w).cast("bigint").alias("n_words"),
             F.length(F.array_join(w, "")).cast("bigint").alias("word_chars"),
@@ -256,15 +230,21 @@ def assess(
     return _let(F.coalesce(text, F.lit("")), lambda t: _let(_words(t), lambda w: report(t, w)))
 
 
+def _assessed(docs: DataFrame) -> DataFrame:
+    """``docs`` with their references; these are one small row per language."""
+    references = F.broadcast(language_references(docs))
+    return docs.join(references, docs["lang"].eqNullSafe(references["reference_lang"]), "left")
+
+
 def judge_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, statistics and verdict for every row of ``docs`` (``doc_id, text, lang``)."""
-    report = assess(F.col("text"), language_references(docs))
-    return docs.select("doc_id", report.alias("report")).select("doc_id", "report.*")
+    report = assess(F.col("text"), F.col("refs"))
+    return _assessed(docs).select("doc_id", report.alias("report")).select("doc_id", "report.*")
 
 
 def keep_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the rules, with their columns unchanged."""
-    return docs.where(assess(docs["text"], language_references(docs))["kept"])
+    return _assessed(docs).where(assess(F.col("text"), F.col("refs"))["kept"]).select(docs.columns)
 
 
 def document_quality(spark, root: str) -> DataFrame:

@@ -63,14 +63,14 @@ def test_noise_is_far_from_every_language(spark):
 
 def test_every_language_has_a_reference(spark):
     # Made-up languages, one alphabet each; the last has no Latin letters.
-    rows = []
+    rng, rows = np.random.default_rng(2), []
     for k in range(70):
         letters = [chr((0x61 if k < 69 else 0x430) + i) for i in range(20)]
         words = ["".join(letters[(k * 7 + i * j) % 20] for j in range(1, 5)) for i in range(12)]
-        rows += [(10 * k + i, " ".join(words[(i + j * j) % 12] + str(j) * (j % 9 == 0) for j in range(80)), f"l{k}", "a") for i in range(3)]
+        rows += [(10 * k + i, " ".join(words[n] for n in rng.integers(0, 12, 80)), f"l{k}", "a") for i in range(3)]
     out = quality_rules.judge_documents(documents(spark, rows)).collect()
     assert {r.doc_id: r.nearest_lang for r in out}[690] == "l69"
-    assert all(r.kept for r in out if r.doc_id >= 690 and not r.base_failed)
+    assert all(r.kept for r in out if r.doc_id >= 690)
 
 
 def test_pieces_are_those_of_the_library(docs):

@@ -48,7 +48,7 @@ def page_baseline(
     range filter is applied first so it reaches the scan.
     """
     lo, hi = lagged_bounds(as_of, period_seconds, lag_seconds)
-    rows = hits_in_range(hits.select("url", "starttime"), lo, hi, include_start)
+    rows = hits_in_range(hits, lo, hi, include_start).select("url", "starttime")
     if collapse:
         rows = rows.distinct()
     counts = rows.groupBy("url").agg(F.count(F.lit(1)).alias("n"))

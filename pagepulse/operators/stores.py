@@ -72,8 +72,11 @@ def hits_in_range(hits: DataFrame, lo: dt.datetime, hi: dt.datetime, include_sta
     """Rows with ``lo < starttime < hi`` (``lo <=`` when ``include_start``).
 
     Written as two comparisons so both reach the Parquet scan as pushed
-    filters and row groups outside the range are skipped.
+    filters and row groups outside the range are skipped.  A table kept by
+    ``day`` is also filtered by it, as Spark does not derive days from times.
     """
+    if "day" in hits.columns:
+        hits = hits.where(F.col("day").between(*[F.to_date(utc_instant(t)) for t in (lo, hi)]))
     t = F.col("starttime")
     low = t >= utc_instant(lo) if include_start else t > utc_instant(lo)
     return hits.where(low & (t < utc_instant(hi)))

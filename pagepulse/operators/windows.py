@@ -8,6 +8,8 @@ batch DataFrame and on a streaming one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ def windowed_visits(
     window_seconds: int = WINDOW_SECONDS,
     time_col: str = "starttime",
     watermark: str | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Hits per page per tumbling window, as ``url, interval_time, visits``.
 
@@ -30,13 +33,14 @@ def windowed_visits(
     share of traffic still spreads over many keys; the count is combined on
     the map side before the shuffle.  ``watermark`` bounds state when the
     input is a stream; ``time_col="kafka_time"`` counts by arrival instead of
-    event time, which gives processing-time semantics reproducibly.
+    event time, which gives processing-time semantics reproducibly.  Columns in
+    ``by`` split the counts further.
     """
     src = hits.withWatermark(time_col, watermark) if watermark else hits
-    counts = src.groupBy("url", F.window(time_col, _seconds(window_seconds)).alias("w")).agg(
+    counts = src.groupBy("url", F.window(time_col, _seconds(window_seconds)).alias("w"), *by).agg(
         F.count(F.lit(1)).alias("visits")
     )
-    return counts.select("url", F.col("w.end").alias("interval_time"), "visits")
+    return counts.select("url", F.col("w.end").alias("interval_time"), *by, "visits")
 
 
 def sliding_visits(

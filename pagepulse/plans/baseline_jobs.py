@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pagepulse.operators import baselines, logs, stores
 from pagepulse.session import new_work_dir, use_utc
@@ -16,36 +15,31 @@ from pagepulse.sources.tables import read_table
 # Moment of the single baseline run (UTC).
 AS_OF = dt.datetime(2025, 11, 2, 0, 5, 0)
 
-# Written baseline table: rows keyed by (url, time), one partition per run
-# stamp so that rerunning a minute replaces exactly its rows.
-BASELINE_TABLE = T.StructType(
-    [
-        T.StructField("url", T.StringType()),
-        T.StructField("time", T.TimestampType()),
-        T.StructField("average", T.LongType()),
-        T.StructField("run_minute", T.LongType()),
-    ]
-)
-
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(use_utc(spark), root, name)
 
 
-def write_baselines(rows: DataFrame, path: str) -> None:
-    """Upsert baseline rows into the table at ``path``, one partition per stamp."""
-    keyed.write_batches(rows.withColumn("run_minute", F.unix_seconds("time")), path, "run_minute")
-
+def _write_and_read(spark: SparkSession, rows: DataFrame, name: str, work_dir: str | None) -> DataFrame:
+    """Write baselines to the lasting table, in place of those of the same minutes."""
+    path = f"{work_dir or new_work_dir(spark, name)}/baselines"
+    return keyed.replace_stamps(rows.select("url", "time", "average"), path, "time")
 
-def read_baselines(spark: SparkSession, path: str) -> DataFrame:
-    """The written baseline table as ``url, time, average``."""
-    return keyed.read_log(spark, path, BASELINE_TABLE).select("url", "time", "average")
 
+def refresh_baselines(hits: DataFrame, path: str) -> DataFrame:
+    """Bring the baseline table at ``path`` up to date with the hit store; return it.
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, name: str, work_dir: str | None) -> DataFrame:
-    path = f"{work_dir or new_work_dir(spark, name)}/baselines"
-    write_baselines(rows, path)
-    return read_baselines(spark, path)
+    Only minutes in which hits were written since the last call are counted
+    again, so a late hit costs one minute, not the history.  On a hit store kept
+    by ``day``, only the days of those minutes are read.
+    """
+    done = keyed.last_batch(hits.sparkSession, path)
+    hits = hits.withColumn("minute", F.date_trunc("minute", "starttime"))
+    new = hits if done is None else hits.where(F.col("batch_id") > done)
+    touched = [c for c in ("day", "minute") if c in hits.columns]
+    rows = baselines.baseline_history(hits.join(new.select(*touched).distinct(), touched, "left_semi"))
+    last = new.agg(F.max("batch_id")).first()[0]
+    return keyed.replace_stamps(rows, path, "time", batch=done if last is None else last)
 
 
 def baseline_run(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

@@ -40,9 +40,10 @@ def log_to_dashboard(spark: SparkSession, root: str, work_dir: str | None = None
 def update_site_tables(spark: SparkSession, landing: str, topics: str, work: str) -> DataFrame:
     """Take in what has landed since the last run; return the hits table.
 
-    The counts table is kept beside it.  Without new records neither changes.
+    The counts table is kept beside it, by the windows in which hits arrived.
+    Without new records neither changes.
     """
-    tables = ingest.IngestTables(work)
+    tables = ingest.IngestTables(work, counted_by="kafka_time")
     jobs.run_to_end(ingest.start_ingest(log_stream(spark, "parquet", topics=topics, path=landing), tables))
     ingest.update_site_counts(spark, tables)
     return ingest.update_site_hits(spark, tables).drop("kafka_time")

@@ -49,7 +49,7 @@ def restart_ingest(spark: SparkSession, root: str, work_dir: str | None = None,
 
 
 def stream_window_counts(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """Live event-time counts with a one-minute watermark; return the count table."""
+    """Live event-time counts, a one-minute watermark per log partition; return the count table."""
     work = _work(use_utc(spark), "window-counts", work_dir)
     jobs.run_to_end(jobs.window_counts(stream_table(spark, root, "log_messages"), work))
     return jobs.read_counts(spark, work)
@@ -104,6 +104,17 @@ def stream_latest_baseline(spark: SparkSession, root: str, work_dir: str | None
     return jobs.read_latest_baselines(spark, work)
 
 
+def stream_dashboard(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Keep every page's chart ready as counts and baselines stream in; return all charts.
+
+    A chart is read from one row per page instead of the whole stores.
+    """
+    work = _work(use_utc(spark), "dashboard", work_dir)
+    for query in jobs.live_charts(stream_table(spark, root, "visit_store"), stream_table(spark, root, "baseline_store"), work):
+        jobs.run_to_end(query)
+    return jobs.read_charts(spark, work)
+
+
 def stream_publish(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Stream stored hits out as wire lines; return the lines sent."""
     work = _work(use_utc(spark), "publish", work_dir)

@@ -71,9 +71,14 @@ COUNTS_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class IngestTables:
-    """Folders of one ingest deployment; all below one shared work folder."""
+    """Folders of one ingest deployment; all below one shared work folder.
+
+    Counts go by ``counted_by``: a hit's own time, or ``kafka_time`` for the
+    window in which it arrived.
+    """
 
     root: str
+    counted_by: str = "starttime"
 
     @property
     def hits(self) -> str:
@@ -108,7 +113,7 @@ def write_ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables) ->
             *logs.RECORD_ID, "kafka_time", "line", "reason"
         )
         keyed.write_batch(rejects, tables.quarantine, "batch", batch_id)
-        keyed.write_batch(windowed_visits(hits), tables.counts, "batch", batch_id)
+        keyed.write_batch(windowed_visits(hits, time_col=tables.counted_by), tables.counts, "batch", batch_id)
     finally:
         classified.unpersist()
 
@@ -153,6 +158,7 @@ def update_site_counts(spark: SparkSession, tables: IngestTables) -> DataFrame:
     return keyed.fold_batches(
         keyed.read_log(spark, tables.counts, COUNTS_SCHEMA),
         tables.site_counts,
+        "interval_time",
         lambda rows: rows.groupBy("url", "interval_time").agg(F.sum("visits").alias("visits")),
     )
 
@@ -166,5 +172,6 @@ def update_site_hits(spark: SparkSession, tables: IngestTables) -> DataFrame:
     return keyed.fold_batches(
         hits,
         tables.site_hits,
+        "starttime",
         lambda rows: last_write(rows, HIT_KEY, ["kafka_time"], ["ip"]).select("url", "starttime", "ip", "kafka_time"),
     )

@@ -9,19 +9,24 @@ batch replaces its own folder and nothing else.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pagepulse.functions.serving import BASELINE_FLOOR, POINTS_MAX, POINTS_MIN, display_label
 from pagepulse.functions.wire import encode_hit
 from pagepulse.operators import logs, serving, stores
+from pagepulse.operators.asof import asof_latest
 from pagepulse.operators.sessions import sessions as visitor_sessions
 from pagepulse.operators.sessions import visits_per_second
 from pagepulse.operators.windows import WINDOW_SECONDS, windowed_visits
 from pagepulse.sources import keyed
+from pagepulse.streaming.recent import RecentRows
 from pagepulse.streaming.records import each_new_record
+from pagepulse.streaming.state import BlockState
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -58,28 +63,36 @@ def _new_records(
 
 
 def window_counts(log_stream: DataFrame, work: str, watermark: str = "1 minute", available_now: bool = True) -> StreamingQuery:
-    """Live 5-second event-time counts with a watermark, upserted in update mode.
-
-    The watermark follows the earlier of a hit's own time and its arrival, so a
-    producer whose clock is ahead cannot close every page's windows, and its
-    hits still count in the window they name.  Landed copies share their
-    identity and times, so one watermark serves both steps.
+    """Live 5-second event-time counts with one watermark per log partition.
+
+    Log partitions advance at their own pace, so a hit is late only if its own
+    partition had passed the end of its window by ``watermark`` before this
+    batch.  The watermark follows the earlier of a hit's own time and its
+    arrival: a producer whose clock is ahead cannot close every page's windows,
+    and its hits still count in the window they name.  Late hits are counted
+    apart, so that ``read_counts`` can leave them out or add them.
     """
+    spark, partition = log_stream.sparkSession, ["topic", "kafka_partition"]
+    passed = _watermarks(spark, work)
+    write = _batch_writer(f"{work}/counts")
     step = WINDOW_SECONDS * 1_000_000
-    hits = (
-        logs.parse_hits(log_stream)
-        .withColumn("moment", F.least("starttime", "kafka_time"))
-        .withWatermark("moment", watermark)
-        .dropDuplicatesWithinWatermark(logs.RECORD_ID)
-        .withColumn("interval_time", F.timestamp_micros((F.floor(F.unix_micros("starttime") / step) + 1) * step))
-    )
-    counts = (
-        hits.groupBy("url", "interval_time", F.window("moment", f"{WINDOW_SECONDS} seconds").alias("w"))
-        .agg(F.count(F.lit(1)).alias("visits"))
-        .select("url", "interval_time", F.col("w.end").alias("counted_at"), "visits")
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{work}/counts"))
-    return _run(writer, f"{work}/_checkpoint", available_now)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        before = passed.before([0], batch_id)
+        moment = F.least("starttime", "kafka_time")
+        hits = logs.parse_hits(batch).withColumn("moment", moment)
+        closes = F.timestamp_micros((F.floor(F.unix_micros("moment") / step) + 1) * step)
+        late = F.coalesce(closes <= F.col("reached") - F.expr(f"INTERVAL {watermark}"), F.lit(False))
+        write(windowed_visits(hits.join(before, partition, "left").withColumn("late", late), by=["late"]), batch_id)
+        now = hits.select(*partition, F.col("moment").alias("reached")).unionByName(before)
+        now = now.groupBy(*partition).agg(F.max("reached").alias("reached"))
+        passed.replace(now.withColumn("block", F.lit(0)), [0], batch_id)
+
+    return each_new_record(log_stream, work, apply, available_now)
+
+
+def _watermarks(spark: SparkSession, work: str) -> BlockState:
+    return BlockState(spark, f"{work}/_watermarks", "topic string, kafka_partition int, reached timestamp")
 
 
 def arrival_counts(log_stream: DataFrame, work: str, available_now: bool = True) -> StreamingQuery:
@@ -104,11 +117,17 @@ def read_increments(spark: SparkSession, work: str) -> DataFrame:
     return stored.groupBy("url", "interval_time").agg(F.sum("visits").alias("visits"))
 
 
-def read_counts(spark: SparkSession, work: str) -> DataFrame:
-    """Current counts of ``window_counts``, one per page and window."""
-    ddl = "url string, interval_time timestamp, counted_at timestamp, visits bigint"
-    parts = _resolved(spark, f"{work}/counts", ddl, ["url", "interval_time", "counted_at"])
-    return parts.groupBy("url", "interval_time").agg(F.sum("visits").alias("visits"))
+def read_counts(spark: SparkSession, work: str, late: bool = False) -> DataFrame:
+    """Current counts of ``window_counts``, one per page and window, with or without late hits."""
+    stored = spark.read.schema("url string, interval_time timestamp, late boolean, visits bigint, batch bigint")
+    kept = stored.parquet(f"{work}/counts").where(F.lit(late) | ~F.col("late"))
+    return kept.groupBy("url", "interval_time").agg(F.sum("visits").alias("visits"))
+
+
+def closed_until(spark: SparkSession, work: str, watermark: str = "1 minute") -> dt.datetime | None:
+    """Windows that end by this time are closed on every log partition."""
+    slowest = _watermarks(spark, work).now().agg(F.min("reached") - F.expr(f"INTERVAL {watermark}"))
+    return slowest.first()[0]
 
 
 def quarantine(log_stream: DataFrame, work: str, available_now: bool = True) -> StreamingQuery:
@@ -161,37 +180,46 @@ def read_visit_table(spark: SparkSession, work: str) -> DataFrame:
     return stores.current_visits(stored.drop("batch"))
 
 
+def _baseline_state(spark: SparkSession, work: str, floor: int) -> RecentRows:
+    return RecentRows(spark, f"{work}/baselines", floor=floor)
+
+
 def latest_baselines(baseline_stream: DataFrame, work: str, floor: int = 4, available_now: bool = True) -> StreamingQuery:
-    """Keep each page's newest current baseline above the floor up to date.
+    """Keep each page's newest baselines up to date, one row per page.
 
-    Each batch lands in the resolved baseline table; then, for the pages the
-    batch touched only, the newest current baseline above the floor is
-    recomputed from that table and upserted into the latest table.  A row
-    that overwrites the shown baseline with a value at or below the floor
-    therefore falls back to the page's previous qualifying baseline.
+    A row that overwrites the shown baseline with a value at or below the floor
+    makes room for the page's previous baseline above it.
     """
-    spark = baseline_stream.sparkSession
+    state = _baseline_state(baseline_stream.sparkSession, work, floor)
+    writes = baseline_stream.select("url", "time", F.col("run_id").alias("version"), F.col("average").alias("value"))
+    return _run(writes.writeStream.foreachBatch(state.update), f"{work}/_checkpoint", available_now)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        keyed.write_batch(batch, f"{work}/baselines", "batch", batch_id)
-        touched = batch.select("url").distinct()
-        stored = spark.read.schema(
-            "url string, time timestamp, average bigint, run_id bigint, batch bigint"
-        ).parquet(f"{work}/baselines")
-        current = stores.current_baselines(stored.join(touched, "url", "left_semi").drop("batch"))
-        newest = serving.latest_baseline(current, floor)
-        gone = touched.join(newest, "url", "left_anti").select(
-            "url", F.lit(None).cast("timestamp").alias("time"), F.lit(None).cast("bigint").alias("average")
-        )
-        keyed.write_batch(newest.unionByName(gone), f"{work}/latest", "batch", batch_id)
-
-    writer = baseline_stream.writeStream.foreachBatch(apply)
-    return _run(writer, f"{work}/_checkpoint", available_now)
 
+def read_latest_baselines(spark: SparkSession, work: str, floor: int = 4) -> DataFrame:
+    latest = _baseline_state(spark, work, floor).newest_above_floor()
+    return latest.select("url", "time", F.col("value").alias("average"))
 
-def read_latest_baselines(spark: SparkSession, work: str) -> DataFrame:
-    latest = _resolved(spark, f"{work}/latest", "url string, time timestamp, average bigint", ["url"])
-    return latest.where(F.col("time").isNotNull())
+
+def live_charts(visit_stream: DataFrame, baseline_stream: DataFrame, work: str, available_now: bool = True) -> list[StreamingQuery]:
+    """Keep what the dashboard shows, the newest counts and baselines, in one row per page each."""
+    counts = visit_stream.select(
+        "url", F.col("interval_time").alias("time"), F.col("batch_id").alias("version"), F.col("visits").alias("value")
+    )
+    state = RecentRows(visit_stream.sparkSession, f"{work}/counts/newest", keep=POINTS_MAX)
+    return [
+        _run(counts.writeStream.foreachBatch(state.update), f"{work}/counts/_checkpoint", available_now),
+        latest_baselines(baseline_stream, work, BASELINE_FLOOR, available_now),
+    ]
+
+
+def read_charts(spark: SparkSession, work: str, points: int = POINTS_MIN) -> DataFrame:
+    """Every page's chart as ``serving.series_with_baseline`` returns it, from one row per page."""
+    shown = RecentRows(spark, f"{work}/counts/newest", keep=POINTS_MAX).state.now()
+    shown = shown.select("url", F.explode(F.slice("recent", 1, points)).alias("p"))
+    base = read_latest_baselines(spark, work, BASELINE_FLOOR).select("url", "average")
+    return shown.join(base, "url", "left").select(
+        "url", display_label("p.time").alias("label"), F.col("p.value").alias("visits"), "average"
+    )
 
 
 def publish(hit_stream: DataFrame, work: str, available_now: bool = True) -> StreamingQuery:
@@ -238,45 +266,50 @@ def alerts(
     work: str,
     factor: int = 3,
     floor: int = 4,
-    lookback: str = "3 minutes",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Join the count stream with the baseline stream as both arrive.
+    """Hold each new count to the newest baseline above the floor before it, however old.
 
-    A count alerts against every baseline above the floor stored for its page
-    within ``lookback`` before it, when the count exceeds ``factor`` times
-    that baseline.  Watermarks on both sides bound the join state to the
-    look-back span.
+    Both streams run through one query.  A batch first takes in its baselines
+    and then compares its counts, so a count never waits.  An alert stays even
+    if its count is corrected later.
     """
-    counts = visit_stream.select("url", "interval_time", "visits").withWatermark("interval_time", lookback)
-    shown = (
-        baseline_stream.where(F.col("average") > floor)
-        .select(F.col("url").alias("b_url"), F.col("time").alias("baseline_time"), "average")
-        .withWatermark("baseline_time", lookback)
-    )
-    cond = (
-        (F.col("url") == F.col("b_url"))
-        & (F.col("baseline_time") <= F.col("interval_time"))
-        & (F.col("baseline_time") >= F.col("interval_time") - F.expr(f"INTERVAL {lookback}"))
+    spark = visit_stream.sparkSession
+    state = _baseline_state(spark, work, floor)
+    counts = visit_stream.select(
+        F.lit(True).alias("counted"), "url", F.col("interval_time").alias("time"),
+        F.col("batch_id").alias("version"), F.col("visits").alias("value"),
     )
-    joined = counts.join(shown, cond).where(F.col("visits") > factor * F.col("average"))
-    out = joined.select(
-        "url", "interval_time", "visits", "baseline_time", "average",
-        (F.col("visits") / F.col("average")).alias("ratio"),
+    baselines = baseline_stream.select(
+        F.lit(False).alias("counted"), "url", "time", F.col("run_id").alias("version"), F.col("average").alias("value")
     )
-    writer = out.writeStream.foreachBatch(_batch_writer(f"{work}/alerts"))
-    return _run(writer, f"{work}/_checkpoint", available_now)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        state.update(batch.where(~F.col("counted")).drop("counted"), batch_id)
+        new = stores.last_write(batch.where("counted"), ["url", "time"], ["version"], ["value"])
+        new = new.select("url", F.col("time").alias("interval_time"), F.col("value").alias("visits"), "version").persist()
+        try:
+            shown = state.known_for(new.select("url", F.col("interval_time").alias("time"))).where(F.col("value") > floor)
+            shown = shown.select("url", F.col("time").alias("baseline_time"), F.col("value").alias("average"))
+            held = asof_latest(new, shown, "url", "interval_time", "baseline_time", ["average"])
+            raised = held.where(F.col("visits") > factor * F.col("average"))
+            raised = raised.withColumn("ratio", F.col("visits") / F.col("average"))
+            keyed.write_batch(raised, f"{work}/alerts", "batch", batch_id)
+        finally:
+            new.unpersist()
+
+    return _run(counts.unionByName(baselines).writeStream.foreachBatch(apply), f"{work}/_checkpoint", available_now)
 
 
 def read_alerts(spark: SparkSession, work: str) -> DataFrame:
-    """One alert per page and window, against the newest baseline it was held to."""
+    """One alert per page and window, for the last count written there."""
     ddl = (
-        "url string, interval_time timestamp, visits bigint, baseline_time timestamp, "
+        "url string, interval_time timestamp, visits bigint, version bigint, baseline_time timestamp, "
         "average bigint, ratio double, batch bigint"
     )
     stored = spark.read.schema(ddl).parquet(f"{work}/alerts")
-    newest = F.max_by(F.struct("visits", "baseline_time", "average", "ratio"), F.struct("baseline_time", "visits"))
-    return stored.groupBy("url", "interval_time").agg(newest.alias("a")).select("url", "interval_time", "a.*")
+    values = ["visits", "baseline_time", "average", "ratio"]
+    return stores.last_write(stored, ["url", "interval_time"], ["version", "batch"], values).drop("version", "batch")
 
 
 def sessions(log_stream: DataFrame, work: str, available_now: bool = True) -> StreamingQuery:

@@ -2,23 +2,64 @@
 
 A record is known by topic, partition and offset.  Copies can land at any
 distance from each other and log partitions can lag by hours, so no watermark
-may decide what is new.  Instead the identities that were handed on are stored
-in blocks of offsets, and a micro-batch is compared with the blocks it touches
-only.  Memory does not grow with the log, and nothing is dropped for its age.
+may decide what is new.  Instead the offsets that were handed on are stored as
+ranges: neighbouring offsets merge, and what remains is one row per gap in the
+log instead of one per record.  A micro-batch reads and rewrites only the blocks
+of offsets that it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagepulse.operators.logs import RECORD_ID
+from pagepulse.streaming.state import BlockState
 
-OFFSETS_PER_BLOCK = 1_000_000
-SEEN = "topic string, kafka_partition int, kafka_offset bigint, block bigint, batch bigint"
+# Ranges end at the border of a slice, so slices of one log partition are separate tasks.
+OFFSETS_PER_SLICE = 10_000
+SLICES_PER_BLOCK = 100
+RANGES = "topic string, kafka_partition int, first bigint, last bigint"
+_SLICE = ["topic", "kafka_partition", "slice"]
+
+
+def _sliced(rows: DataFrame, offset: str) -> DataFrame:
+    return rows.withColumn("slice", F.floor(F.col(offset) / OFFSETS_PER_SLICE))
+
+
+def unseen_records(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Records whose offset is in none of the ranges, each once.
+
+    Ranges and records of a slice pass by in the order of their offsets, and the
+    end of the farthest range so far tells whether a record is known.
+    """
+    starts = ranges.withColumnRenamed("first", "kafka_offset")
+    order = Window.partitionBy(*_SLICE).orderBy("kafka_offset", F.desc_nulls_last("last"))
+    known = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, 0)) >= F.col("kafka_offset")
+    copy = F.lag("kafka_offset").over(order) == F.col("kafka_offset")
+    return (
+        _sliced(records.unionByName(starts, allowMissingColumns=True), "kafka_offset")
+        .withColumn("old", F.coalesce(known, F.lit(False)) | F.coalesce(copy, F.lit(False)))
+        .where(F.col("last").isNull() & ~F.col("old"))
+        .select(*records.columns)
+    )
+
+
+def merged_ranges(ranges: DataFrame) -> DataFrame:
+    """The same offsets in as few ranges as slices and gaps allow."""
+    order = Window.partitionBy(*_SLICE).orderBy("first")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("first") <= reached + 1, 0).otherwise(1)
+    return (
+        _sliced(ranges, "first")
+        .withColumn("starts", starts)
+        .withColumn("number", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*_SLICE, "number")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .select("topic", "kafka_partition", "first", "last")
+    )
 
 
 def each_new_record(
@@ -33,34 +74,23 @@ def each_new_record(
     A batch that runs again after a failure sees the same records as new, so a
     ``write`` that replaces its own batch stays exactly-once.
     """
-    spark = log_stream.sparkSession
-    seen = f"{work}/_seen"
-    spark.createDataFrame([], SEEN).write.mode("append").partitionBy("block", "batch").parquet(seen)
+    seen = BlockState(log_stream.sparkSession, f"{work}/_ranges", RANGES)
+
+    def block(offset: str):
+        return F.floor(F.col(offset) / (OFFSETS_PER_SLICE * SLICES_PER_BLOCK))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        records = batch.dropDuplicates(RECORD_ID).withColumn(
-            "block", F.floor(F.col("kafka_offset") / OFFSETS_PER_BLOCK)
-        )
-        records = records.persist()
+        touched = [r[0] for r in batch.select(block("kafka_offset")).distinct().collect()]
+        ranges = seen.before(touched, batch_id)
+        new = unseen_records(batch, ranges).persist()
         try:
-            touched = [r[0] for r in records.select("block").distinct().collect()]
-            earlier = spark.read.schema(SEEN).parquet(seen).where(
-                F.col("block").isin(touched) & (F.col("batch") < batch_id)
-            )
-            new = records.join(earlier.select(*RECORD_ID), RECORD_ID, "left_anti").persist()
-            try:
-                write(new.select(*batch.columns), batch_id)
-                (
-                    new.select(*RECORD_ID, "block", F.lit(batch_id).alias("batch"))
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("block", "batch")
-                    .parquet(seen)
-                )
-            finally:
-                new.unpersist()
+            write(new, batch_id)
+            if not new.isEmpty():
+                added = new.select("topic", "kafka_partition", *[F.col("kafka_offset").alias(c) for c in ("first", "last")])
+                merged = merged_ranges(ranges.unionByName(added)).withColumn("block", block("first"))
+                seen.replace(merged, touched, batch_id)
         finally:
-            records.unpersist()
+            new.unpersist()
 
     writer = log_stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{work}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

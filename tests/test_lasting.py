@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import subprocess
 import sys
 
+import pytest
 from pyspark.sql import functions as F
 
-from pagepulse.plans import site_jobs, store_jobs, stream_jobs
+from pagepulse.operators import baselines, stores
+from pagepulse.plans import baseline_jobs, site_jobs, store_jobs, stream_jobs, traffic_jobs
 from pagepulse.sources import keyed
+from pagepulse.sources.tables import HIT_STORE
 from pagepulse.streaming import ingest
-from tests.builders import log
+from tests.builders import at, log, table
 
 
 def test_upserting_again_leaves_the_table_unchanged(spark, data_root, work_dir):
@@ -70,3 +74,85 @@ def test_later_runs_extend_the_site_tables(spark, work_dir):
     version = keyed.newest_version(spark, f"{work}/site-hits")
     assert land_and_run([]) == ({(1, "b"), (2, "b")}, 4)
     assert keyed.newest_version(spark, f"{work}/site-hits") == version
+
+
+def test_lasting_counts_go_by_arrival(spark, data_root, work_dir):
+    root = f"{data_root}/sf0.01"
+    site_jobs.lasting_site_tables(spark, root, work_dir)
+    counts = ingest.update_site_counts(spark, ingest.IngestTables(f"{work_dir}/tables"))
+    expected = traffic_jobs.arrival_window_visits(spark, root)
+    assert counts.count() == expected.count() and counts.exceptAll(expected).isEmpty()
+
+
+def _hits(spark, days, url="u", batch=1):
+    rows = [(url, at(12, 0, s) + dt.timedelta(days=d), "a", batch) for d in days for s in (1, 2)]
+    return table(spark, "hit_store", rows)
+
+
+def _upsert(rows, path):
+    return keyed.extend_table(rows, path, stores.HIT_KEY, ["batch_id"], ["ip"])
+
+
+def test_a_run_writes_only_the_days_it_touches(spark, work_dir):
+    path = f"{work_dir}/hits"
+    _upsert(_hits(spark, range(5)).unionByName(table(spark, "hit_store", [("u", None, "a", 1)])), path)
+    before = set(keyed.read_days(spark, path, HIT_STORE).inputFiles())
+    out = _upsert(_hits(spark, [3], "v", 2), path)
+    after = set(keyed.read_days(spark, path, HIT_STORE).inputFiles())
+    assert {f.split("/day=")[1].split("/")[0] for f in before ^ after} == {"2018-06-30"}
+    assert (out.count(), out.where("url = 'v'").count()) == (13, 2)
+    unused = keyed.unused_folders(spark, path)
+    assert len(unused) == 1 and all(unused[0].split("/rows/")[1] in f for f in before - after)
+
+
+def test_a_crash_half_way_leaves_the_old_table(spark, work_dir):
+    path = f"{work_dir}/hits"
+    _upsert(_hits(spark, range(2)), path)
+
+    def fails(current, new):
+        return new.withColumn("ip", F.when(F.col("url") == "v", F.raise_error(F.lit("executor lost"))).otherwise("b"))
+
+    with pytest.raises(Exception, match="executor lost"):
+        keyed.update_days(_hits(spark, [0, 1], "v").unionByName(_hits(spark, [0])), path, "starttime", fails)
+    # A version that was begun but never finished doesn't count either.
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/version=7")
+    assert {tuple(r)[2:] for r in keyed.read_days(spark, path, HIT_STORE).drop("day").collect()} == {("a", 1)}
+    assert _upsert(_hits(spark, [1], "v"), path).count() == 6
+
+
+def test_a_late_hit_costs_one_minute_of_baselines(spark, work_dir):
+    hits = _hits(spark, range(3)).unionByName(table(spark, "hit_store", [("u", at(13, 5, s), "a", 1) for s in range(1, 30)]))
+    path = f"{work_dir}/baselines"
+    baseline_jobs.refresh_baselines(hits, path)
+    late = hits.unionByName(table(spark, "hit_store", [("u", at(13, 5, s), "a", 2) for s in range(25, 50)]))
+    got = baseline_jobs.refresh_baselines(late, path)
+    assert sorted(got.collect()) == sorted(baselines.baseline_history(late).collect())
+    assert len(keyed.unused_folders(spark, path)) == 1
+    assert sorted(baseline_jobs.refresh_baselines(late, path).collect()) == sorted(got.collect())
+
+
+def test_lookups_skip_days_and_pages(spark, work_dir):
+    path = f"{work_dir}/hits"
+    rows = spark.range(40_000).select(
+        F.format_string("http://site.example/page%04d", F.col("id") % 1000).alias("url"),
+        F.timestamp_seconds(F.lit(1_530_000_000) + F.col("id") * 7).alias("starttime"), F.lit("a").alias("ip"), F.lit(1).cast("bigint").alias("batch_id"),
+    )
+    spark.conf.set("parquet.block.size", 20_000)
+    try:
+        _upsert(rows, path)
+    finally:
+        spark.conf.unset("parquet.block.size")
+    store = keyed.read_days(spark, path, HIT_STORE)
+
+    def scanned(df):
+        plan = df._jdf.queryExecution().executedPlan()
+        df._jdf.queryExecution().toRdd().count()
+        scan = plan.collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value(), scan.toString()
+
+    one_page, _ = scanned(store.where("url = 'http://site.example/page0500'"))
+    assert 0 < one_page < 20_000
+    moment = dt.datetime(2018, 6, 27, 12, 2)
+    run = baselines.page_baseline(store, moment)
+    assert "PartitionFilters: [isnotnull(day" in run._jdf.queryExecution().toString()
+    assert sorted(run.collect()) == sorted(baselines.page_baseline(rows, moment).collect()) != []

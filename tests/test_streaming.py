@@ -9,12 +9,14 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from pagepulse.operators import logs
 from pagepulse.operators.windows import windowed_visits
 from pagepulse.sources import keyed
-from pagepulse.sources.tables import stream_folder
-from pagepulse.streaming import ingest, jobs
+from pagepulse.sources.tables import read_table, stream_folder
+from pagepulse.streaming import ingest, jobs, records
+from pagepulse.streaming.state import BlockState
 from tests.builders import table
 
 T0 = dt.datetime(2018, 6, 27, 12, 0, 0)
@@ -248,21 +250,70 @@ def test_continuous_baselines_equal_the_batch_history(spark, work_dir):
     ]
 
 
-def test_stream_alerts_join_counts_with_recent_baselines(spark, work_dir):
+def test_alerts_use_the_newest_baseline_however_old(spark, work_dir):
     url1, url2 = "http://site.example/page1", "http://site.example/page2"
 
     def at(m, s=0):
         return T0 + dt.timedelta(minutes=m, seconds=s)
 
-    visits = [(url1, at(1), 16, 1), (url1, at(1, 5), 15, 1), (url1, at(5), 100, 2), (url2, at(1), 50, 1)]
-    baselines = [(url1, at(-1), 5, 0), (url1, at(0), 5, 1), (url2, at(0), 4, 1)]
-    table(spark, "visit_store", visits).coalesce(1).write.parquet(f"{work_dir}/visits/part-000")
-    table(spark, "baseline_store", baselines).coalesce(1).write.parquet(f"{work_dir}/baselines/part-000")
-    query = jobs.alerts(
-        stream_folder(spark, f"{work_dir}/visits/part-*", "visit_store"),
-        stream_folder(spark, f"{work_dir}/baselines/part-*", "baseline_store"),
-        f"{work_dir}/out",
-    )
-    jobs.run_to_end(query)
-    got = [tuple(r) for r in jobs.read_alerts(spark, f"{work_dir}/out").collect()]
-    assert got == [(url1, at(1), 16, at(0), 5, 3.2)]
+    # The second batch comes alone: its baselines are in the state, its last count before all that is kept there.
+    visits = [
+        [(url1, at(1), 16, 1), (url1, at(1, 5), 15, 1), (url1, at(5), 100, 2), (url2, at(1), 50, 1)],
+        [(url1, at(300), 40, 9), (url1, at(300), 10, 8), (url1, at(2), 17, 9), (None, at(1), 99, 9)],
+    ]
+    baselines = [(url1, at(-1), 5, 0), (url1, at(0), 5, 1), (url2, at(0), 4, 1), *((url1, at(m), 3 + (m == 20), 2) for m in range(10, 240))]
+    baselines.append((url1, at(20), 6, 3))
+    for i, rows in enumerate(visits):
+        table(spark, "visit_store", rows).coalesce(1).write.parquet(f"{work_dir}/visits/part-00{i}")
+        table(spark, "baseline_store", baselines if i == 0 else []).coalesce(1).write.parquet(f"{work_dir}/baselines/part-00{i}")
+        query = jobs.alerts(
+            stream_folder(spark, f"{work_dir}/visits/part-*", "visit_store"),
+            stream_folder(spark, f"{work_dir}/baselines/part-*", "baseline_store"),
+            f"{work_dir}/out",
+        )
+        jobs.run_to_end(query)
+    got = sorted(tuple(r) for r in jobs.read_alerts(spark, f"{work_dir}/out").collect())
+    assert got == [
+        (url1, at(1), 16, at(0), 5, 3.2),
+        (url1, at(2), 17, at(0), 5, 3.4),
+        (url1, at(5), 100, at(0), 5, 20.0),
+        (url1, at(300), 40, at(20), 6, 40 / 6),
+    ]
+
+
+def test_live_counts_keep_every_hit_of_lagging_partitions(spark, data_root, work_dir):
+    log = read_table(spark, f"{data_root}/sf0.001", "log_messages")
+    parts = log.select("topic", "kafka_partition").distinct().collect()
+    for i, (topic, partition) in enumerate(parts):
+        own = log.where((F.col("topic") == topic) & (F.col("kafka_partition") == partition))
+        own.coalesce(1).write.parquet(f"{work_dir}/landing/part-{i:03d}")
+    source = stream_folder(spark, f"{work_dir}/landing/part-*", "log_messages", max_files_per_trigger=1)
+    jobs.run_to_end(jobs.window_counts(source, f"{work_dir}/out"))
+    got = jobs.read_counts(spark, f"{work_dir}/out")
+    expected = windowed_visits(logs.accepted_hits(log))
+    assert len(parts) > 1 and got.count() == expected.count()
+    assert got.exceptAll(expected).isEmpty()
+    assert jobs.closed_until(spark, f"{work_dir}/out") < log.agg(F.max("kafka_time")).first()[0]
+
+
+def test_reading_back_offsets_costs_the_same_after_many_batches(spark, work_dir):
+    schema = "topic string, kafka_partition int, kafka_offset bigint"
+    state, files, expected = BlockState(spark, f"{work_dir}/ranges", records.RANGES), [], set()
+    for batch in range(12):
+        # Every tenth offset is missing until the last batch brings it; each batch repeats some of the one before.
+        offsets = [o for o in range(9_990 + 50 * batch - 20, 9_990 + 50 * (batch + 1)) if o % 10]
+        offsets = offsets if batch < 11 else range(9_960, 10_600)
+        ranges = state.before([0], batch)
+        files.append(len(ranges.inputFiles()))
+        new = records.unseen_records(spark.createDataFrame([("t", 0, o) for o in [*offsets, offsets[0]]], schema), ranges)
+        found = [r.kafka_offset for r in new.collect()]
+        assert sorted(found) == sorted(set(offsets) - expected)
+        expected |= set(offsets)
+        added = new.select("topic", "kafka_partition", F.col("kafka_offset").alias("first"), F.col("kafka_offset").alias("last"))
+        state.replace(records.merged_ranges(ranges.unionByName(added)).withColumn("block", F.lit(0)), [0], batch)
+    assert len(set(files[1:])) == 1
+    merged = sorted((r.first, r.last) for r in state.before([0], 12).select(F.col("first"), F.col("last")).toPandas().itertuples())
+    assert merged == [(9_960, 9_999), (10_000, 10_599)]
+    # A batch that runs again sees what the one before it left.
+    again = BlockState(spark, f"{work_dir}/ranges", records.RANGES)
+    assert again.before([0], 12).count() == 2 and again.before([5], 12).count() == 0

@@ -111,23 +111,22 @@ def answer_requests(
     shown points are then ranks ``r0 .. r0 + points - 1``, fetched by an
     equi-join on (url, rank).  Work is proportional to the rows returned, with
     no join between a request and a page's whole history.
+
+    Stores stamp whole seconds, so all requests for a page within a second see
+    the same.  Only distinct (page, second) pairs are looked up, and a crowd that
+    watches one page adds nothing to the ordered steps.
     """
     ranked = visits.withColumn(
         "rank", F.row_number().over(Window.partitionBy("url").orderBy(F.col("interval_time").desc()))
     )
+    pages = pages.withColumn("second", F.date_trunc("second", "requested_at"))
     with_rank = asof_latest(
-        pages, ranked, "url", "requested_at", "interval_time", ["rank"], prefix="_vis_"
+        pages.select("url", "second").distinct(), ranked, "url", "second", "interval_time", ["rank"], prefix="_vis_"
     ).where(F.col("_vis_rank").isNotNull())
     with_base = asof_latest(
-        with_rank,
-        baselines_above(baselines, floor),
-        "url",
-        "requested_at",
-        "time",
-        ["average"],
-        prefix="_base_",
+        with_rank, baselines_above(baselines, floor), "url", "second", "time", ["average"], prefix="_base_"
     )
-    wanted = with_base.select(
+    wanted = pages.join(with_base, ["url", "second"]).select(
         "request_id",
         "url",
         F.col("_base_average").alias("average"),

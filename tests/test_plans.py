@@ -8,7 +8,9 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from pagepulse.operators import serving
 from pagepulse.plans import log_jobs, serving_jobs, store_jobs, traffic_jobs
 
 
@@ -83,3 +85,29 @@ def test_only_record_identities_are_repartitioned_raw(spark, root, job):
             keys = line.split("hashpartitioning(")[1].split("),")[0]
             names = [k.split("#")[0].strip() for k in keys.split(",")[:-1]]
             assert names == ["topic", "kafka_partition", "kafka_offset"], line
+
+
+def test_a_busy_address_is_ordered_by_the_hour(spark, root):
+    windows = [line for line in _plan(traffic_jobs.visitor_sessions(spark, root)).splitlines() if "windowspecdefinition" in line]
+    raw = [w for w in windows if "starttime" in w]
+    assert raw and all("_hour" in w.split("windowspecdefinition(")[1] for w in raw)
+
+
+def test_repeated_requests_are_looked_up_once(spark, monkeypatch):
+    looked_up, lookup = [], serving.asof_latest
+
+    def counted(left, *args, **kwargs):
+        looked_up.append(left.count())
+        return lookup(left, *args, **kwargs)
+
+    monkeypatch.setattr(serving, "asof_latest", counted)
+    # Requests made up for the test: a thousand browsers watch one page.
+    second = F.timestamp_seconds(F.lit(1_530_000_000))
+    pages = spark.range(1_000).select(
+        F.col("id").alias("request_id"), (second + F.expr("INTERVAL 0.3 SECOND")).alias("requested_at"), F.lit(10).alias("points"), F.lit("u").alias("url")
+    )
+    visits = spark.range(1).select(F.lit("u").alias("url"), second.alias("interval_time"), F.lit(3).alias("visits"))
+    baselines = spark.range(1).select(F.lit("u").alias("url"), second.alias("time"), F.lit(7).alias("average"))
+    answers = serving.answer_requests(pages, visits, baselines)
+    assert answers.where("visits = 3 AND average = 7").count() == 1_000
+    assert looked_up == [1, 1]

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagepulse.llm.columns import unused
 from pagepulse.session import new_work_dir
 
 SPACE_CHARS = " \t\n\x0b\f\r"
@@ -87,8 +88,9 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
 
     Every row stays, with its other columns; a text may end up empty, and a
     null text stays null.  A document keeps the lines it is the first to have.
-    ``docs`` may have any further columns but ``lines_removed``.
+    ``docs`` may have any further columns; one named ``lines_removed`` is replaced.
     """
+    doc, removed, rest = (unused(docs, name) for name in ("doc", "shared", "rest"))
     shared = shared_lines(docs, min_sites)
     lines = (
         docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
@@ -98,18 +100,18 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     found = (
         _join_lines(lines, shared)
         .where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
-        .groupBy(F.col("doc_id").alias("_doc"))
-        .agg(F.collect_set("line").alias("_shared"))
+        .groupBy(F.col("doc_id").alias(doc))
+        .agg(F.collect_set("line").alias(removed))
     )
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_shared", _line_key(x)), F.lit(False)))
-    changed = F.col("_shared").isNotNull()
+    kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains(removed, _line_key(x)), F.lit(False)))
+    changed = F.col(removed).isNotNull()
     return (
-        docs.join(found, docs["doc_id"].eqNullSafe(found["_doc"]), "left")
-        .withColumn("_kept", F.when(changed, kept))
-        .withColumn("lines_removed", F.when(changed, F.size(lines) - F.size("_kept")).otherwise(0).cast("bigint"))
-        .withColumn("text", F.when(changed, F.array_join("_kept", "\n")).otherwise(F.col("text")))
-        .drop("_doc", "_shared", "_kept")
+        docs.join(found, docs["doc_id"].eqNullSafe(found[doc]), "left")
+        .withColumn(rest, F.when(changed, kept))
+        .withColumn("lines_removed", F.when(changed, F.size(lines) - F.size(rest)).otherwise(0).cast("bigint"))
+        .withColumn("text", F.when(changed, F.array_join(rest, "\n")).otherwise(F.col("text")))
+        .drop(doc, removed, rest)
     )
 
 

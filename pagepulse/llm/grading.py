@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.llm.chunk_table import slices
+from pagepulse.llm.columns import document_key, unused
 
 WORD = re.compile(r"\w+|[^\w\s]{2,}")
 BUCKETS = 1 << 20
@@ -166,10 +167,17 @@ def grade_documents(docs: DataFrame, model: OrdinalModel | None, min_top: float
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, min_top: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` that are probably good, with their columns unchanged."""
-    graded = grade_documents(docs, fit_grades(docs, labels), min_top)
-    rejected = graded.where(~F.col("kept")).select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["_rejected"]), "left_anti")
+    """The rows of ``docs`` that are probably good, with their columns unchanged.
+
+    Rows that share a ``doc_id`` go if one of them does; rows without one are
+    judged each by its own text.
+    """
+    key = unused(docs, "key")
+    model = fit_grades(docs, labels)
+    docs = docs.withColumn(key, document_key())
+    graded = grade_documents(docs.select(F.col(key).alias("doc_id"), "text"), model, min_top)
+    rejected = graded.where(~F.col("kept")).select(F.col("doc_id").alias(key)).distinct()
+    return docs.join(rejected, key, "left_anti").drop(key)
 
 
 def document_grades(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -26,6 +27,8 @@ from pagepulse.session import new_work_dir
 #: How the byte-level BPE vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: White space as the pattern has it, which is not Python's.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -40,6 +43,24 @@ def byte_tokenizer(ranks: bytes) -> tiktoken.Encoding:
     )
 
 
+def encode(model: tiktoken.Encoding, text: str) -> bytes:
+    """The ids of ``text`` as little-endian unsigned 32-bit integers.
+
+    The pattern that splits texts runs out of memory on very long white space.
+    Such a run is one piece by the pattern, but for its last character if more
+    text follows, so it is merged by itself and the rest encoded around it.
+    """
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        alone = run.end() == len(text) or text.startswith(END_OF_TEXT, run.end())
+        end = run.end() if alone else run.end() - 1
+        ids.append(model.encode_to_numpy(text[at : run.start()], allowed_special="all"))
+        ids.append(np.array(model._encode_single_piece(text[run.start() : end]), "u4"))
+        at = end
+    ids.append(model.encode_to_numpy(text[at:], allowed_special="all"))
+    return np.concatenate(ids).astype("<u4").tobytes()
+
+
 def tokenize_documents(docs: DataFrame, ranks: bytes, max_length: int, end_id: int) -> DataFrame:
     """``doc_id, piece, start, length, ids`` for ``docs`` (``doc_id, text``).
 
@@ -56,7 +77,7 @@ def tokenize_documents(docs: DataFrame, ranks: bytes, max_length: int, end_id: i
             for first, last in slices(texts):
                 rows = []
                 for doc_id, text in zip(doc_ids[first:last], texts[first:last]):
-                    own = model.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + end
+                    own = encode(model, text) + end
                     length = len(own) // 4
                     at, upto, piece = 0, length % max_length or max_length, 0
                     while at < length:

@@ -19,6 +19,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagepulse.llm.columns import unused
+from pagepulse.session import new_work_dir
+
 SPACE = r"[ \x09-\x0D]+"
 SPACE_CHARS = " \t\n\x0b\f\r"
 SYMBOLS = r"[#*$%&|<>]+"
@@ -28,6 +31,8 @@ RUNNING = r"[a-z \x09-\x0D]+"
 CHAR_CLASSES = ("[A-Z]+", "[0-9]+", r"[.,;:!?'\"()-]+")
 #: Common words of a language are its most frequent ones up to this length.
 COMMON_WORDS, COMMON_LENGTH = 16, 6
+#: Documents and words that a language needs for a reference of its own.
+REFERENCE_DOCUMENTS, REFERENCE_WORDS = 3, 200
 WINDOW = 8
 
 
@@ -115,9 +120,12 @@ def _shares(histogram: Column) -> Column:
 def language_references(docs: DataFrame) -> DataFrame:
     """``reference_lang, refs``: what documents of each language are held against.
 
-    Every language in ``docs`` (``text, lang``) has a reference, made from all
-    its documents.  Common words come from a frequent-items sketch, so no
-    vocabulary is shuffled.  Documents without a language find all references
+    Every language in ``docs`` (``text, lang``) with at least
+    ``REFERENCE_DOCUMENTS`` documents and ``REFERENCE_WORDS`` words has a
+    reference, made from all its documents: a noisy text under a label of its
+    own must not vouch for itself.
+    Common words come from a frequent-items sketch, so no vocabulary is
+    shuffled.  Documents of other languages, or of none, find all references
     under null.
     """
     text = F.coalesce("text", F.lit(""))
@@ -126,8 +134,8 @@ def language_references(docs: DataFrame) -> DataFrame:
     chars = (
         known.select("lang", _char_histogram(text).alias("classes"))
         .groupBy("lang")
-        .agg(F.array(*sums).alias("classes"))
-        .where(F.exists("classes", lambda n: n > 0))
+        .agg(F.array(*sums).alias("classes"), F.count_if(F.exists("classes", lambda n: n > 0)).alias("documents"))
+        .where(F.col("documents") >= REFERENCE_DOCUMENTS)
     )
     words = (
         known.select("lang", F.explode(_words(text)).alias("word"))
@@ -138,6 +146,7 @@ def language_references(docs: DataFrame) -> DataFrame:
                 f"approx_top_k(word, {4 * COMMON_WORDS}, 8192) FILTER (WHERE length(word) <= {COMMON_LENGTH})"
             ).alias("top"),
         )
+        .where(F.col("n") >= REFERENCE_WORDS)
     )
     # Many scripts write vowels as marks.
     common = F.slice(F.filter("top", lambda t: t["item"].rlike(r"^[\p{L}\p{M}]+$")), 1, COMMON_WORDS)
@@ -230,21 +239,32 @@ def assess(
     return _let(F.coalesce(text, F.lit("")), lambda t: _let(_words(t), lambda w: report(t, w)))
 
 
-def _assessed(docs: DataFrame) -> DataFrame:
-    """``docs`` with their references; these are one small row per language."""
-    references = F.broadcast(language_references(docs))
-    return docs.join(references, docs["lang"].eqNullSafe(references["reference_lang"]), "left")
+def _assessed(docs: DataFrame) -> tuple[DataFrame, Column]:
+    """``docs`` with their references, and the column that has these.
+
+    There are no more references than the corpus has languages with much text,
+    so they are small enough to send to every task.
+    """
+    own, every, lang = (unused(docs, name) for name in ("own_refs", "all_refs", "ref_lang"))
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "language-references")
+    language_references(docs).write.parquet(folder)
+    references = spark.read.parquet(folder)
+    named = references.where("reference_lang IS NOT NULL").select(F.col("reference_lang").alias(lang), F.col("refs").alias(own))
+    unnamed = references.where("reference_lang IS NULL").select(F.col("refs").alias(every))
+    joined = docs.join(F.broadcast(named), docs["lang"] == named[lang], "left").join(F.broadcast(unnamed), how="left")
+    return joined, F.coalesce(own, every)
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, statistics and verdict for every row of ``docs`` (``doc_id, text, lang``)."""
-    report = assess(F.col("text"), F.col("refs"))
-    return _assessed(docs).select("doc_id", report.alias("report")).select("doc_id", "report.*")
+    docs, references = _assessed(docs.select("doc_id", "text", "lang"))
+    return docs.select("doc_id", assess(F.col("text"), references).alias("report")).select("doc_id", "report.*")
 
 
 def keep_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the rules, with their columns unchanged."""
-    return _assessed(docs).where(assess(F.col("text"), F.col("refs"))["kept"]).select(docs.columns)
+    assessed, references = _assessed(docs)
+    return assessed.where(assess(F.col("text"), references)["kept"]).select(docs.columns)
 
 
 def document_quality(spark, root: str) -> DataFrame:

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagepulse.llm.columns import document_key, unused
 from pagepulse.llm.components import connected_components
 from pagepulse.session import new_work_dir
 
@@ -230,13 +231,14 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -
     """The row of each group of near duplicates with the smallest ``doc_id``.
 
     Columns stay as they are.  Rows that repeat a ``doc_id`` count as copies.
+    Rows without one are documents of their own, and stay only if their group
+    has no other.
     """
-    groups = near_duplicates(docs, shingle, distance)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_kept_id")
-    ).distinct()
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["_kept_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    key = unused(docs, "key")
+    docs = docs.withColumn(key, document_key())
+    groups = near_duplicates(docs.select(F.col(key).alias("doc_id"), "text"), shingle, distance)
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(key)).distinct()
+    return docs.join(first, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,5 @@
 """Who reads what: page engagement, related pages, traffic under all spellings
-of a page's URL, and the addresses behind a traffic alert.
+of a page's URL, and the addresses and late hits behind traffic alerts.
 
 All jobs start from the distinct accepted hits of the log.
 """
@@ -13,7 +13,7 @@ from pagepulse.functions.serving import plain_url
 from pagepulse.operators import logs, serving, stores
 from pagepulse.operators.sessions import SESSION_GAP_SECONDS, visitor
 from pagepulse.operators.windows import WINDOW_SECONDS
-from pagepulse.plans.traffic_jobs import alerting
+from pagepulse.plans.traffic_jobs import ALERT_FACTOR, LATE_SECONDS, alerting
 from pagepulse.session import new_work_dir, use_utc
 from pagepulse.sources.tables import read_table
 
@@ -175,3 +175,32 @@ def alert_sources(spark: SparkSession, root: str) -> DataFrame:
         F.col("top.ip").alias("top_ip"),
         F.coalesce(-F.col("top.less"), F.lit(0)).cast("bigint").alias("top_hits"),
     )
+
+
+def late_alerts(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Traffic alerts that only late hits raise, and when the count passed the threshold.
+
+    A hit is late if it reached the log over a minute after it happened.
+    ``passed_after_s`` runs from the window's end to the arrival of the hit that
+    lifted the count above three times the baseline.
+    """
+    late = F.unix_micros("kafka_time") - F.unix_micros("starttime") > LATE_SECONDS * 1_000_000
+    arrivals = _written(
+        _hits(spark, root)
+        .groupBy("url", F.window("starttime", f"{WINDOW_SECONDS} seconds")["end"].alias("interval_time"), "kafka_time")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(~late).alias("on_time")),
+        f"{work_dir or new_work_dir(spark, 'late-alerts')}/arrivals",
+    )
+    counts = arrivals.groupBy("url", "interval_time").agg(F.sum("n").alias("visits"), F.sum("on_time").alias("on_time"))
+    shown = serving.baselines_above(stores.current_baselines(read_table(spark, root, "baseline_store")))
+    threshold = ALERT_FACTOR * F.col("average")
+    raised = alerting(counts, shown).withColumnRenamed("b_average", "average").where(F.col("on_time") <= threshold)
+    order = Window.partitionBy("url", "interval_time").orderBy("kafka_time").rowsBetween(Window.unboundedPreceding, 0)
+    passed = (
+        arrivals.select("url", "interval_time", "kafka_time", "n")
+        .join(raised.select("url", "interval_time", "visits", "average", "on_time"), ["url", "interval_time"])
+        .withColumn("so_far", F.sum("n").over(order))
+        .where(F.col("so_far") > threshold)
+    )
+    waited = F.unix_micros(F.min("kafka_time")) - F.unix_micros("interval_time")
+    return passed.groupBy("url", "interval_time", "visits", "average", "on_time").agg((waited / 1e6).alias("passed_after_s"))

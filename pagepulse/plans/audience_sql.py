@@ -61,3 +61,15 @@ SELECT a.url, a.interval_time, a.visits, coalesce(r.addresses, 0) AS addresses,
        coalesce(r.n, 0) AS top_hits
 FROM a LEFT JOIN r USING (url, interval_time)
 """
+
+LATE_ALERTS_SQL = PARSED_LOG_SQL + f""", a AS ({TRAFFIC_ALERTS_SQL}), h AS (
+  SELECT a.url, a.interval_time, a.visits, a.average, hits.kafka_time,
+         epoch_us(kafka_time) - epoch_us(starttime) <= 60000000 AS punctual,
+         row_number() OVER (PARTITION BY a.url, a.interval_time ORDER BY kafka_time) AS n
+  FROM a JOIN hits ON a.url = hits.url
+   AND hits.starttime < a.interval_time AND hits.starttime >= a.interval_time - INTERVAL 5 SECOND
+)
+SELECT url, interval_time, visits, average, count(*) FILTER (WHERE punctual) AS on_time,
+       max(epoch_us(kafka_time) - epoch_us(interval_time)) FILTER (WHERE n = 3 * average + 1) / 1e6 AS passed_after_s
+FROM h GROUP BY ALL HAVING count(*) FILTER (WHERE punctual) <= 3 * average
+"""

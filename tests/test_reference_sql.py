@@ -102,6 +102,7 @@ CASES = [
     (stream_jobs.stream_rejects, log_sql.REJECTED_RECORDS_SQL),
     (stream_jobs.stream_dedupe, log_sql.DISTINCT_RECORDS_SQL),
     (stream_jobs.stream_latest_baseline, store_sql.LATEST_BASELINE_SQL),
+    (stream_jobs.stream_dashboard, store_sql.DASHBOARD_SERIES_SQL),
     (stream_jobs.stream_publish, store_sql.ENCODED_LINES_SQL),
     (stream_jobs.stream_visit_upsert, store_sql.CURRENT_VISITS_SQL),
     (stream_jobs.stream_page_totals, log_sql.HITS_PER_PAGE_SQL),
@@ -115,6 +116,7 @@ CASES = [
     (audience_jobs.related_pages, audience_sql.RELATED_PAGES_SQL),
     (audience_jobs.canonical_page_hits, audience_sql.CANONICAL_PAGE_HITS_SQL),
     (audience_jobs.alert_sources, audience_sql.ALERT_SOURCES_SQL),
+    (audience_jobs.late_alerts, audience_sql.LATE_ALERTS_SQL),
 ]
 
 

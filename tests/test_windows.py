@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from pagepulse.operators.windows import dense_series, ewma_series, sliding_visits, windowed_visits
+from tests.builders import at, table
 
 BASE = dt.datetime(2025, 11, 2)
 
@@ -85,3 +86,20 @@ def test_ewma_across_blocks_matches_the_recurrence(spark):
         expected[(url, t)] = prev[url]
     assert got.keys() == expected.keys()
     assert all(abs(got[k] - expected[k]) <= 1e-9 * max(1.0, abs(expected[k])) for k in expected)
+
+
+def test_late_hits_that_raise_an_alert(spark, work_dir):
+    from pagepulse.plans import audience_jobs
+
+    # Made-up hits: 15 are the threshold; page1 passes it with its sixth late hit, page2 without any.
+    second, lines = "2018-06-27 12:00:01", []
+    lines += [("page1", at(12, 0, 2))] * 10 + [("page1", at(12, 5, i)) for i in range(8)] + [("page2", at(12, 0, 3))] * 16
+    rows = [
+        ("site_log", 0, i, arrival, None, f"1;{second};10.0.0.1;http://news.example/{page}".encode())
+        for i, (page, arrival) in enumerate(lines)
+    ]
+    table(spark, "log_messages", rows).write.parquet(f"{work_dir}/log_messages.parquet")
+    baselines = [(f"http://news.example/{p}", at(11, 59, 0), 5, 1) for p in ("page1", "page2")]
+    table(spark, "baseline_store", baselines).write.parquet(f"{work_dir}/baseline_store.parquet")
+    got = [tuple(r) for r in audience_jobs.late_alerts(spark, work_dir).collect()]
+    assert got == [("http://news.example/page1", at(12, 0, 5), 18, 5, 10, 300.0)]

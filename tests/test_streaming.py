@@ -317,3 +317,25 @@ def test_reading_back_offsets_costs_the_same_after_many_batches(spark, work_dir)
     # A batch that runs again sees what the one before it left.
     again = BlockState(spark, f"{work_dir}/ranges", records.RANGES)
     assert again.before([0], 12).count() == 2 and again.before([5], 12).count() == 0
+
+
+def test_the_running_ingest_takes_in_what_lands(spark, work_dir):
+    tables = ingest.IngestTables(f"{work_dir}/tables")
+    _land(spark, f"{work_dir}/landing", [[_hit(0, 1)]])
+    source = stream_folder(spark, f"{work_dir}/landing/part-*", "log_messages")
+    query = ingest.start_ingest(source, tables, available_now=False, processing_time="5 seconds")
+    try:
+        query.processAllAvailable()
+        table(spark, "log_messages", [_hit(0, 1), _hit(1, 2)]).coalesce(1).write.parquet(f"{work_dir}/landing/part-001")
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert sorted(r.kafka_offset for r in ingest.read_hits(spark, tables).collect()) == [0, 1]
+
+
+def test_strict_parsing_fails_on_the_first_bad_line(spark):
+    good, bad = _hit(0, 1), _record(1, "GET /page7 HTTP/1.1", T0)
+    assert logs.parse_hits(table(spark, "log_messages", [good]), strict=True).count() == 1
+    with pytest.raises(Exception, match="rejected log record: no_url"):
+        logs.parse_hits(table(spark, "log_messages", [good, bad]), strict=True).collect()

@@ -60,13 +60,14 @@ def page_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def host_trust(seeds: DataFrame, links: DataFrame, steps: int = 12, damping: float = 0.85) -> DataFrame:
+def host_trust(seeds: DataFrame, links: DataFrame, tolerance: float = 1e-3, damping: float = 0.85) -> DataFrame:
     """``host, trust, distrust``: two PageRank vectors, each starting with total 1.
 
     ``seeds`` has ``host, trusted, blocked``: how many allowed and blocked pages
     a host has.  ``links`` has one row per link, ``source, target``; links
-    within a host and to or from an empty host do not count.  Hosts that no
-    step reaches are absent.  A host passes its value on in proportion to its
+    within a host and to or from an empty host do not count.  Steps go on until
+    four of them move less than ``tolerance`` of the total, summed over both
+    vectors and all hosts.  Hosts that no step reaches are absent.  A host passes its value on in proportion to its
     links; what reaches hosts without links ends there.
     """
     spark = seeds.sparkSession
@@ -97,15 +98,19 @@ def host_trust(seeds: DataFrame, links: DataFrame, steps: int = 12, damping: flo
     sums = marks.groupBy("good").agg(F.sum("n").alias("total"))
     start = stored(marks.join(sums, "good").select("good", "host", (F.col("n") / F.col("total")).alias("value")), "start")
 
-    ranks = start
-    for step in range(1, steps + 1):
-        passed = ranks.join(edges, ["good", "host"]).select(
-            "good", F.col("to").alias("host"), (damping * F.col("value") * F.col("share")).alias("value")
-        )
-        restart = start.select("good", "host", ((1 - damping) * F.col("value")).alias("value"))
-        ranks = passed.unionByName(restart).groupBy("good", "host").agg(F.sum("value").alias("value"))
-        if step % 4 == 0 or step == steps:
-            ranks = stored(ranks, f"step-{step}")
+    restart = start.select("good", "host", ((1 - damping) * F.col("value")).alias("value"))
+    ranks, step, moved = start, 0, 1.0
+    while moved > tolerance:
+        before = ranks
+        for _ in range(4):
+            passed = ranks.join(edges, ["good", "host"]).select(
+                "good", F.col("to").alias("host"), (damping * F.col("value") * F.col("share")).alias("value")
+            )
+            ranks = passed.unionByName(restart).groupBy("good", "host").agg(F.sum("value").alias("value"))
+        step += 4
+        ranks = stored(ranks, f"step-{step}")
+        changes = ranks.unionByName(before.withColumn("value", -F.col("value"))).groupBy("good", "host").agg(F.sum("value").alias("by"))
+        moved = changes.agg(F.sum(F.abs("by"))).first()[0] or 0.0
     return ranks.groupBy("host").agg(
         F.coalesce(F.sum(F.when(F.col("good"), F.col("value"))), F.lit(0.0)).alias("trust"),
         F.coalesce(F.sum(F.when(~F.col("good"), F.col("value"))), F.lit(0.0)).alias("distrust"),

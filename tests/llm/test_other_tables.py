@@ -90,3 +90,31 @@ def test_rules_and_trust(spark):
         (7, "bad.example", "", None, "block"), (7, "bad.example", "/", "bad.example/", "block"),
     ], key=repr)
     assert link_trust.judge_urls(frame.limit(0), link_trust.page_links(frame.limit(0)), rules).count() == 0
+
+
+def test_trust_reaches_the_end_of_long_chains(spark):
+    rng = np.random.default_rng(9)
+    links = [(f"c{i}", f"c{i + 1}") for i in range(40)] + [(f"r{a}", f"r{b}") for a, b in rng.integers(0, 15, (60, 2))]
+    links += [("c0", "r1"), ("r2", "c5"), ("", "c1"), ("c1", "")]
+    seeds = [("c0", 3, 0), ("c40", 0, 2), ("r3", 1, 1), ("", 5, 5)]
+    got = link_trust.host_trust(
+        spark.createDataFrame(seeds, "host string, trusted bigint, blocked bigint"), spark.createDataFrame(links, "source string, target string"), 1e-7
+    )
+    names = sorted({h for link in links for h in link} - {""})
+    at = {h: i for i, h in enumerate(names)}
+    graph = np.zeros((len(names), len(names)))
+    for a, b in links:
+        if a and b and a != b:
+            graph[at[a], at[b]] += 1
+    expected = []
+    for steps, column in ((graph, 1), (graph.T, 2)):
+        start = np.zeros(len(names))
+        for seed in seeds[:3]:
+            start[at[seed[0]]] = seed[column]
+        start /= start.sum()
+        shares = steps / np.maximum(steps.sum(axis=1, keepdims=True), 1)
+        expected.append(np.linalg.solve(np.eye(len(names)) - 0.85 * shares.T, 0.15 * start))
+    found = {r.host: (r.trust, r.distrust) for r in got.collect()}
+    assert found["c40"][0] > 0 and found["c0"][1] > 0
+    for host, i in at.items():
+        assert np.allclose(found.get(host, (0, 0)), (expected[0][i], expected[1][i]), atol=1e-6)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -116,84 +116,115 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int, patience: int = 50) -> list[list[int]]:
-    """Local search between underfull bins until ``patience`` bins in a row stay.
+def handfuls(lengths: list[int]) -> dict[tuple[int, int], tuple[int, ...]]:
+    """None, one or two of ``lengths``, once per number and sum; single ones first, longest first."""
+    counts = Counter(lengths)
+    own = sorted(counts, reverse=True)
+    found: dict[tuple[int, int], tuple[int, ...]] = {(1, n): (n,) for n in own}
+    for k, a in enumerate(own):
+        for b in own[k + (counts[a] == 1) :]:
+            found.setdefault((2, a + b), (a, b))
+    found[0, 0] = ()
+    return found
 
-    The emptiest bin gives items away: one or two of them move to another bin,
-    or change places with one smaller item there.  Every step fills the
-    receiving, fuller bin further, so the sum of squared fills rises and the
-    search ends.  Bins left without items are dropped.
+
+def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
+    """Local search between underfull bins until no exchange raises the sum of squared fills.
+
+    An exchange moves one or two items to another bin and up to two, but fewer
+    than four in all, back.  Emptier bins give first, and bins left without
+    items are dropped.  The search ends early once the items could not be in
+    fewer bins.
+
+    If a bin gives ``size`` and gets ``back``, squared fills rise exactly when
+    ``back < size`` and the receiver's room plus ``back`` is below the giver's
+    room plus ``size``.  So bins are listed by room plus ``back``.
     """
+    bins = [list(b) for b in bins]
     fill = [sum(lengths[i] for i in b) for b in bins]
-    minimum = -(-sum(fill) // capacity)
-    count, failures = len(bins), 0
-    # offers[n]: bins that n tokens would fill exactly, and the item they give back.
-    offers: dict[int, list[tuple[int, int | None]]] = defaultdict(list)
-    known = 0
+    minimum, count = -(-sum(fill) // capacity), len(bins)
+    changes = [0] * len(bins)
+    # offers[room + back][number of items back, back]: bins, and their changes so far.
+    offers: dict[int, dict[tuple[int, int], list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
+    known = 0  # bit n is set while offers[n] may have bins
+
+    def held(at: int) -> dict[tuple[int, int], tuple[int, ...]]:
+        return handfuls([lengths[i] for i in bins[at]])
 
     def offer(at: int) -> None:
         nonlocal known
-        room = capacity - fill[at]
-        if room:
-            for back in (None, *bins[at]):
-                size = room + (0 if back is None else lengths[back])
-                offers[size].append((at, back))
+        if 0 < fill[at] < capacity:
+            for hand in held(at):
+                size = capacity - fill[at] + hand[1]
+                offers[size][hand].append((at, changes[at]))
                 known |= 1 << size
 
-    def valid(at: int, back: int | None, size: int) -> bool:
-        given = 0 if back is None else lengths[back]
-        return capacity - fill[at] + given == size and (back is None or back in bins[at])
-
-    def taker(size: int, giver: int) -> tuple[int, int | None] | None:
-        """The offer that ``size`` tokens fill best and that gives back less."""
+    def unchanged(listed: list[tuple[int, int]], giver: int) -> int | None:
+        """A listed bin, other than ``giver``, that has not changed since."""
+        own = []
+        while listed and (listed[-1][0] == giver or listed[-1][1] != changes[listed[-1][0]]):
+            at, version = listed.pop()
+            if version == changes[at]:
+                own.append((at, version))
+        found = listed[-1][0] if listed else None
+        listed.extend(own)
+        return found
+
+    def taker(number: int, size: int, giver: int) -> tuple[int, tuple[int, int]] | None:
+        """The bin that ``size`` fills best, and what it gives back."""
         nonlocal known
-        sizes = known >> size
+        sizes = known >> size & (1 << capacity - fill[giver]) - 1
         while sizes:
-            step = (sizes & -sizes).bit_length() - 1
-            found = offers[size + step]
-            while found and not valid(*found[-1], size + step):
-                found.pop()
-            if not found:
-                known &= ~(1 << (size + step))
-            for at, back in reversed(found[-8:]):
-                smaller = back is None or lengths[back] < size
-                if at != giver and smaller and fill[at] >= fill[giver] and valid(at, back, size + step):
-                    return at, back
+            at_size = size + (sizes & -sizes).bit_length() - 1
+            for hand, listed in list(offers[at_size].items()):
+                if hand[1] < size and hand[0] + number < 4:
+                    at = unchanged(listed, giver)
+                    if at is not None:
+                        return at, hand
+                    if not listed:
+                        del offers[at_size][hand]
+            if not offers[at_size]:
+                known &= ~(1 << at_size)
             sizes &= sizes - 1
         return None
 
-    order = sorted((i for i in range(len(bins)) if fill[i] < capacity), key=fill.__getitem__)
-    for i in order:
-        offer(i)
-    for giver in order:
-        if count == minimum or failures == patience:
-            break
-        improved = True
-        while bins[giver] and improved:
-            improved = False
-            own = sorted(bins[giver], key=lengths.__getitem__, reverse=True)[:32]
-            groups = [(i,) for i in own] + [(a, b) for k, a in enumerate(own) for b in own[k + 1 :]]
-            for group in groups:
-                size = sum(lengths[i] for i in group)
-                found = taker(size, giver) if size <= capacity else None
-                if found:
-                    at, back = found
-                    given = 0 if back is None else lengths[back]
-                    bins[giver] = [i for i in bins[giver] if i not in group]
-                    bins[at].extend(group)
-                    if back is not None:
-                        bins[at].remove(back)
-                        bins[giver].append(back)
-                    fill[giver] += given - size
-                    fill[at] += size - given
-                    offer(at)
-                    improved = True
-                    break
-        if bins[giver]:
-            failures += 1
-            offer(giver)
-        else:
-            count, failures = count - 1, 0
+    def move(items: tuple[int, ...], giver: int, at: int) -> None:
+        for length in items:
+            item = next(i for i in bins[giver] if lengths[i] == length)
+            bins[giver].remove(item)
+            bins[at].append(item)
+            fill[giver] -= length
+            fill[at] += length
+
+    def give(giver: int) -> bool:
+        """One exchange that takes from ``giver``, if any raises the squared fills."""
+        for (number, size), items in held(giver).items():
+            found = taker(number, size, giver) if number else None
+            if found:
+                at, hand = found
+                back = held(at)[hand]
+                move(items, giver, at)
+                move(back, at, giver)
+                changes[giver] += 1
+                changes[at] += 1
+                offer(at)
+                return True
+        return False
+
+    for at in range(len(bins)):
+        offer(at)
+    improved = True
+    while improved and count > minimum:
+        improved = False
+        for giver in sorted((i for i in range(len(bins)) if 0 < fill[i] < capacity), key=fill.__getitem__):
+            if count == minimum:
+                break
+            before = changes[giver]
+            while fill[giver] and give(giver):
+                improved = True
+            count -= not fill[giver]
+            if changes[giver] != before:
+                offer(giver)
     return [b for b in bins if b]
 
 

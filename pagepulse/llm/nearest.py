@@ -187,7 +187,14 @@ def nearest_vectors(
                 yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), *picked.columns[:2]], ["bucket", "vec_id", "vector"])
 
     kinds = "bucket string, vec_id bigint, vector array<double>"
-    indexed = rows.mapInArrow(lambda b: place(b, False), kinds)
+    spark = rows.sparkSession
+    folder = new_work_dir(spark, "nearest")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    index = stored(_blocks(rows.mapInArrow(lambda b: place(b, False), kinds), block), "index")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,16 +238,14 @@ def nearest_vectors(
         asked = _blocks(queries.mapInArrow(lambda b: place(b, True, again), kinds), block // 4)
         return merged(
             asked.select("bucket", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-            .join(_blocks(indexed, block), "bucket")
+            .join(index, "bucket")
             .select("query_ids", "queries", "ids", "vectors")
             .mapInArrow(search, "query_id bigint, ids array<bigint>, scores array<double>")
             .select("query_id", scored.alias("found"))
         )
 
-    spark, queries = rows.sparkSession, rows.where(is_query).select("vec_id", "vector")
-    folder = new_work_dir(spark, "nearest")
-    find(queries, False).write.parquet(folder)
-    first = spark.read.parquet(folder)
+    queries = rows.where(is_query).select("vec_id", "vector")
+    first = stored(find(queries, False), "found")
     last = first.select(F.col("query_id").alias("vec_id"), (-F.get("found", F.lit(neighbours - 1))["behind"]).alias("last"))
     found = merged(first.unionByName(find(queries.join(last, "vec_id", "left"), True)))
     return found.select("query_id", F.posexplode("found").alias("at", "near")).select(

@@ -8,6 +8,7 @@ is much cheaper than tokenizing the text again.
 from __future__ import annotations
 
 from collections.abc import Callable
+from sys import getsizeof
 
 import numpy as np
 
@@ -15,28 +16,35 @@ import numpy as np
 class ChunkTable:
     """Maps chunks to their ids as little-endian unsigned 32-bit bytes.
 
-    ``limit`` bounds the memory: a fuller table is emptied and refilled, which
-    costs time but never changes a result.
+    ``limit`` bounds the memory in bytes: a larger table is emptied and
+    refilled, which costs time but never changes a result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 600_000):
+    #: What an entry takes besides its chunk and ids, about.
+    ENTRY = 100
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 128 << 20):
         self._encode = encode
         self._limit = limit
         self._table: dict[str, bytes] = {}
+        self.size = 0
 
     def join(self, documents: list[list[str]]) -> list[bytes]:
         """The ids of each document, given as its list of chunks."""
-        if len(self._table) > self._limit:
-            self._table.clear()
         new = list(set().union(*documents).difference(self._table))
         if new:
             ids = self._encode(new)
             flat = np.fromiter((i for each in ids for i in each), "<u4").tobytes()
             at = 0
             for chunk, each in zip(new, ids):
-                self._table[chunk] = flat[at : at + 4 * len(each)]
+                self._table[chunk] = own = flat[at : at + 4 * len(each)]
+                self.size += getsizeof(chunk) + getsizeof(own) + self.ENTRY
                 at += 4 * len(each)
-        return [b"".join(map(self._table.__getitem__, chunks)) for chunks in documents]
+        joined = [b"".join(map(self._table.__getitem__, chunks)) for chunks in documents]
+        if self.size > self._limit:
+            self._table.clear()
+            self.size = 0
+        return joined
 
 
 def slices(texts: list[str], max_chars: int = 2_000_000):

@@ -44,7 +44,10 @@ PLACES = np.uint64((1 << PLACE_BITS) - 1)
 #: Pairs that one partition of the context counts holds, about.
 PARTITION_PAIRS = 1_000_000
 GATES = 4
-BLOCK = 128
+#: Words after which weights are refined: 8 at first, twice as many each time, up to BLOCK.
+FIRST_BLOCK, BLOCK = 8, 128
+#: Longer words count as long; texts with such words fill at most LONG_TEXTS bytes of a task's word counts.
+LONG_WORD, LONG_TEXTS = 200, 64 << 20
 #: Evidence (words seen) from which a context counts as weak, fair and strong.
 EVIDENCE = (0, 4, 32)
 PRIOR = 4.0
@@ -133,13 +136,18 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
+        long = 0
         for batch in batches:
             for text in batch.column(0):
-                seen.update(words_of(text.as_py() or ""))
+                words = words_of(text.as_py() or "")
+                seen.update(words)
                 seen[b""] += 1
-                if len(seen) > 500_000:
+                if max(map(len, words), default=0) > LONG_WORD:
+                    long += sum(map(len, words))
+                if len(seen) > 500_000 or long > LONG_TEXTS:
                     yield _counts(seen)
                     seen.clear()
+                    long = 0
         yield _counts(seen)
 
     return docs.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
@@ -399,18 +407,25 @@ def first_weights() -> np.ndarray:
     return weights.reshape(GATES * GATES, 3)
 
 
+def block_numbers(places: np.ndarray) -> np.ndarray:
+    """The block of each word of a document, given its place there."""
+    growing = np.log2(np.maximum(places, 1) / FIRST_BLOCK).astype("i8") + 1
+    growing[places < FIRST_BLOCK] = 0
+    return np.where(places < BLOCK, growing, places // BLOCK + int(math.log2(BLOCK / FIRST_BLOCK)))
+
+
 def log_likelihood(tree: WordTree, evidence: Evidence, rate: float = 0.02) -> np.ndarray:
     """Natural log probability of each document's ids under the mixture.
 
     Documents are scored side by side, one block of words after the other; a
     block is predicted with the weights that the document's earlier blocks
-    left behind.
+    left behind.  Blocks start small, so that short documents adapt too.
     """
     lengths = evidence.chunk.lengths
     starts = np.cumsum(lengths) - lengths
-    block = (np.arange(lengths.sum()) - np.repeat(starts, lengths)) // BLOCK
+    block = block_numbers(np.arange(lengths.sum()) - np.repeat(starts, lengths))
     # Sorting small integers is several times faster.
-    order = np.argsort(block.astype("u2" if lengths.max(initial=0) < BLOCK << 16 else "i8"), kind="stable")
+    order = np.argsort(block.astype("u2" if block.max(initial=0) < 1 << 16 else "i8"), kind="stable")
     position, gate, guesses = evidence.bits(tree, order)
     limits = np.searchsorted(position, np.cumsum(np.bincount(block)))
     sets = (np.repeat(np.arange(len(lengths)), lengths)[order] * GATES**2)[position] + gate

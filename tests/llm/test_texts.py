@@ -7,7 +7,8 @@ import math
 import os
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from pagepulse.llm import boilerplate, grading, mixing, packing, pieces, quality_rules, simhash
+from pagepulse.llm.chunk_table import ChunkTable
 from tests.llm.odd_documents import PROSE, documents, odd_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -161,6 +163,44 @@ def test_local_search_empties_bins():
     assert len(bins) == 3 and all(sum(lengths[i] for i in b) <= 10 for b in bins)
 
 
+def raising_exchange(bins: list[list[int]], capacity: int) -> bool:
+    """Whether moving or exchanging up to three lengths between two bins that are not full raises the squared fills."""
+    hands = lambda b: [(), *combinations(b, 1), *combinations(b, 2)]
+    underfull = [b for b in bins if sum(b) < capacity]
+    for one, two in combinations(underfull, 2):
+        for given, back in product(hands(one), hands(two)):
+            if len(given) + len(back) < 4:
+                moved = sum(back) - sum(given)
+                left, right = sum(one) + moved, sum(two) - moved
+                if max(left, right) <= capacity and left**2 + right**2 > sum(one) ** 2 + sum(two) ** 2:
+                    return True
+    return False
+
+
+def test_local_search_ends_only_at_an_optimum():
+    rng = np.random.default_rng(4)
+    saved = 0
+    for low, high in [(1, 100), (20, 45), (25, 40), (30, 36), (34, 100)] * 6:
+        lengths = rng.integers(low, high, 60).tolist()
+        start = packing.best_fit(lengths, 100)
+        bins = packing.empty_bins(start, lengths, 100)
+        assert sorted(i for b in bins for i in b) == list(range(60))
+        filled = [[lengths[i] for i in b] for b in bins]
+        assert max(map(sum, filled)) <= 100
+        assert len(bins) == -(-sum(lengths) // 100) or not raising_exchange(filled, 100)
+        saved += len(start) - len(bins)
+    assert saved > 0
+
+
+def test_word_table_is_bounded_by_bytes():
+    table = ChunkTable(lambda chunks: [list(c.encode()) for c in chunks], limit=100_000)
+    # Made-up texts without spaces: each is one chunk.
+    for i in range(50):
+        text = chr(0x4E00 + i) * 5_000
+        assert table.join([[text, "a"], []]) == [np.frombuffer((text + "a").encode(), "u1").astype("<u4").tobytes(), b""]
+        assert table.size <= 100_000
+
+
 def test_shared_lines_keep_one_copy(docs):
     out = boilerplate.remove_shared_lines(docs, min_sites=10)
     assert out.columns == [*docs.columns, "lines_removed"]
@@ -192,6 +232,66 @@ def test_language_model_events_and_gain(spark, docs):
     assert unseen and all(r.score > r.base_score / 2 for r in unseen)
 
 
+def plain_mixture(texts: dict[int, list[str]], training: set[int], first: int = mixing.FIRST_BLOCK) -> dict[int, float]:
+    """Log10 probabilities by the mixture, one bit after the other; training must hold every word."""
+    counts = Counter(w for i in training for w in texts[i])
+    words = sorted(counts, key=lambda w: (-counts[w], w))
+    tree = mixing.WordTree.build([w.encode() for w in words], [len(training), 0, *(counts[w] for w in words)])
+    number = {w: i + 2 for i, w in enumerate(words)}
+    followers = defaultdict(Counter)
+    events = {}
+    for i, own in texts.items():
+        last = before = mixing.END
+        events[i] = []
+        for word in [*map(number.get, own), mixing.END]:
+            events[i].append((word, (last,), (last, before)))
+            last, before = word, last
+        for word, *contexts in events[i] if i in training else []:
+            for context in contexts:
+                followers[context][int(tree.places[word])] += 1
+    scores = {}
+    for i, own in events.items():
+        weights, total, at = mixing.first_weights().astype("f8"), 0.0, 0
+        size = first
+        while at < len(own):
+            errors, bits = np.zeros_like(weights), Counter()
+            for word, *contexts in own[at : at + size]:
+                low, high = int(tree.places[word]), int(tree.places[word]) + 1
+                for step in range(tree.starts[word], tree.starts[word + 1]):
+                    chance = float(tree.chance[step])
+                    guesses, gate = [math.log(chance / (1 - chance))], 0
+                    for context in contexts:
+                        came = sum(n for p, n in followers[context].items() if low <= p < high)
+                        seen = sum(n for p, n in followers[context].items() if tree.low[step] <= p < tree.high[step])
+                        guesses.append(math.log((came + 4 * chance) / (seen - came + 4 * (1 - chance))))
+                        gate = 4 * gate + sum(seen > least for least in (0, 4, 32))
+                    missed = 1 / (1 + math.exp(weights[gate] @ guesses))
+                    total += math.log10(1 - missed)
+                    errors[gate] += missed * np.array(guesses)
+                    bits[gate] += 1
+                    low, high = int(tree.low[step]), int(tree.high[step])
+            for gate, n in bits.items():
+                weights[gate] += 0.02 / math.sqrt(n) * errors[gate]
+            at += size
+            size = min(at, mixing.BLOCK)
+        scores[i] = total
+    return scores
+
+
+def test_scores_are_those_of_a_plain_mixture(spark):
+    # Made-up texts of different lengths over few words.
+    rng = np.random.default_rng(8)
+    texts = {i: [f"w{n}" for n in np.cumsum(rng.integers(1, 4, 7 * i % 300)) % 25] for i in range(70)}
+    frame = documents(spark, [(i, " ".join(t), "en", "a") for i, t in texts.items()])
+    training = {i for i in texts if zlib.crc32(str(i).encode()) % 7 != 2}
+    got = {r.doc_id: r.score for r in mixing.score_documents(frame).collect()}
+    assert got == pytest.approx(plain_mixture(texts, training), rel=1e-4)
+    # A document of 50 words adapts its weights.
+    short = next(i for i, t in texts.items() if 40 < len(t) < 60)
+    fixed = plain_mixture(texts, training, first=1_000)
+    assert abs(fixed[short] - got[short]) > 1e-3
+
+
 def test_context_tells_words_outside_the_tree_apart(spark, monkeypatch):
     monkeypatch.setattr(mixing, "COMMON_WORDS", 4)
     # Made-up texts in which each word tells the next.

@@ -96,6 +96,12 @@ def request_pages(requests: DataFrame, site: str = SITE) -> DataFrame:
     ).select("request_id", "requested_at", "points", page_url("page_name", site).alias("url"))
 
 
+def newest_ranks(visits: DataFrame) -> DataFrame:
+    """``visits`` with each count's ``rank`` on its page, from 1 for the newest."""
+    newest = Window.partitionBy("url").orderBy(F.col("interval_time").desc())
+    return visits.withColumn("rank", F.row_number().over(newest))
+
+
 def answer_requests(
     pages: DataFrame,
     visits: DataFrame,
@@ -106,7 +112,8 @@ def answer_requests(
     """Chart rows for each (request, page) as the stores stood at request time.
 
     ``pages`` holds ``request_id, requested_at, points, url``; ``visits`` and
-    ``baselines`` are resolved stores.  The newest visible count of a page is
+    ``baselines`` are resolved stores; ranks that ``visits`` has from
+    ``newest_ranks`` are used again.  The newest visible count of a page is
     found by an as-of lookup that returns its newest-first rank ``r0``; the
     shown points are then ranks ``r0 .. r0 + points - 1``, fetched by an
     equi-join on (url, rank).  Work is proportional to the rows returned, with
@@ -116,9 +123,7 @@ def answer_requests(
     the same.  Only distinct (page, second) pairs are looked up, and a crowd that
     watches one page adds nothing to the ordered steps.
     """
-    ranked = visits.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("url").orderBy(F.col("interval_time").desc()))
-    )
+    ranked = visits if "rank" in visits.columns else newest_ranks(visits)
     pages = pages.withColumn("second", F.date_trunc("second", "requested_at"))
     with_rank = asof_latest(
         pages.select("url", "second").distinct(), ranked, "url", "second", "interval_time", ["rank"], prefix="_vis_"

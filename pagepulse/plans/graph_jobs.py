@@ -1,13 +1,16 @@
 """Connected groups of pages linked by shared visitor addresses.
 
 Pages and addresses form an undirected bipartite graph with one edge per
-distinct (url, ip) among the hits.  Components are found by min-label
-propagation: every page starts labelled with its own URL, each address takes
-the smallest label of its pages, each page the smallest label of its
-addresses, until no label changes.  The label that survives is the smallest
-URL of the component.  Each round's labels are written to the shared work
-folder and read back, so lineage stays one round deep and a lost executor
-recomputes at most one round.
+distinct (url, ip) among the hits.  Each address links its pages to the
+smallest of them.  Addresses repeat such links, so the links left are about as
+few as the pages, and a page that everyone reads is no hot key.
+
+Components are then found among the pages alone.  Every page starts labelled
+with its own URL.  A page and the page that its label names take the smallest
+label over its links, then that of the page this one names, so labels cross a
+chain of pages in leaps.  The label that survives is the smallest URL of the component.  Each round's labels are
+written to the shared work folder and read back, so lineage stays one round
+deep and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pagepulse.operators import logs
 from pagepulse.session import new_work_dir, use_utc
 from pagepulse.sources.tables import read_table
 
+
 def _persist(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -37,30 +41,38 @@ def components(hits: DataFrame, work_dir: str) -> DataFrame:
         hits.select("url", F.coalesce(ip, F.lit("")).alias("ip")).distinct(), f"{work_dir}/pairs"
     )
     edges = pairs.where(F.col("ip") != "")
+    first = edges.groupBy("ip").agg(F.min("url").alias("first"))
+    links = _persist(
+        edges.join(first, "ip").groupBy("url", "first").agg(F.count_if(F.col("url") == F.col("first")).alias("ips")),
+        f"{work_dir}/links",
+    )
+    between = links.where(F.col("url") != F.col("first"))
+    both_ways = between.select("url", F.col("first").alias("other")).unionByName(
+        between.select(F.col("first").alias("url"), F.col("url").alias("other"))
+    )
     labels = _persist(
         pairs.select("url").distinct().withColumn("label", F.col("url")), f"{work_dir}/round-0"
     )
-    # Labels only ever decrease, so propagation stops after about half the
-    # largest component's diameter in rounds.
-    rnd = 0
-    while True:
+    rnd, changed = 0, 1
+    while changed:
         rnd += 1
-        ip_labels = edges.join(labels, "url").groupBy("ip").agg(F.min("label").alias("label"))
-        offered = edges.join(ip_labels, "ip").select("url", "label")
-        nxt = _persist(
-            labels.unionByName(offered).groupBy("url").agg(F.min("label").alias("label")),
-            f"{work_dir}/round-{rnd}",
+        named = labels.select(F.col("url").alias("other"), F.col("label").alias("offered"))
+        # The page that a label names hears of lower ones too, and so does all that it labels.
+        offered = both_ways.join(named, "other").join(labels, "url").select(
+            F.explode(F.array("url", "label")).alias("url"), F.col("offered").alias("label")
         )
+        lower = labels.unionByName(offered).groupBy("url").agg(F.min("label").alias("label"))
+        # A label is itself a page of the component, whose own label is no larger.
+        leapt = lower.join(named, F.col("label") == F.col("other")).select("url", F.col("offered").alias("label"))
+        nxt = _persist(leapt, f"{work_dir}/round-{rnd}")
         changed = nxt.join(labels.withColumnRenamed("label", "_old"), "url").where(
             F.col("label") != F.col("_old")
         ).limit(1).count()
         labels = nxt
-        if changed == 0:
-            break
 
-    ip_labels = edges.join(labels, "url").groupBy("ip").agg(F.min("label").alias("label"))
+    ip_labels = links.where("ips > 0").join(labels, "url")
     url_counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("urls"))
-    ip_counts = ip_labels.groupBy("label").agg(F.count(F.lit(1)).alias("ips"))
+    ip_counts = ip_labels.groupBy("label").agg(F.sum("ips").alias("ips"))
     return (
         labels.join(url_counts, "label")
         .join(ip_counts, "label", "left")

@@ -23,6 +23,7 @@ from pagepulse.operators.asof import asof_latest
 from pagepulse.operators.sessions import sessions as visitor_sessions
 from pagepulse.operators.sessions import visits_per_second
 from pagepulse.operators.windows import WINDOW_SECONDS, windowed_visits
+from pagepulse.session import new_work_dir
 from pagepulse.sources import keyed
 from pagepulse.streaming.recent import RecentRows
 from pagepulse.streaming.records import each_new_record
@@ -241,13 +242,23 @@ def serve_requests(
 ) -> StreamingQuery:
     """Answer refresh requests as they arrive from the static resolved stores.
 
+    The stores are resolved and ranked once, when the stream starts.  A batch
+    then takes only the rows of the pages that it asks for.
+
     A logged copy of a request gets the same answer from static stores, so
     copies in later batches are dropped on read and no request is ever too late.
     """
 
+    spark = request_stream.sparkSession
+    folder = new_work_dir(spark, "serving")
+    serving.newest_ranks(visits).write.parquet(f"{folder}/visits")
+    baselines.write.parquet(f"{folder}/baselines")
+
     def answer(batch: DataFrame, batch_id: int) -> None:
         pages = serving.request_pages(batch.dropDuplicates(["request_id"]))
-        keyed.write_batch(serving.answer_requests(pages, visits, baselines), f"{work}/answers", "batch", batch_id)
+        asked = pages.select("url").distinct()
+        stores = [spark.read.parquet(f"{folder}/{name}").join(asked, "url", "left_semi") for name in ("visits", "baselines")]
+        keyed.write_batch(serving.answer_requests(pages, *stores), f"{work}/answers", "batch", batch_id)
 
     writer = request_stream.writeStream.foreachBatch(answer)
     return _run(writer, f"{work}/_checkpoint", available_now)

@@ -96,6 +96,17 @@ def test_sample_size_and_membership(spark, root, hits):
     assert sample.exceptAll(population).count() == 0
 
 
+def test_components_cross_long_chains_in_few_rounds(spark, work_dir):
+    # Made-up visits: each address links two neighbours of a chain of 200 pages.
+    order = [(37 * i) % 200 for i in range(200)]
+    rows = [(f"p{order[i + k]:03}", f" ip{i} ") for i in range(199) for k in (0, 1)]
+    rows += [("alone", ""), ("alone", None), ("p000", "ip0"), ("q", "only")]
+    got = graph_jobs.components(spark.createDataFrame(rows, "url string, ip string"), work_dir).collect()
+    expected = {(f"p{i:03}", "p000", 200, 199) for i in range(200)} | {("alone", "alone", 1, 0), ("q", "q", 1, 1)}
+    assert len(got) == len(expected) and set(map(tuple, got)) == expected
+    assert len([name for name in os.listdir(work_dir) if name.startswith("round-")]) < 30
+
+
 def test_components_match_union_find(spark, root, hits, work_dir):
     rows = hits.select("url", _trim(F.col("ip")).alias("ip")).distinct().collect()
     parent: dict = {}

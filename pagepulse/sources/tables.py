@@ -106,16 +106,12 @@ def stream_table(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming read of one table folder, or of the single file in ``root``.
+    """Streaming read of one table of a data or landing folder.
 
-    ``root`` may be a folder that keeps receiving files of the table (a
-    landing folder), or the data folder that holds ``<name>.parquet``; the
-    glob filter keeps other tables out.
+    Everything in ``root`` named ``<name>*.parquet`` belongs to the table: single
+    files, files that keep arriving, and folders of part files.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return stream_folder(spark, f"{root.rstrip('/')}/{name}*.parquet", name, max_files_per_trigger)
 
 
 def stream_folder(

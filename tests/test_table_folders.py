@@ -45,6 +45,7 @@ def layouts(spark, tmp_path_factory) -> tuple[str, str]:
         stream_jobs.stream_dashboard,
         stream_jobs.stream_publish,
         stream_jobs.stream_alerts,
+        stream_jobs.stream_arrival_counts,
     ],
 )
 def test_folders_give_the_same_rows_as_files(spark, layouts, job):

@@ -46,6 +46,7 @@ def layouts(spark, tmp_path_factory) -> tuple[str, str]:
         stream_jobs.stream_publish,
         stream_jobs.stream_alerts,
         stream_jobs.stream_arrival_counts,
+        stream_jobs.stream_baselines,
     ],
 )
 def test_folders_give_the_same_rows_as_files(spark, layouts, job):

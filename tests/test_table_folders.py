@@ -48,6 +48,7 @@ def layouts(spark, tmp_path_factory) -> tuple[str, str]:
         stream_jobs.stream_arrival_counts,
         stream_jobs.stream_baselines,
         stream_jobs.stream_dedupe,
+        stream_jobs.stream_ingest,
     ],
 )
 def test_folders_give_the_same_rows_as_files(spark, layouts, job):

@@ -49,6 +49,7 @@ def layouts(spark, tmp_path_factory) -> tuple[str, str]:
         stream_jobs.stream_baselines,
         stream_jobs.stream_dedupe,
         stream_jobs.stream_ingest,
+        stream_jobs.stream_page_totals,
     ],
 )
 def test_folders_give_the_same_rows_as_files(spark, layouts, job):

@@ -50,6 +50,7 @@ def layouts(spark, tmp_path_factory) -> tuple[str, str]:
         stream_jobs.stream_dedupe,
         stream_jobs.stream_ingest,
         stream_jobs.stream_page_totals,
+        stream_jobs.stream_rejects,
     ],
 )
 def test_folders_give_the_same_rows_as_files(spark, layouts, job):

@@ -51,6 +51,7 @@ def layouts(spark, tmp_path_factory) -> tuple[str, str]:
         stream_jobs.stream_ingest,
         stream_jobs.stream_page_totals,
         stream_jobs.stream_rejects,
+        stream_jobs.stream_sessions,
     ],
 )
 def test_folders_give_the_same_rows_as_files(spark, layouts, job):

@@ -52,6 +52,7 @@ def layouts(spark, tmp_path_factory) -> tuple[str, str]:
         stream_jobs.stream_page_totals,
         stream_jobs.stream_rejects,
         stream_jobs.stream_sessions,
+        stream_jobs.stream_request_serving,
     ],
 )
 def test_folders_give_the_same_rows_as_files(spark, layouts, job):

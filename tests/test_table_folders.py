@@ -54,6 +54,7 @@ def layouts(spark, tmp_path_factory) -> tuple[str, str]:
         stream_jobs.stream_sessions,
         stream_jobs.stream_request_serving,
         stream_jobs.stream_visit_upsert,
+        stream_jobs.stream_window_counts,
     ],
 )
 def test_folders_give_the_same_rows_as_files(spark, layouts, job):

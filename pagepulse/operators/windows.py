@@ -70,6 +70,50 @@ def sliding_visits(
     return shifted.groupBy("url", "interval_time").agg(F.sum("visits").cast("bigint").alias("visits"))
 
 
+def count_gaps(series: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Add ``empty``: the windows without a row that follow before the page's next row.
+
+    A page's ordered rows number at most its time span in windows, whatever
+    its traffic.
+    """
+    nxt = F.lead("interval_time").over(Window.partitionBy("url").orderBy("interval_time"))
+    steps = F.floor((F.unix_seconds(nxt) - F.unix_seconds("interval_time")) / F.lit(window_seconds))
+    return series.withColumn("empty", F.greatest(F.coalesce(steps, F.lit(0)) - 1, F.lit(0)))
+
+
+def fill_gaps(series: DataFrame, window_seconds: int = WINDOW_SECONDS, chunk_windows: int = 720) -> DataFrame:
+    """Turn ``empty`` into rows with zero ``visits``; other columns are repeated.
+
+    ``after`` counts the windows since the row that was there, 0 for that row.
+    A long gap is filled in two levels, chunks of ``chunk_windows`` windows and
+    then the windows inside each chunk, so no single array grows with the
+    length of a gap.
+    """
+    first = F.col("_chunk") * chunk_windows
+    last = F.least(F.col("empty"), first + F.lit(chunk_windows - 1))
+    rows = (
+        series.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col("empty") / chunk_windows))))
+        .withColumn("after", F.explode(F.sequence(first, last)))
+        .drop("_chunk", "empty")
+    )
+    step = F.lit(window_seconds * 1_000_000).cast("bigint")
+    return rows.withColumns(
+        {
+            "interval_time": F.timestamp_micros(F.unix_micros("interval_time") + F.col("after") * step),
+            "visits": F.when(F.col("after") == 0, F.col("visits")).otherwise(F.lit(0)).cast("bigint"),
+        }
+    )
+
+
+def empty_windows(series: DataFrame, window_seconds: int = WINDOW_SECONDS, chunk_windows: int = 720) -> DataFrame:
+    """Only the rows that ``fill_gaps`` adds.
+
+    Apart from the counts they have few distinct pages in a row, which
+    columnar files store in much less space.
+    """
+    return fill_gaps(series.where(F.col("empty") > 0), window_seconds, chunk_windows).where(F.col("after") > 0)
+
+
 def dense_series(
     counts: DataFrame,
     window_seconds: int = WINDOW_SECONDS,
@@ -77,36 +121,11 @@ def dense_series(
 ) -> DataFrame:
     """Fill each page's series with zero rows between its first and last window.
 
-    Each count row looks at the page's next count with ``lead``; the windows
-    strictly between the two become zero rows, and the counts pass through
-    unchanged.  Only the counts are shuffled (by page, for the ordering); the
-    zero rows are generated after the shuffle.  A long gap is generated in two
-    levels, chunks of ``chunk_windows`` windows and then the windows inside
-    each chunk, so no single array grows with the length of a gap.  A page's
-    ordered counts number at most its time span in windows, whatever its
-    traffic.
+    Only the counts are shuffled (by page, for the ordering); the zero rows
+    are generated after the shuffle.
     """
-    step = window_seconds
-    chunk = step * chunk_windows
-    nxt = F.lead("interval_time").over(Window.partitionBy("url").orderBy("interval_time"))
-    gaps = (
-        counts.select("url", "interval_time", nxt.alias("_next"))
-        .where(F.unix_seconds("_next") - F.unix_seconds("interval_time") > step)
-        .select(
-            "url",
-            (F.unix_seconds("interval_time") + step).alias("_lo"),
-            (F.unix_seconds("_next") - step).alias("_hi"),
-        )
-    )
-    chunks = gaps.select(
-        "url", "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.floor((F.col("_hi") - F.col("_lo")) / chunk))).alias("_c")
-    )
-    starts = F.col("_lo") + F.col("_c") * chunk
-    ends = F.least(F.col("_hi"), starts + F.lit(chunk - step))
-    zeros = chunks.select(
-        "url", F.explode(F.sequence(starts, ends, F.lit(step).cast("long"))).alias("_s")
-    ).select("url", F.timestamp_seconds("_s").alias("interval_time"), F.lit(0).cast("bigint").alias("visits"))
-    return counts.select("url", "interval_time", F.col("visits").cast("bigint").alias("visits")).unionByName(zeros)
+    rows = counts.select("url", "interval_time", F.col("visits").cast("bigint").alias("visits"))
+    return rows.unionByName(empty_windows(count_gaps(rows, window_seconds), window_seconds, chunk_windows).drop("after"))
 
 
 def ewma_series(
@@ -115,20 +134,20 @@ def ewma_series(
     window_seconds: int = WINDOW_SECONDS,
     block_windows: int = 720,
 ) -> DataFrame:
-    """Exponentially weighted moving average of each page's dense series.
+    """Exponentially weighted moving average of each page's series, at its rows.
 
     ``ewma`` starts at the first count and then follows
-    ``alpha * visits + (1 - alpha) * previous``.  The input must hold one row
-    per ``window_seconds`` step between a page's first and last window, as
-    ``dense_series`` returns, with stamps on the epoch-aligned grid.
+    ``alpha * visits + (1 - alpha) * previous`` from window to window.  Windows
+    without a row count as zero visits, so the result is the same for a series
+    with zero rows and for one without.  Stamps lie on the epoch-aligned grid.
 
     The recurrence is solved exactly in two levels.  Inside a block of
-    ``block_windows`` rows it is a prefix sum of counts scaled by powers of
+    ``block_windows`` windows it is a prefix sum of counts scaled by powers of
     ``1 - alpha``, a running-sum window over (page, block), so even the
     busiest page spreads over many tasks.  Across blocks only one value per
     block is carried, folded in order per page; that array grows with the
     time span, not with traffic.  The powers stay within double range for
-    blocks of up to a few thousand rows.
+    blocks of up to a few thousand windows.
     """
     keep = 1.0 - alpha
     # Blocks are aligned to the epoch, so a row's block and its place in it
@@ -142,21 +161,24 @@ def ewma_series(
     in_block = Window.partitionBy("url", "_b").orderBy("_j").rowsBetween(Window.unboundedPreceding, 0)
     local = rows.withColumn("_local", F.pow(F.lit(keep), F.col("_j")) * F.sum(scaled).over(in_block))
 
-    # Per block: its length, first position, first count and local value at
-    # its end.  Folding the blocks in order gives the average each block
-    # starts from: the series' first count for the first block (so the first
-    # row's average is its own count), else the previous block's end value.
+    # Per block: its first and last window, first count and value at its end.
+    # Folding the blocks in order gives the average each block starts from and
+    # the window that had it: the block before's last, or for the first block
+    # the first count one window earlier (so the first row's average is its
+    # own count).
     ends = local.groupBy("url", "_b").agg(
         F.max_by("_local", "_j").alias("_end"),
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_j").alias("_j0"),
+        (F.col("_b") * block_windows + F.min("_j")).alias("_first"),
+        (F.col("_b") * block_windows + F.max("_j")).alias("_last"),
         F.min_by("visits", "_j").cast("double").alias("_x0"),
     )
     blocks = ends.groupBy("url").agg(
-        F.array_sort(F.collect_list(F.struct("_b", "_n", "_j0", "_x0", "_end"))).alias("_bs")
+        F.array_sort(F.collect_list(F.struct("_b", "_first", "_last", "_x0", "_end"))).alias("_bs")
+    )
+    out_type = "array<struct<_b:bigint,_from:bigint,_in:double>>"
+    start = F.struct(
+        F.col("_bs")[0]["_x0"].alias("e"), (F.col("_bs")[0]["_first"] - 1).alias("at"), F.array().cast(out_type).alias("out")
     )
-    out_type = "array<struct<_b:bigint,_j0:bigint,_in:double>>"
-    start = F.struct(F.col("_bs")[0]["_x0"].alias("e"), F.array().cast(out_type).alias("out"))
     folded = blocks.select(
         "url",
         F.explode(
@@ -164,20 +186,19 @@ def ewma_series(
                 "_bs",
                 start,
                 lambda acc, x: F.struct(
-                    (F.pow(F.lit(keep), x["_n"]) * acc["e"] + x["_end"]).alias("e"),
+                    (F.pow(F.lit(keep), x["_last"] - acc["at"]) * acc["e"] + x["_end"]).alias("e"),
+                    x["_last"].alias("at"),
                     F.array_append(
                         acc["out"],
-                        F.struct(x["_b"].alias("_b"), x["_j0"].alias("_j0"), acc["e"].alias("_in")),
+                        F.struct(x["_b"].alias("_b"), acc["at"].alias("_from"), acc["e"].alias("_in")),
                     ).alias("out"),
                 ),
                 lambda acc: acc["out"],
             )
         ).alias("_p"),
-    ).select("url", "_p._b", "_p._j0", "_p._in")
-    carried = F.pow(F.lit(keep), F.col("_j") - F.col("_j0") + 1) * F.col("_in")
-    return local.join(folded, ["url", "_b"]).select(
-        "url", "interval_time", "visits", (F.col("_local") + carried).alias("ewma")
-    )
+    ).select("url", "_p._b", "_p._from", "_p._in")
+    carried = F.pow(F.lit(keep), F.col("_b") * block_windows + F.col("_j") - F.col("_from")) * F.col("_in")
+    return local.join(folded, ["url", "_b"]).select(*series.columns, (F.col("_local") + carried).alias("ewma"))
 
 
 def ranked_newest_first(df: DataFrame, time_col: str, rank_col: str = "rank") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pagepulse.operators import logs, sessions, stores
 from pagepulse.operators.asof import asof_latest
 from pagepulse.operators.serving import baselines_above
-from pagepulse.operators.windows import dense_series, ewma_series, sliding_visits, windowed_visits
+from pagepulse.operators.windows import count_gaps, dense_series, ewma_series, fill_gaps, sliding_visits, windowed_visits
 from pagepulse.session import use_utc
 from pagepulse.sources.tables import read_table
 
@@ -25,6 +25,9 @@ LATE_SECONDS = 60
 # Alert when a window's count exceeds this multiple of the shown baseline.
 ALERT_FACTOR = 3
 
+# Weight of the newest count in the moving average.
+EWMA_ALPHA = 0.2
+
 TOP_PAGES = 5
 TOP_IPS = 10
 
@@ -52,21 +55,28 @@ def sliding_window_visits(spark: SparkSession, root: str) -> DataFrame:
     return sliding_visits(_hits(spark, root), 60, 5)
 
 
-def _dense(spark: SparkSession, root: str) -> DataFrame:
+def past_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Valid hits per page per 5-second window, without hits dated after the log's end."""
     log = read_table(use_utc(spark), root, "log_messages")
     newest_arrival = log.agg(F.max("kafka_time")).scalar()
-    hits = logs.accepted_hits(log).where(F.col("starttime") <= newest_arrival)
-    return dense_series(windowed_visits(hits))
+    return windowed_visits(logs.accepted_hits(log).where(F.col("starttime") <= newest_arrival))
 
 
 def dense_visit_series(spark: SparkSession, root: str) -> DataFrame:
     """Each page's 5-second counts with zero rows for its empty windows."""
-    return _dense(spark, root)
+    return dense_series(past_visits(spark, root))
 
 
 def ewma_traffic(spark: SparkSession, root: str) -> DataFrame:
-    """Exponentially weighted moving average of each page's dense series."""
-    return ewma_series(_dense(spark, root), 0.2)
+    """Exponentially weighted moving average of each page's dense series.
+
+    Over empty windows the average only fades, so it is computed at the counts
+    and the zero rows are added last: they outnumber the counts many times and
+    are never shuffled.
+    """
+    averages = ewma_series(count_gaps(past_visits(spark, root)), EWMA_ALPHA)
+    faded = F.col("ewma") * F.pow(F.lit(1 - EWMA_ALPHA), F.col("after"))
+    return fill_gaps(averages).select("url", "interval_time", "visits", faded.alias("ewma"))
 
 
 def baseline_asof_join(spark: SparkSession, root: str) -> DataFrame:

@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from pagepulse.operators.windows import dense_series, ewma_series, sliding_visits, windowed_visits
-from tests.builders import at, table
+from pagepulse.plans import traffic_jobs
+from tests.builders import at, log, table
 
 BASE = dt.datetime(2025, 11, 2)
 
@@ -103,3 +106,28 @@ def test_late_hits_that_raise_an_alert(spark, work_dir):
     table(spark, "baseline_store", baselines).write.parquet(f"{work_dir}/baseline_store.parquet")
     got = [tuple(r) for r in audience_jobs.late_alerts(spark, work_dir).collect()]
     assert got == [("http://news.example/page1", at(12, 0, 5), 18, 5, 10, 300.0)]
+
+
+def test_ewma_is_the_same_without_zero_rows(spark):
+    # Made-up counts, with gaps inside a block, over a border and over whole blocks.
+    stamps = [at(12, 0, 0) + dt.timedelta(seconds=5 * i) for i in (0, 1, 4, 9, 10, 31, 57)]
+    counts = table(spark, "visit_store", [("u", t, i + 1, 0) for i, t in enumerate(stamps)]).drop("batch_id")
+    dense = {r.interval_time: r.ewma for r in ewma_series(dense_series(counts), block_windows=5).collect()}
+    sparse = {r.interval_time: r.ewma for r in ewma_series(counts, block_windows=5).collect()}
+    assert len(sparse) == len(stamps)
+    assert sparse == pytest.approx({t: dense[t] for t in sparse})
+
+
+@pytest.fixture()
+def sparse_log(spark, tmp_path) -> str:
+    """A made-up log with one hit every seven minutes."""
+    lines = [f"1;2018-06-27 11:{m:02d}:00;10.0.0.1;u" for m in range(0, 60, 7)]
+    pq.write_table(log(spark, lines).toArrow(), tmp_path / "log_messages.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("job", [traffic_jobs.ewma_traffic])
+def test_zero_rows_are_not_shuffled(spark, sparse_log, capsys, job):
+    job(spark, sparse_log).explain()
+    above, *below = capsys.readouterr().out.split("explode(sequence")
+    assert below and "Exchange" not in above

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagepulse.operators import logs
-from pagepulse.operators.windows import windowed_visits
-from pagepulse.plans.traffic_jobs import dense_visit_series
+from pagepulse.operators.windows import WINDOW_SECONDS, count_gaps, fill_gaps, windowed_visits
+from pagepulse.plans.traffic_jobs import past_visits
 from pagepulse.session import new_work_dir, use_utc
 from pagepulse.sources.tables import read_table
 
@@ -162,24 +162,33 @@ def visit_forecast(spark: SparkSession, root: str) -> DataFrame:
     The model predicts a constant per page chosen on history only: the value
     minimising absolute error over the page's earlier windows, i.e. their
     median, which resists bursts and suits sparse counts.  The cut between
-    history and holdout is computed from the series' own time span.
+    history and holdout is computed from the series' own time span.  Zero rows
+    outnumber the counts many times: history only counts them, and those to
+    forecast are added last.
     """
-    series = dense_visit_series(spark, root)
+    series = count_gaps(past_visits(spark, root))
     span = series.agg(
         F.unix_micros(F.min("interval_time")).alias("s"), F.unix_micros(F.max("interval_time")).alias("e")
     )
     cut_micros = span.select(
         (F.col("s") + (F.col("e") - F.col("s")) * F.lit(1 - HOLDOUT_SHARE)).alias("c")
     ).scalar()
-    labelled = series.withColumn("_hold", F.unix_micros("interval_time") > cut_micros)
-    history = labelled.where(~F.col("_hold"))
+    # Of a count's window and the empty ones after it, how many are history.
+    step = F.lit(WINDOW_SECONDS * 1_000_000).cast("bigint")
+    until_cut = F.floor((cut_micros - F.unix_micros("interval_time")) / step) + 1
+    split = series.withColumn("_past", F.greatest(F.lit(0), F.least(F.col("empty") + 1, until_cut)))
+    zeros = F.struct(F.lit(0).cast("bigint").alias("visits"), (F.col("_past") - 1).alias("n"))
     model = (
-        history.groupBy("url")
-        .agg(F.median("visits").alias("predicted"), F.max("visits").alias("_peak"))
+        split.where(F.col("_past") > 0)
+        .select("url", F.inline(F.array(F.struct("visits", F.lit(1).cast("bigint").alias("n")), zeros)))
+        .groupBy("url")
+        .agg(F.percentile("visits", 0.5, F.col("n")).alias("predicted"), F.max("visits").alias("_peak"))
         .where(F.col("_peak") > 0)
     )
-    return (
-        labelled.where(F.col("_hold"))
-        .join(model, "url")
-        .select("url", "interval_time", "visits", F.col("predicted").cast("double").alias("predicted"))
+    held = split.where(F.col("_past") <= F.col("empty")).select(
+        "url",
+        F.timestamp_micros(F.unix_micros("interval_time") + F.col("_past") * step).alias("interval_time"),
+        F.when(F.col("_past") == 0, F.col("visits")).otherwise(F.lit(0)).alias("visits"),
+        (F.col("empty") - F.col("_past")).alias("empty"),
     )
+    return fill_gaps(held.join(model.drop("_peak"), "url")).select("url", "interval_time", "visits", "predicted")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagepulse.operators.windows import dense_series, ewma_series, sliding_visits, windowed_visits
-from pagepulse.plans import traffic_jobs
+from pagepulse.plans import estimate_jobs, traffic_jobs
 from tests.builders import at, log, table
 
 BASE = dt.datetime(2025, 11, 2)
@@ -126,7 +126,7 @@ def sparse_log(spark, tmp_path) -> str:
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("job", [traffic_jobs.ewma_traffic])
+@pytest.mark.parametrize("job", [traffic_jobs.ewma_traffic, estimate_jobs.visit_forecast])
 def test_zero_rows_are_not_shuffled(spark, sparse_log, capsys, job):
     job(spark, sparse_log).explain()
     above, *below = capsys.readouterr().out.split("explode(sequence")

@@ -15,6 +15,9 @@ from pagepulse.session import new_work_dir, use_utc
 from pagepulse.sources.tables import read_table, stream_folder, stream_table
 from pagepulse.streaming import ingest, jobs
 
+# Log records that one landed file holds, about.
+LANDED_RECORDS = 500_000
+
 
 def _work(spark: SparkSession, name: str, work_dir: str | None) -> str:
     return work_dir or new_work_dir(spark, name)
@@ -28,16 +31,18 @@ def stream_ingest(spark: SparkSession, root: str, work_dir: str | None = None) -
     return ingest.read_hits(spark, tables)
 
 
-def restart_ingest(spark: SparkSession, root: str, work_dir: str | None = None, files: int = 6) -> DataFrame:
+def restart_ingest(spark: SparkSession, root: str, work_dir: str | None = None, batches: int = 6) -> DataFrame:
     """Stop the log's ingest while it runs, restart it, and return its hits.
 
-    The log is landed as several files that are read one per batch.  The
-    running query is stopped once it has finished a batch; the next start
+    The log is landed as files of bounded size, which are read in about
+    ``batches`` batches, however long the log is.  The running query is stopped once it has finished a batch; the next start
     resumes from its checkpoint, and one more start finds nothing to do.
     """
     work = _work(use_utc(spark), "restart-ingest", work_dir)
-    read_table(spark, root, "log_messages").repartitionByRange(files, "kafka_time").write.parquet(f"{work}/landing")
-    source = stream_folder(spark, f"{work}/landing", "log_messages", max_files_per_trigger=1)
+    log = read_table(spark, root, "log_messages")
+    files = max(batches, log.count() // LANDED_RECORDS)
+    log.repartitionByRange(files, "kafka_time").write.parquet(f"{work}/landing")
+    source = stream_folder(spark, f"{work}/landing", "log_messages", max_files_per_trigger=-(-files // batches))
     tables = ingest.IngestTables(f"{work}/tables")
     query = ingest.start_ingest(source, tables)
     while query.isActive and not query.recentProgress:

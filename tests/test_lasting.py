@@ -7,6 +7,7 @@ import os
 import subprocess
 import sys
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +38,15 @@ def test_a_stopped_ingest_ends_like_an_uninterrupted_one(spark, data_root, work_
         assert restarted.exceptAll(whole).isEmpty()
 
 
+def test_a_longer_log_lands_in_more_files(spark, tmp_path, work_dir, monkeypatch):
+    monkeypatch.setattr(stream_jobs, "LANDED_RECORDS", 3)
+    lines = [f"1;2018-06-27 12:00:{s:02d};10.0.0.1;u" for s in range(40)]  # made up
+    pq.write_table(log(spark, lines).toArrow(), tmp_path / "log_messages.parquet")
+    assert stream_jobs.restart_ingest(spark, str(tmp_path), work_dir).count() == 40
+    landed = spark.read.parquet(f"{work_dir}/landing").groupBy(F.input_file_name()).count()
+    assert landed.agg(F.max("count")).first()[0] < 40 / 6
+
+
 def test_ranges_are_utc_on_every_machine(data_root):
     script = (
         "import sys; from pyspark.sql import SparkSession; from pagepulse.plans import store_jobs, baseline_jobs;"

@@ -23,11 +23,6 @@ EVENT_TIME_REGEX = (
     r"^\s*(\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}(?:\.\d{1,9})?)\s*\z"
 )
 
-# Datetime pattern that reads the text matched above.  Spark parses with a
-# strict resolver, so impossible dates such as 31 November give null instead
-# of rolling into the next month; fractions beyond microseconds are truncated.
-EVENT_TIME_PATTERN = "yyyy-M-d H:m:s[.SSSSSSSSS]"
-
 # Output format of wire times and display labels: whole seconds.
 SECONDS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -68,11 +63,13 @@ def parse_event_time(text: Column | str) -> Column:
     """Read an event-time field as a UTC timestamp, or null if not accepted.
 
     White space at both ends is ignored.  The rest must match
-    ``EVENT_TIME_REGEX`` and be a real calendar date and time.
+    ``EVENT_TIME_REGEX`` and be a real calendar date and time; fractions beyond
+    microseconds are truncated.  A cast reads such text faster than a datetime
+    pattern does.
     """
     t = F.col(text) if isinstance(text, str) else text
     core = F.regexp_extract(t, EVENT_TIME_REGEX, 1)
-    return F.when(core != "", F.try_to_timestamp(core, F.lit(EVENT_TIME_PATTERN)))
+    return F.when(core != "", core.try_cast("timestamp"))
 
 
 def clock_seconds(at: Column | str | None = None) -> Column:

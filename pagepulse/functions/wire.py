@@ -68,8 +68,7 @@ def parse_event_time(text: Column | str) -> Column:
     pattern does.
     """
     t = F.col(text) if isinstance(text, str) else text
-    core = F.regexp_extract(t, EVENT_TIME_REGEX, 1)
-    return F.when(core != "", core.try_cast("timestamp"))
+    return F.regexp_extract(t, EVENT_TIME_REGEX, 1).try_cast("timestamp")
 
 
 def clock_seconds(at: Column | str | None = None) -> Column:

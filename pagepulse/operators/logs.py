@@ -90,12 +90,7 @@ def classify(log: DataFrame) -> DataFrame:
 
 
 def _accepted() -> Column:
-    """Acceptance as a predicate on parsed columns.
-
-    Filters are pushed below the projection that parses, with the parse
-    inlined; testing the two parsed columns directly keeps that inlined copy
-    as small as possible.
-    """
+    """Acceptance as a predicate on parsed columns."""
     return (F.col("url") != "") & F.col("starttime").isNotNull()
 
 
@@ -104,6 +99,9 @@ def parse_hits(log: DataFrame, strict: bool = False) -> DataFrame:
 
     With ``strict=True`` the first rejected row fails the job instead, which
     suits pipelines that must never quarantine silently.
+
+    The parsed fields pass through ``inline``: a filter on plain columns would be
+    pushed below the parse with a copy of it, and every line parsed twice or more.
     """
     rows = classify(log)
     if strict:
@@ -115,7 +113,8 @@ def parse_hits(log: DataFrame, strict: bool = False) -> DataFrame:
             ),
         )
         return rows.where(F.col("reason").isNull()).select(*HIT_COLUMNS)
-    return rows.where(_accepted()).select(*HIT_COLUMNS)
+    fields = F.inline(F.array(F.struct("source", "ip", "starttime", "url")))
+    return rows.select(*RECORD_ID, "kafka_time", fields).where(_accepted())
 
 
 def reject_lines(log: DataFrame) -> DataFrame:

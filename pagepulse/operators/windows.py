@@ -122,10 +122,13 @@ def dense_series(
     """Fill each page's series with zero rows between its first and last window.
 
     Only the counts are shuffled (by page, for the ordering); the zero rows
-    are generated after the shuffle.
+    are generated after the shuffle.  They outnumber the counts many times, so
+    the pages are dealt over a fixed number of partitions: Spark would join
+    partitions by the size of their counts, and leave the zero rows to a few tasks.
     """
     rows = counts.select("url", "interval_time", F.col("visits").cast("bigint").alias("visits"))
-    return rows.unionByName(empty_windows(count_gaps(rows, window_seconds), window_seconds, chunk_windows).drop("after"))
+    pages = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "url")
+    return rows.unionByName(empty_windows(count_gaps(pages, window_seconds), window_seconds, chunk_windows).drop("after"))
 
 
 def ewma_series(

@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pagepulse.operators import logs
 from pagepulse.operators.windows import dense_series, ewma_series, sliding_visits, windowed_visits
 from pagepulse.plans import estimate_jobs, traffic_jobs
+from pagepulse.sources.tables import read_table
 from tests.builders import at, log, table
 
 BASE = dt.datetime(2025, 11, 2)
@@ -63,6 +65,18 @@ def test_dense_series_fills_zeros_only(spark):
         assert r.n == (r.hi - r.lo).total_seconds() / 5 + 1
 
 
+def test_zero_rows_are_made_in_many_tasks(spark):
+    rows = [(f"page{i}", BASE + dt.timedelta(hours=h), 1) for i in range(100) for h in (0, 1)]
+    dense = dense_series(spark.createDataFrame(rows, "url string, interval_time timestamp, visits long"))
+    zeros = dense.where(F.col("visits") == 0).groupBy(F.spark_partition_id()).count().collect()
+    assert len(zeros) > 4 and sum(r["count"] for r in zeros) == 100 * 719
+
+
+def test_lines_are_parsed_once(spark, data_root, capsys):
+    logs.parse_hits(read_table(spark, f"{data_root}/sf0.001", "log_messages")).explain()
+    assert capsys.readouterr().out.count("regexp_extract") == 1
+
+
 def test_ewma_recurrence(spark):
     rows = [("a", BASE + dt.timedelta(seconds=5 * i), v) for i, v in enumerate([3, 0, 0, 5, 1])]
     df = spark.createDataFrame(rows, "url string, interval_time timestamp, visits long")

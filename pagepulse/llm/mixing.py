@@ -14,7 +14,10 @@ them followed the same contexts and by their own counts.
 What training has seen grows with the corpus: the counts of words and of the
 words after each context are tables, dealt over partitions by hash.  Documents
 are gathered in chunks; a chunk sends each partition the (context, word) pairs
-it needs and gets their counts back.
+it needs and gets back what other chunks add to its own counts.  A context
+travels once for all its words, and the count of a tree node once for all words
+below it.  Contexts of each length are exchanged on their own, so that only one
+exchange is on disk.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -34,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.llm.chunk_table import slices
-from pagepulse.session import new_work_dir
+from pagepulse.session import new_work_dir, removing_shuffles
 
 END, RARE = 0, 1
 COMMON_WORDS = 1 << 17
@@ -43,6 +47,12 @@ PLACE_BITS = 18
 PLACES = np.uint64((1 << PLACE_BITS) - 1)
 #: Pairs that one partition of the context counts holds, about.
 PARTITION_PAIRS = 1_000_000
+#: Words of context in each exchange; without any, words outside the tree are counted.
+ORDERS = (0, 1, 2)
+#: Steps of the exchange of each order, as longer contexts make more pairs.
+STEPS = (1, 1, 2)
+#: Chunks meet their counts in so many steps, each of which has only its share of them in a shuffle.
+PASSES = 4
 GATES = 4
 #: Words after which weights are refined: 8 at first, twice as many each time, up to BLOCK.
 FIRST_BLOCK, BLOCK = 8, 128
@@ -80,6 +90,7 @@ class WordTree:
     high: np.ndarray  # and the place after the last
     places: np.ndarray
     at_place: np.ndarray
+    shared: np.ndarray  # [k, p]: nodes above all of the 2**k + 1 places from p
 
     @classmethod
     def build(cls, words: list[bytes], counts: list[int]) -> WordTree:
@@ -115,11 +126,18 @@ class WordTree:
         places = np.append(low[:leaves].astype("u8"), PLACES)
         at_place = np.full(1 << PLACE_BITS, leaves, "i4")
         at_place[places] = np.arange(leaves + 1)
+        # A node is also above the place before a word if it begins there or earlier.
+        own = np.repeat(low[:leaves], np.diff(starts))
+        shared = [np.zeros(leaves, "u1")]
+        shared[0][low[:leaves].astype("i8") - 1] = np.add.reduceat((low[nodes] < own).astype("u1"), starts[:-1])
+        while 2 << len(shared) - 1 < leaves:
+            ahead = 1 << len(shared) - 1
+            shared.append(np.minimum(shared[-1], np.append(shared[-1][ahead:], np.zeros(ahead, "u1"))))
         return cls(
             {w: i + 2 for i, w in enumerate(words)}, np.array(counts, "f8"),
             np.array([END, RARE, *map(word_hash, words)], "u8"), np.array([*starts, starts[-1]], "i8"),
             np.clip(weight[below] / weight[nodes], 1e-6, 1 - 1e-6).astype("f4"),
-            low[nodes], low[nodes] + size[nodes], places, at_place,
+            low[nodes], low[nodes] + size[nodes], places, at_place, np.array(shared),
         )
 
     def steps(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -208,52 +226,67 @@ def gather_chunks(docs: DataFrame, shared: Broadcast[WordTree]) -> DataFrame:
 
 @dataclass
 class Chunk:
-    """The tokens of a chunk and the distinct pairs that they need counts of.
-
-    Pairs are a token with its last word, with its last two, and the same for
-    each single word outside the tree; ``wanted`` has their places in ``keys``
-    in this order.  ``keys`` are sorted by partition and then by value.
-    """
+    """The tokens of a chunk."""
 
     ids: np.ndarray
     rare: np.ndarray
     lengths: np.ndarray
     training: np.ndarray  # per token
-    keys: np.ndarray
-    limits: np.ndarray  # of each partition in keys
-    wanted: list[np.ndarray]
-    seen: np.ndarray  # how often training tokens have each key
+    outside: np.ndarray  # tokens outside the tree
 
     @classmethod
-    def read(cls, batch: pa.RecordBatch, at: int, tree: WordTree, partitions: int) -> Chunk:
+    def read(cls, batch: pa.RecordBatch, at: int) -> Chunk:
         column = lambda name: batch.column(name)[at]
         ids, rare = np.frombuffer(column("ids").as_buffer(), "<i4"), np.frombuffer(column("rare").as_buffer(), "<u8")
         lengths = np.array(column("length").values)
         training = np.repeat(~np.array(column("held_out").as_py(), "?"), lengths)
-        outside = np.flatnonzero(ids == RARE)
-        hashes = tree.hashes[ids]
-        hashes[outside] = rare
-        # Every text begins as if an END stood before it.
-        last = np.concatenate([tree.hashes[:1], hashes[:-1]])
-        before = np.where(np.concatenate([[END], ids[:-1]]) == END, tree.hashes[0], np.concatenate([tree.hashes[:1], last[:-1]]))
-        one = _mix(last, np.uint64(1))
-        two = _mix(one, before)
-        contexts = [one, two, _mix(one[outside], rare), _mix(two[outside], rare)]
-        places = [tree.places[ids]] * 2 + [np.full(len(rare), PLACES)] * 2
-        context = np.concatenate(contexts)
-        keys = context & ~PLACES | np.concatenate(places)
-        partition = ((context & PLACES) % np.uint64(partitions)).astype("i8")
+        return cls(ids, rare, lengths, training, np.flatnonzero(ids == RARE))
+
+
+@dataclass
+class Pairs:
+    """The distinct pairs of context and word that a chunk needs counts of.
+
+    With context, these are each token with the words before it, and then the
+    same for each single word outside the tree; ``wanted`` has their places in
+    ``keys`` in this order.  Without, they are the words outside the tree.
+    ``keys`` are sorted by partition and then by value.
+    """
+
+    keys: np.ndarray
+    limits: np.ndarray  # of each partition in keys
+    wanted: np.ndarray
+    seen: np.ndarray  # how often training tokens have each key
+
+    @classmethod
+    def of(cls, chunk: Chunk, order: int, tree: WordTree, partitions: int) -> Pairs:
+        ids, rare, outside = chunk.ids, chunk.rare, chunk.outside
+        trained = chunk.training[outside]
+        if order:
+            hashes = tree.hashes[ids]
+            hashes[outside] = rare
+            # Every text begins as if an END stood before it.
+            last = np.concatenate([tree.hashes[:1], hashes[:-1]])
+            context = _mix(last, np.uint64(1))
+            if order == 2:
+                first = np.concatenate([[END], ids[:-1]]) == END
+                context = _mix(context, np.where(first, tree.hashes[0], np.concatenate([tree.hashes[:1], last[:-1]])))
+            context = np.concatenate([context, _mix(context[outside], rare)])
+            # 40 bits tell the contexts of one partition apart.
+            keys = context >> np.uint64(6) & ~PLACES | np.concatenate([tree.places[ids], np.full(len(rare), PLACES)])
+            trained = np.concatenate([chunk.training, trained])
+        else:
+            keys = context = rare
+        partition = ((context & PLACES) % np.uint64(partitions)).astype("u2" if partitions < 1 << 16 else "i8")
         order = np.argsort(keys)
-        order = order[np.argsort(partition[order].astype("u2" if partitions < 1 << 16 else "i8"), kind="stable")]
+        order = order[np.argsort(partition[order], kind="stable")]
         keys, partition = keys[order], partition[order]
         new = np.ones(len(keys), "?")
         new[1:] = (keys[1:] != keys[:-1]) | (partition[1:] != partition[:-1])
         wanted = np.empty(len(keys), "i8")
         wanted[order] = np.cumsum(new) - 1
-        trained = np.concatenate([training, training, training[outside], training[outside]])
         return cls(
-            ids, rare, lengths, training, keys[new], np.searchsorted(partition[new], np.arange(partitions + 1)),
-            np.split(wanted, np.cumsum([len(c) for c in contexts])[:-1]),
+            keys[new], np.searchsorted(partition[new], np.arange(partitions + 1)), wanted,
             np.bincount(wanted, weights=trained, minlength=int(new.sum())).astype("<u4"),
         )
 
@@ -269,81 +302,172 @@ def _unpacked(data: bytes, size: int, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def path_counts(keys: np.ndarray, seen: np.ndarray, tree: WordTree) -> tuple[np.ndarray, np.ndarray]:
-    """How often training saw each pair, and its context with a word below each node of the code.
+def pack_keys(keys: np.ndarray, order: int, tree: WordTree) -> tuple[int, bytes, bytes, bytes]:
+    """Number of contexts, contexts, words after each and these words, of sorted ``keys``."""
+    context, words = keys >> np.uint64(PLACE_BITS), keys & PLACES
+    starts = np.flatnonzero(np.diff(context, prepend=~context[:1]))
+    widths = np.diff(starts, append=len(keys)).astype("<u4")
+    words = (tree.at_place[words] if order else words).astype("<u4")
+    return len(starts), _packed(np.diff(context[starts], prepend=np.uint64(0))), _packed(widths), _packed(words)
+
+
+def unpack_keys(order: int, tree: WordTree, size: int, contexts: int, context: bytes, widths: bytes, words: bytes) -> np.ndarray:
+    """The ``size`` keys that ``pack_keys`` packed."""
+    context = np.cumsum(_unpacked(context, contexts, "<u8")) << np.uint64(PLACE_BITS)
+    words = _unpacked(words, size, "<u4")
+    return np.repeat(context, _unpacked(widths, contexts, "<u4")) | (tree.places[words] if order else words)
 
-    ``keys`` are sorted and distinct.  Returns the counts of all keys in one
-    array, and where each key's begin.
+
+@dataclass
+class Paths:
+    """The tree nodes from the root to the word of each key, as far as keys differ.
+
+    ``keys`` are sorted between ``limits``, and a word shares its first nodes
+    with the word before it in the same context.
+    """
+
+    shared: np.ndarray
+    depth: np.ndarray  # of the word itself; the root has 0
+    total: np.ndarray  # of what was seen before each key
+
+    @classmethod
+    def of(cls, keys: np.ndarray, seen: np.ndarray, limits: np.ndarray, order: int, tree: WordTree) -> Paths:
+        total = np.concatenate([[0], np.cumsum(seen, dtype="i8")])
+        shared = np.zeros(len(keys), "u1")
+        if not order:
+            return cls(shared, shared, total)
+        context, place = keys >> np.uint64(PLACE_BITS), (keys & PLACES).astype("i4")
+        same = np.zeros(len(keys) + 1, "?")
+        same[1:-1] = (context[1:] == context[:-1]) & (place[1:] != PLACES)
+        same[limits] = False
+        at = np.flatnonzero(same)
+        left, right = place[at - 1], place[at]
+        level = np.frexp((right - left).astype("f4"))[1] - 1
+        shared[at] = np.minimum(tree.shared[level, left], tree.shared[level, right - (1 << level)])
+        return cls(shared, np.diff(tree.starts).astype("u1")[tree.at_place[place]], total)
+
+    def counts(self, depth: int) -> np.ndarray:
+        """What was seen below the node at ``depth`` above each key that is so deep."""
+        starts = np.append(np.flatnonzero(self.shared <= depth), len(self.shared))
+        return np.repeat(np.diff(self.total[starts]).astype("u4"), np.diff(starts))
+
+    def open(self, depth: int, above: np.ndarray) -> np.ndarray:
+        """Keys whose node at ``depth`` has to be told, given what others add to the node above.
+
+        Where they add nothing, they add nothing further down.  The first node
+        that is not shared is the sibling of one that is known.
+        """
+        if not depth:
+            return np.flatnonzero(self.shared == 0)
+        return np.flatnonzero((above > 0) & (self.depth >= depth) & (self.shared < depth))
+
+
+def others_counts(asked: list[np.ndarray], seen: np.ndarray, order: int, tree: WordTree) -> list[np.ndarray]:
+    """What others than each of ``asked`` saw of its contexts with a word below each node.
+
+    Only open nodes are listed, by depth.  All but the root are given by how
+    much more the node above has, as that is small more often.
+    """
+    sizes = [len(keys) for keys in asked]
+    keys = np.concatenate(asked)
+    own = Paths.of(keys, seen, np.cumsum([0, *sizes]), order, tree)
+    keys, at = np.unique(keys, return_inverse=True)
+    every = Paths.of(keys, np.bincount(at, weights=seen), np.array([0, len(keys)]), order, tree)
+    asker = np.repeat(np.arange(len(asked), dtype="u2" if len(asked) < 1 << 16 else "i8"), sizes)
+    above, told, askers = np.zeros(len(at), "u4"), [], []
+    for depth in range(int(own.depth.max(initial=0)) + 1):
+        added = every.counts(depth)[at] - own.counts(depth)
+        chosen = own.open(depth, above)
+        told.append(above[chosen] - added[chosen] if depth else added[chosen])
+        askers.append(asker[chosen])
+        above = added
+    askers = np.concatenate(askers)
+    told = np.concatenate(told)[np.argsort(askers, kind="stable")].astype("<u4")
+    return np.split(told, np.cumsum(np.bincount(askers, minlength=len(asked)))[:-1])
+
+
+def context_counts(chunks: DataFrame, order: int, step: int, shared: Broadcast[WordTree], partitions: int) -> DataFrame:
+    """``chunk, order, part, size, counts``: what other chunks add to the counts of each chunk's pairs.
+
+    A step takes every partition whose number leaves ``step`` when divided by the number of steps.
     """
-    ids = tree.at_place[keys & PLACES]
-    begins = np.arange(len(keys) + 1)
-    begins[1:] += np.cumsum(tree.starts[ids + 1] - tree.starts[ids])
-    counts = np.empty(begins[-1], "u4")
-    counts[begins[:-1]] = seen
-    context = keys & ~PLACES
-    alone = np.ones(len(keys), "?")
-    same = context[1:] == context[:-1]
-    alone[1:] &= ~same
-    alone[:-1] &= ~same
-    total = np.concatenate([[0], np.cumsum(seen, dtype="i8")])
-    # Codes take much more memory than keys, so they are followed in slices.
-    for start in range(0, len(keys), 100_000):
-        position, step, code = tree.steps(ids[start : start + 100_000])
-        position += start
-        below = seen[position]
-        # Only contexts with several words have to be searched.
-        many = np.flatnonzero(~alone[position])
-        own, code = context[position[many]], code[many]
-        below[many] = total[np.searchsorted(keys, own | tree.high[code])] - total[np.searchsorted(keys, own | tree.low[code])]
-        counts[begins[position] + step + 1] = below
-    return counts, begins
-
-
-def add_context_counts(chunks: DataFrame, shared: Broadcast[WordTree], partitions: int) -> DataFrame:
-    """``chunks`` with ``counts``: what training has seen of each chunk's pairs, by partition."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(len(batch)):
-                chunk = Chunk.read(batch, at, shared.value, partitions)
-                used = np.flatnonzero(np.diff(chunk.limits))
-                spans = [slice(chunk.limits[p], chunk.limits[p + 1]) for p in used]
+                pairs = Pairs.of(Chunk.read(batch, at), order, shared.value, partitions)
+                used = np.flatnonzero(np.diff(pairs.limits))
+                used = used[used % STEPS[order] == step]
+                rows = []
+                for part in used:
+                    own = slice(pairs.limits[part], pairs.limits[part + 1])
+                    rows.append((own.stop - own.start, *pack_keys(pairs.keys[own], order, shared.value), _packed(pairs.seen[own])))
+                names = ["size", "contexts", "context", "widths", "words", "seen"]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(used, pa.int64()),
                         pa.array([batch.column("chunk")[at].as_py()] * len(used), pa.int64()),
-                        pa.array([s.stop - s.start for s in spans], pa.int64()),
-                        pa.array([_packed(np.diff(chunk.keys[s], prepend=np.uint64(0))) for s in spans], pa.binary()),
-                        pa.array([_packed(chunk.seen[s]) for s in spans], pa.binary()),
+                        *[pa.array([r[i] for r in rows], pa.int64() if i < 2 else pa.binary()) for i in range(len(names))],
                     ],
-                    ["part", "chunk", "size", "keys", "seen"],
+                    ["part", "chunk", *names],
                 )
 
     def answer(asked: pa.Table) -> pa.Table:
-        sizes = asked["size"].to_pylist()
-        keys = [np.cumsum(_unpacked(k, n, "<u8")) for k, n in zip(asked["keys"].to_pylist(), sizes)]
-        seen = np.concatenate([_unpacked(k, n, "<u4") for k, n in zip(asked["seen"].to_pylist(), sizes)])
-        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-        counts, begins = path_counts(distinct, np.bincount(at, weights=seen).astype("i8"), shared.value)
-        # Counts rise towards the root; most of the rises are small.
-        rises = np.diff(counts, prepend=np.uint32(0))
-        rises[begins[:-1]] = counts[begins[:-1]]
-        answers = []
-        for own in np.split(at, np.cumsum(sizes)[:-1]):
-            steps = begins[own + 1] - begins[own]
-            shift = begins[own] - (np.cumsum(steps) - steps)
-            answers.append(_packed(rises[np.arange(steps.sum()) + np.repeat(shift, steps)]))
-        return pa.table({"chunk": asked["chunk"], "part": asked["part"], "counts": pa.array(answers, pa.binary())})
-
-    answers = (
+        columns = [asked[c].to_pylist() for c in ("size", "contexts", "context", "widths", "words")]
+        seen = np.concatenate([_unpacked(k, n, "<u4") for k, n in zip(asked["seen"].to_pylist(), columns[0])])
+        counts = others_counts([unpack_keys(order, shared.value, *row) for row in zip(*columns)], seen, order, shared.value)
+        return pa.table(
+            {
+                "chunk": asked["chunk"], "part": asked["part"], "size": pa.array(map(len, counts), pa.int64()),
+                "counts": pa.array(map(_packed, counts), pa.binary()),
+            }
+        )
+
+    return (
         chunks.select("chunk", "held_out", "length", "ids", "rare")
-        .mapInArrow(ask, "part bigint, chunk bigint, size bigint, keys binary, seen binary")
+        .mapInArrow(
+            ask,
+            "part bigint, chunk bigint, size bigint, contexts bigint, context binary, widths binary, words binary, seen binary",
+        )
         .groupBy("part")
-        .applyInArrow(answer, "chunk bigint, part bigint, counts binary")
-        .groupBy("chunk")
-        .agg(F.sort_array(F.collect_list(F.struct("part", "counts"))).alias("counts"))
+        .applyInArrow(answer, "chunk bigint, part bigint, size bigint, counts binary")
+        .select("chunk", F.lit(order).alias("order"), "part", "size", "counts")
     )
-    return chunks.join(answers.select("chunk", F.col("counts.counts").alias("counts")), "chunk")
+
+
+@dataclass
+class Counts:
+    """What training has seen of a chunk's pairs: each pair, then its context with a word below each node up to the root."""
+
+    wanted: np.ndarray  # the key of each pair
+    counts: np.ndarray
+    begins: np.ndarray  # of each key's counts
+
+    @classmethod
+    def read(cls, answers: list[dict], chunk: Chunk, order: int, tree: WordTree, partitions: int) -> Counts:
+        pairs = Pairs.of(chunk, order, tree, partitions)
+        paths = Paths.of(pairs.keys, pairs.seen, pairs.limits, order, tree)
+        told = np.concatenate([np.zeros(0, "<u4"), *[_unpacked(a["counts"], a["size"], "<u4") for a in answers]])
+        limits = pairs.limits[np.append(np.flatnonzero(np.diff(pairs.limits)), partitions)]
+        at = np.cumsum([0, *[a["size"] for a in answers]])[:-1]
+        begins = np.concatenate([[0], np.cumsum(paths.depth + 1, dtype="i8")])
+        counts = np.empty(begins[-1], "u4")
+        above = np.zeros(len(pairs.keys), "u4")
+        for depth in range(int(paths.depth.max(initial=0)) + 1):
+            chosen = paths.open(depth, above)
+            sizes = np.diff(np.searchsorted(chosen, limits))
+            values = told[np.arange(len(chosen)) + np.repeat(at - (np.cumsum(sizes) - sizes), sizes)]
+            at = at + sizes
+            added = np.zeros(len(above), "u4")
+            added[chosen] = above[chosen] - values if depth else values
+            starts = np.flatnonzero(paths.shared <= depth)
+            if depth:
+                siblings = np.flatnonzero(paths.shared[starts] == depth)
+                added[starts[siblings]] = above[starts[siblings]] - added[starts[siblings - 1]]
+            above = np.repeat(added[starts], np.diff(starts, append=len(above)))
+            reached = np.flatnonzero(paths.depth >= depth)
+            counts[begins[reached] + paths.depth[reached] - depth] = (above + paths.counts(depth))[reached]
+        return cls(pairs.wanted, counts, begins)
 
 
 @dataclass
@@ -351,20 +475,17 @@ class Evidence:
     """What the predictors say about a chunk's tokens."""
 
     chunk: Chunk
-    counts: np.ndarray
-    begins: np.ndarray  # of each key's counts
+    own: np.ndarray  # how often training has each word outside the tree
+    contexts: list[Counts]
 
     @classmethod
     def read(cls, batch: pa.RecordBatch, at: int, tree: WordTree, partitions: int) -> Evidence:
-        chunk = Chunk.read(batch, at, tree, partitions)
-        ids = tree.at_place[chunk.keys & PLACES]
-        begins = np.concatenate([[0], np.cumsum(tree.starts[ids + 1] - tree.starts[ids] + 1)])
-        sizes = np.diff(begins[chunk.limits])
-        packed = batch.column("counts")[at].as_py()
-        rises = np.concatenate([_unpacked(c, n, "<u4") for c, n in zip(packed, sizes[sizes > 0], strict=True)])
-        counts = np.cumsum(rises, dtype="i8")
-        counts -= np.repeat(counts[begins[:-1]] - rises[begins[:-1]], np.diff(begins))
-        return cls(chunk, counts, begins)
+        chunk = Chunk.read(batch, at)
+        answers = {order: [] for order in ORDERS}
+        for answer in batch.column("counts")[at].as_py():
+            answers[answer["order"]].append(answer)
+        own, *contexts = (Counts.read(answers[order], chunk, order, tree, partitions) for order in ORDERS)
+        return cls(chunk, own.counts[own.wanted], contexts)
 
     def bits(self, tree: WordTree, order: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """Position in ``order``, gate and three guesses of every bit.
@@ -375,9 +496,9 @@ class Evidence:
         chance = tree.chance[code]
         guesses = [np.log(chance / (1 - chance))]
         gate = np.zeros(len(position), "u1")
-        for wanted in self.chunk.wanted[:2]:
-            at = self.begins[wanted[order]][position] + step
-            came, total = self.counts[at].astype("f4"), self.counts[at + 1].astype("f4")
+        for context in self.contexts:
+            at = context.begins[context.wanted[order]][position] + step
+            came, total = context.counts[at].astype("f4"), context.counts[at + 1].astype("f4")
             guesses.append(np.log((came + PRIOR * chance) / (total - came + PRIOR * (1 - chance))))
             gate *= GATES
             for least in EVIDENCE:
@@ -386,12 +507,12 @@ class Evidence:
 
     def rare_shares(self) -> tuple[np.ndarray, np.ndarray]:
         """For each word outside the tree: its chance among these by context, and what is left to its own count."""
-        one, two, with_one, with_two = (self.begins[w] for w in self.chunk.wanted)
-        outside = np.flatnonzero(self.chunk.ids == RARE)
+        outside, tokens = self.chunk.outside, len(self.chunk.ids)
         met, left = np.zeros(len(outside)), np.ones(len(outside))
-        for context, pair in ((two, with_two), (one, with_one)):
-            total = self.counts[context[outside]] + PRIOR
-            met += left * self.counts[pair] / total
+        for context in reversed(self.contexts):
+            begins = context.begins[context.wanted]
+            total = context.counts[begins[outside]] + PRIOR
+            met += left * context.counts[begins[tokens:]] / total
             left *= PRIOR / total
         return met, left
 
@@ -458,7 +579,8 @@ def score_documents(docs: DataFrame, held_out_of: int = 7, held_out: int = 2) ->
     folder = new_work_dir(spark, "mixing")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        with removing_shuffles(spark):
+            df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % held_out_of
@@ -475,66 +597,54 @@ def score_documents(docs: DataFrame, held_out_of: int = 7, held_out: int = 2) ->
     tokens, kinds = total + ends, distinct + (ends > 0)
     rare_mass = rest + distinct - len(common_words) + 1
     chunks = stored(gather_chunks(docs.withColumn("row", F.monotonically_increasing_id()), shared), "chunks")
-    partitions = 1 + 2 * tokens // PARTITION_PAIRS
-    chunks = add_context_counts(chunks, shared, partitions)
+    partitions = 1 + tokens // PARTITION_PAIRS
+    counts = [
+        stored(context_counts(chunks, order, step, shared, partitions), f"counts-{order}-{step}")
+        for order in ORDERS
+        for step in range(STEPS[order])
+    ]
+    counts = reduce(DataFrame.union, counts)
+    answers = F.sort_array(F.collect_list(F.struct("order", "part", "size", "counts"))).alias("counts")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = shared.value
         logs = np.log10(tree.counts + 1)
-        logs[RARE] = 0
         known = tree.counts > 0
-        known[RARE] = False
         for batch in batches:
             for at in range(len(batch)):
                 evidence = Evidence.read(batch, at, tree, partitions)
-                ids, lengths = evidence.chunk.ids, evidence.chunk.lengths
+                ids, lengths, outside = evidence.chunk.ids, evidence.chunk.lengths, evidence.chunk.outside
                 starts = np.cumsum(lengths) - lengths
-                offsets = np.concatenate([[0], np.cumsum(np.add.reduceat((ids == RARE).astype("i4"), starts))])
+                base, seen = logs[ids], known[ids].astype("i8")
+                base[outside], seen[outside] = np.log10(evidence.own + 1.0), evidence.own > 0
                 met, left = evidence.rare_shares()
-                rare = pa.StructArray.from_arrays(
-                    [pa.array(evidence.chunk.rare.view("i8")), pa.array(met), pa.array(left / rare_mass)], ["hash", "met", "left"]
-                )
+                among_rare = np.zeros(len(ids))
+                among_rare[outside] = np.log10(met + left / rare_mass * (evidence.own + 1.0))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        *[batch.column(c)[at].values for c in ("doc_id", "held_out", "row", "length", "bytes")],
-                        pa.array(np.add.reduceat(known[ids].astype("i8"), starts)),
-                        pa.array(np.add.reduceat(logs[ids], starts)),
-                        pa.array(log_likelihood(tree, evidence) / math.log(10)),
-                        pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rare),
+                        *[batch.column(c)[at].values for c in ("doc_id", "held_out", "length", "bytes")],
+                        pa.array(np.add.reduceat(seen, starts)),
+                        pa.array(np.add.reduceat(base, starts) - lengths * math.log10(tokens + kinds + 1)),
+                        pa.array(log_likelihood(tree, evidence) / math.log(10) + np.add.reduceat(among_rare, starts)),
                     ],
-                    ["doc_id", "held_out", "row", "n_tokens", "bytes", "n_known", "base", "model", "rare"],
+                    ["doc_id", "held_out", "n_tokens", "bytes", "n_known", "base_score", "score"],
                 )
 
-    scored = stored(
-        chunks.mapInArrow(
-            score,
-            "doc_id bigint, held_out boolean, row bigint, n_tokens bigint, bytes bigint, n_known bigint, base double,"
-            " model double, rare array<struct<hash:bigint,met:double,left:double>>",
-        ),
-        "scored",
-    )
-    count = F.coalesce("n", F.lit(0)) + 1
-    rare = (
-        scored.select("row", F.inline("rare"))
-        .join(words.select(F.xxhash64("word").alias("hash"), "n"), "hash", "left")
-        .groupBy("row")
-        .agg(
-            F.count("n").alias("rare_known"),
-            F.sum(F.log10(count)).alias("rare_base"),
-            F.sum(F.log10(F.col("met") + F.col("left") * count)).alias("rare_model"),
-        )
-    )
-    or_zero = lambda name: F.coalesce(name, F.lit(0))
-    result = F.col("model") + or_zero("rare_model")
-    return scored.join(rare, "row", "left").select(
+    schema = "doc_id bigint, held_out boolean, n_tokens bigint, bytes bigint, n_known bigint, base_score double, score double"
+    scored = []
+    for number in range(PASSES):
+        own = F.pmod(F.xxhash64("chunk"), F.lit(PASSES)) == number
+        met = chunks.where(own).join(counts.where(own).groupBy("chunk").agg(answers), "chunk")
+        scored.append(stored(met.mapInArrow(score, schema), f"scored-{number}"))
+    return reduce(DataFrame.union, scored).select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_known") + or_zero("rare_known")).alias("n_known"),
+        "n_known",
         F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base") + or_zero("rare_base") - F.col("n_tokens") * math.log10(tokens + kinds + 1)).alias("base_score"),
-        result.alias("score"),
-        (-result * math.log2(10) / F.col("bytes")).alias("bits_per_byte"),
+        "base_score",
+        "score",
+        (-F.col("score") * math.log2(10) / F.col("bytes")).alias("bits_per_byte"),
     )
 
 

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 from pagepulse.llm import boilerplate, grading, mixing, packing, pieces, quality_rules, simhash
 from pagepulse.llm.chunk_table import ChunkTable
+from pagepulse.session import SHUFFLE_CLEANUP_CONF, removing_shuffles
 from tests.llm.odd_documents import PROSE, documents, odd_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -292,6 +293,25 @@ def test_scores_are_those_of_a_plain_mixture(spark):
     assert abs(fixed[short] - got[short]) > 1e-3
 
 
+def test_chunks_are_told_only_what_others_add():
+    tree = mixing.WordTree.build([b"a", b"b", b"c"], [4, 0, 9, 5, 3])
+    context = np.uint64(7 << mixing.PLACE_BITS)
+    keys = np.sort(context | tree.places[2:5])
+    seen = np.array([3, 1, 2], "u4")
+    # One number for a context that no other chunk has, however many words follow it.
+    assert [t.tolist() for t in mixing.others_counts([keys], seen, 1, tree)] == [[0]]
+    told = mixing.others_counts([keys, keys[:1]], np.append(seen, 5), 1, tree)
+    assert [int(t[0]) for t in told] == [5, 6]
+
+
+def test_shuffle_files_go_when_a_step_ends(spark):
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    with pytest.raises(ValueError), removing_shuffles(spark):
+        assert spark.conf.get(SHUFFLE_CLEANUP_CONF) == "true"
+        raise ValueError
+    assert spark.conf.get(SHUFFLE_CLEANUP_CONF) == before
+
+
 def test_context_tells_words_outside_the_tree_apart(spark, monkeypatch):
     monkeypatch.setattr(mixing, "COMMON_WORDS", 4)
     # Made-up texts in which each word tells the next.

@@ -45,6 +45,8 @@ COMMON_WORDS = 1 << 17
 #: A pair's key: bits of the context's hash, then the word's place in the tree.
 PLACE_BITS = 18
 PLACES = np.uint64((1 << PLACE_BITS) - 1)
+#: Characters of a chunk of documents, about.  What is exchanged for a chunk grows more slowly than the chunk.
+CHUNK_CHARS = 4_000_000
 #: Pairs that one partition of the context counts holds, about.
 PARTITION_PAIRS = 1_000_000
 #: Words of context in each exchange; without any, words outside the tree are counted.
@@ -58,6 +60,10 @@ GATES = 4
 FIRST_BLOCK, BLOCK = 8, 128
 #: Longer words count as long; texts with such words fill at most LONG_TEXTS bytes of a task's word counts.
 LONG_WORD, LONG_TEXTS = 200, 64 << 20
+#: Pairs whose counts a chunk reads together, about.
+KEYS_AT_ONCE = 1 << 17
+#: Tokens whose documents are scored together, about.
+SIDE_BY_SIDE = 1 << 15
 #: Evidence (words seen) from which a context counts as weak, fair and strong.
 EVIDENCE = (0, 4, 32)
 PRIOR = 4.0
@@ -140,14 +146,6 @@ class WordTree:
             low[nodes], low[nodes] + size[nodes], places, at_place, np.array(shared),
         )
 
-    def steps(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per step of the codes of ``ids``: position in ``ids``, step in its code, place in the flat arrays."""
-        begins = self.starts[ids]
-        sizes = self.starts[ids + 1] - begins
-        position = np.repeat(np.arange(len(ids)), sizes)
-        step = np.arange(len(position)) - (np.cumsum(sizes) - sizes)[position]
-        return position, step, step + begins[position]
-
 
 def count_words(docs: DataFrame) -> DataFrame:
     """``word, n`` over all ``text``; the empty word counts the texts."""
@@ -187,7 +185,7 @@ def _mix(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
 def gather_chunks(docs: DataFrame, shared: Broadcast[WordTree]) -> DataFrame:
     """Tokenized ``docs`` (``doc_id, text, held_out, row``), many to a row.
 
-    ``ids`` are those of the tree, each text ended by END; ``rare`` has the
+    ``ids`` are those of the tree, packed, each text ended by END; ``rare`` has the
     hashes of the words outside it.  A chunk is named by its first ``row``.
     """
 
@@ -195,7 +193,7 @@ def gather_chunks(docs: DataFrame, shared: Broadcast[WordTree]) -> DataFrame:
         known = shared.value.ids.get
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            for start, end in slices(texts, 1_000_000):
+            for start, end in slices(texts, CHUNK_CHARS):
                 ids, rare, lengths = [], [], []
                 for text in texts[start:end]:
                     words = words_of(text)
@@ -211,7 +209,7 @@ def gather_chunks(docs: DataFrame, shared: Broadcast[WordTree]) -> DataFrame:
                     [
                         batch.column(3)[start : start + 1],
                         *[pa.ListArray.from_arrays(pa.array([0, end - start], pa.int32()), c) for c in lists],
-                        pa.array([np.concatenate(ids).astype("<i4").tobytes()]),
+                        pa.array([_packed(np.concatenate(ids).astype("<i4"))]),
                         pa.array([np.array(rare, "<u8").tobytes()]),
                     ],
                     ["chunk", "doc_id", "held_out", "row", "length", "bytes", "ids", "rare"],
@@ -237,8 +235,8 @@ class Chunk:
     @classmethod
     def read(cls, batch: pa.RecordBatch, at: int) -> Chunk:
         column = lambda name: batch.column(name)[at]
-        ids, rare = np.frombuffer(column("ids").as_buffer(), "<i4"), np.frombuffer(column("rare").as_buffer(), "<u8")
         lengths = np.array(column("length").values)
+        ids, rare = _unpacked(column("ids").as_py(), lengths.sum(), "<i4"), np.frombuffer(column("rare").as_buffer(), "<u8")
         training = np.repeat(~np.array(column("held_out").as_py(), "?"), lengths)
         return cls(ids, rare, lengths, training, np.flatnonzero(ids == RARE))
 
@@ -322,20 +320,19 @@ def unpack_keys(order: int, tree: WordTree, size: int, contexts: int, context: b
 class Paths:
     """The tree nodes from the root to the word of each key, as far as keys differ.
 
-    ``keys`` are sorted between ``limits``, and a word shares its first nodes
-    with the word before it in the same context.
+    Keys are sorted between limits, and a word shares its first nodes with the
+    word before it in the same context.
     """
 
     shared: np.ndarray
     depth: np.ndarray  # of the word itself; the root has 0
-    total: np.ndarray  # of what was seen before each key
+    seen: np.ndarray
 
     @classmethod
     def of(cls, keys: np.ndarray, seen: np.ndarray, limits: np.ndarray, order: int, tree: WordTree) -> Paths:
-        total = np.concatenate([[0], np.cumsum(seen, dtype="i8")])
         shared = np.zeros(len(keys), "u1")
         if not order:
-            return cls(shared, shared, total)
+            return cls(shared, shared, seen.astype("i8"))
         context, place = keys >> np.uint64(PLACE_BITS), (keys & PLACES).astype("i4")
         same = np.zeros(len(keys) + 1, "?")
         same[1:-1] = (context[1:] == context[:-1]) & (place[1:] != PLACES)
@@ -344,29 +341,25 @@ class Paths:
         left, right = place[at - 1], place[at]
         level = np.frexp((right - left).astype("f4"))[1] - 1
         shared[at] = np.minimum(tree.shared[level, left], tree.shared[level, right - (1 << level)])
-        return cls(shared, np.diff(tree.starts).astype("u1")[tree.at_place[place]], total)
-
-    def counts(self, depth: int) -> np.ndarray:
-        """What was seen below the node at ``depth`` above each key that is so deep."""
-        starts = np.append(np.flatnonzero(self.shared <= depth), len(self.shared))
-        return np.repeat(np.diff(self.total[starts]).astype("u4"), np.diff(starts))
+        return cls(shared, np.diff(tree.starts).astype("u1")[tree.at_place[place]], seen.astype("i8"))
 
-    def open(self, depth: int, above: np.ndarray) -> np.ndarray:
-        """Keys whose node at ``depth`` has to be told, given what others add to the node above.
+    def nodes(self, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First key, number of keys and what was seen of each node at ``depth``; all keys must be so deep."""
+        starts = np.flatnonzero(self.shared <= depth)
+        return starts, np.diff(starts, append=len(self.shared)), np.add.reduceat(self.seen, starts)
 
-        Where they add nothing, they add nothing further down.  The first node
-        that is not shared is the sibling of one that is known.
-        """
-        if not depth:
-            return np.flatnonzero(self.shared == 0)
-        return np.flatnonzero((above > 0) & (self.depth >= depth) & (self.shared < depth))
+    def only(self, chosen: np.ndarray) -> Paths:
+        """Some of the keys: with one, all that go on below the same node."""
+        return Paths(self.shared[chosen], self.depth[chosen], self.seen[chosen])
 
 
 def others_counts(asked: list[np.ndarray], seen: np.ndarray, order: int, tree: WordTree) -> list[np.ndarray]:
     """What others than each of ``asked`` saw of its contexts with a word below each node.
 
-    Only open nodes are listed, by depth.  All but the root are given by how
-    much more the node above has, as that is small more often.
+    They are listed by depth.  Where others add nothing to a node, nothing is
+    told of those below it, and of two siblings only the first is told.  All but
+    the root are given by how much more the node above has, as that is small
+    more often.
     """
     sizes = [len(keys) for keys in asked]
     keys = np.concatenate(asked)
@@ -374,15 +367,26 @@ def others_counts(asked: list[np.ndarray], seen: np.ndarray, order: int, tree: W
     keys, at = np.unique(keys, return_inverse=True)
     every = Paths.of(keys, np.bincount(at, weights=seen), np.array([0, len(keys)]), order, tree)
     asker = np.repeat(np.arange(len(asked), dtype="u2" if len(asked) < 1 << 16 else "i8"), sizes)
-    above, told, askers = np.zeros(len(at), "u4"), [], []
-    for depth in range(int(own.depth.max(initial=0)) + 1):
-        added = every.counts(depth)[at] - own.counts(depth)
-        chosen = own.open(depth, above)
-        told.append(above[chosen] - added[chosen] if depth else added[chosen])
-        askers.append(asker[chosen])
-        above = added
-    askers = np.concatenate(askers)
-    told = np.concatenate(told)[np.argsort(askers, kind="stable")].astype("<u4")
+    above, told, askers, depth = np.zeros(len(at), "i8"), [], [], 0
+    while len(at):
+        starts, widths, counts = own.nodes(depth)
+        all_starts, all_widths, all_counts = every.nodes(depth)
+        node = np.repeat(np.arange(len(all_starts)), all_widths)[at[starts]]
+        added = all_counts[node] - counts
+        first = own.shared[starts] < depth if depth else np.ones(len(starts), "?")
+        told.append((above[starts[first]] - added[first]) if depth else added)
+        askers.append(asker[starts[first]])
+        # Only nodes that others add to are followed further down.
+        left = np.flatnonzero(np.repeat(added > 0, widths) & (own.depth > depth))
+        used = np.zeros(len(all_starts), "?")
+        used[node[added > 0]] = True
+        kept = np.repeat(used, all_widths) & (every.depth > depth)
+        at = (np.cumsum(kept) - 1)[at[left]]
+        above, asker = np.repeat(added, widths)[left], asker[left]
+        own, every = own.only(left), every.only(np.flatnonzero(kept))
+        depth += 1
+    askers = np.concatenate([np.zeros(0, "u2"), *askers])
+    told = np.concatenate([np.zeros(0, "i8"), *told])[np.argsort(askers, kind="stable")].astype("<u4")
     return np.split(told, np.cumsum(np.bincount(askers, minlength=len(asked)))[:-1])
 
 
@@ -446,28 +450,46 @@ class Counts:
     @classmethod
     def read(cls, answers: list[dict], chunk: Chunk, order: int, tree: WordTree, partitions: int) -> Counts:
         pairs = Pairs.of(chunk, order, tree, partitions)
-        paths = Paths.of(pairs.keys, pairs.seen, pairs.limits, order, tree)
-        told = np.concatenate([np.zeros(0, "<u4"), *[_unpacked(a["counts"], a["size"], "<u4") for a in answers]])
         limits = pairs.limits[np.append(np.flatnonzero(np.diff(pairs.limits)), partitions)]
-        at = np.cumsum([0, *[a["size"] for a in answers]])[:-1]
-        begins = np.concatenate([[0], np.cumsum(paths.depth + 1, dtype="i8")])
-        counts = np.empty(begins[-1], "u4")
-        above = np.zeros(len(pairs.keys), "u4")
-        for depth in range(int(paths.depth.max(initial=0)) + 1):
-            chosen = paths.open(depth, above)
-            sizes = np.diff(np.searchsorted(chosen, limits))
-            values = told[np.arange(len(chosen)) + np.repeat(at - (np.cumsum(sizes) - sizes), sizes)]
-            at = at + sizes
-            added = np.zeros(len(above), "u4")
-            added[chosen] = above[chosen] - values if depth else values
-            starts = np.flatnonzero(paths.shared <= depth)
-            if depth:
-                siblings = np.flatnonzero(paths.shared[starts] == depth)
-                added[starts[siblings]] = above[starts[siblings]] - added[starts[siblings - 1]]
-            above = np.repeat(added[starts], np.diff(starts, append=len(above)))
-            reached = np.flatnonzero(paths.depth >= depth)
-            counts[begins[reached] + paths.depth[reached] - depth] = (above + paths.counts(depth))[reached]
-        return cls(pairs.wanted, counts, begins)
+        depths, counts = [np.zeros(0, "u1")], [np.zeros(0, "u4")]
+        # A few answers at a time, as this takes several times the memory of the result.
+        cuts = np.flatnonzero(np.diff(limits[:-1] // KEYS_AT_ONCE, prepend=-1, append=-1))
+        for first, last in zip(cuts, cuts[1:]):
+            own, inner = slice(limits[first], limits[last]), limits[first : last + 1] - limits[first]
+            paths = Paths.of(pairs.keys[own], pairs.seen[own], inner, order, tree)
+            depths.append(paths.depth)
+            counts.append(_path_counts(paths, inner, [_unpacked(a["counts"], a["size"], "<u4") for a in answers[first:last]]))
+        begins = np.concatenate([[0], np.cumsum(np.concatenate(depths) + np.uint8(1), dtype="i8")])
+        return cls(pairs.wanted, np.concatenate(counts), begins)
+
+
+def _path_counts(paths: Paths, limits: np.ndarray, answers: list[np.ndarray]) -> np.ndarray:
+    """What training has seen of each key and below each node above it, given what others add to the keys between ``limits``."""
+    told = np.concatenate(answers)
+    # Where the next numbers of each answer are, and the answer to each key.
+    at = np.cumsum([0, *map(len, answers)])[:-1]
+    answer = np.repeat(np.arange(len(at)), np.diff(limits))
+    # Below a node with a single key, to which others add nothing, all counts are those of the key.
+    counts = np.repeat(paths.seen.astype("u4"), paths.depth + np.uint8(1))
+    place = np.cumsum(paths.depth + np.uint8(1), dtype="i8") - 1
+    above, depth = np.zeros(len(place), "i8"), 0
+    while len(place):
+        starts, widths, seen = paths.nodes(depth)
+        shared, more = paths.shared[starts], above[starts]
+        chosen = np.flatnonzero((more > 0) & (shared < depth)) if depth else np.arange(len(starts))
+        sizes = np.bincount(answer[starts[chosen]], minlength=len(at))
+        values = told[np.arange(len(chosen)) + np.repeat(at - (np.cumsum(sizes) - sizes), sizes)]
+        at = at + sizes
+        added = np.zeros(len(starts), "i8")
+        added[chosen] = more[chosen] - values if depth else values
+        if depth:
+            siblings = np.flatnonzero(shared == depth)
+            added[siblings] = more[siblings] - added[siblings - 1]
+        counts[place] = np.repeat((added + seen).astype("u4"), widths)
+        left = np.flatnonzero(np.repeat((added > 0) | (widths > 1), widths) & (paths.depth > depth))
+        place, above, answer, paths = place[left] - 1, np.repeat(added, widths)[left], answer[left], paths.only(left)
+        depth += 1
+    return counts
 
 
 @dataclass
@@ -488,22 +510,26 @@ class Evidence:
         return cls(chunk, own.counts[own.wanted], contexts)
 
     def bits(self, tree: WordTree, order: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Position in ``order``, gate and three guesses of every bit.
+        """Number of bits of each token that ``order`` lists; gate and three guesses of every bit.
 
-        ``order`` lists tokens.  Guesses are log odds of the bit that came.
+        Guesses are log odds of the bit that came.
         """
-        position, step, code = tree.steps(self.chunk.ids[order])
-        chance = tree.chance[code]
+        ids = self.chunk.ids[order]
+        codes = tree.starts[ids]
+        sizes = tree.starts[ids + 1] - codes
+        before = np.cumsum(sizes) - sizes
+        bit = np.arange(sizes.sum())
+        chance = tree.chance.take(np.repeat(codes - before, sizes) + bit)
         guesses = [np.log(chance / (1 - chance))]
-        gate = np.zeros(len(position), "u1")
+        gate = np.zeros(len(bit), "u1")
         for context in self.contexts:
-            at = context.begins[context.wanted[order]][position] + step
-            came, total = context.counts[at].astype("f4"), context.counts[at + 1].astype("f4")
+            at = np.repeat(context.begins[context.wanted[order]] - before, sizes) + bit
+            came, total = context.counts.take(at).astype("f4"), context.counts.take(at + 1).astype("f4")
             guesses.append(np.log((came + PRIOR * chance) / (total - came + PRIOR * (1 - chance))))
             gate *= GATES
             for least in EVIDENCE:
                 gate += (total > least).view("u1")
-        return position, gate, guesses
+        return sizes, gate, guesses
 
     def rare_shares(self) -> tuple[np.ndarray, np.ndarray]:
         """For each word outside the tree: its chance among these by context, and what is left to its own count."""
@@ -536,25 +562,33 @@ def block_numbers(places: np.ndarray) -> np.ndarray:
 
 
 def log_likelihood(tree: WordTree, evidence: Evidence, rate: float = 0.02) -> np.ndarray:
-    """Natural log probability of each document's ids under the mixture.
-
-    Documents are scored side by side, one block of words after the other; a
-    block is predicted with the weights that the document's earlier blocks
-    left behind.  Blocks start small, so that short documents adapt too.
-    """
+    """Natural log probability of each document's ids under the mixture."""
     lengths = evidence.chunk.lengths
     starts = np.cumsum(lengths) - lengths
-    block = block_numbers(np.arange(lengths.sum()) - np.repeat(starts, lengths))
+    limits = np.flatnonzero(np.diff(starts // SIDE_BY_SIDE, prepend=-1, append=-1))
+    return np.concatenate(
+        [_side_by_side(tree, evidence, starts[a], lengths[a:b], rate) for a, b in zip(limits, limits[1:])]
+    )
+
+
+def _side_by_side(tree: WordTree, evidence: Evidence, start: int, lengths: np.ndarray, rate: float) -> np.ndarray:
+    """The same for neighbouring documents, the first of which begins at token ``start``.
+
+    They are scored one block of words after the other; a block is predicted
+    with the weights that the document's earlier blocks left behind.  Blocks
+    start small, so that short documents adapt too.
+    """
+    block = block_numbers(np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths))
     # Sorting small integers is several times faster.
     order = np.argsort(block.astype("u2" if block.max(initial=0) < 1 << 16 else "i8"), kind="stable")
-    position, gate, guesses = evidence.bits(tree, order)
-    limits = np.searchsorted(position, np.cumsum(np.bincount(block)))
-    sets = (np.repeat(np.arange(len(lengths)), lengths)[order] * GATES**2)[position] + gate
+    sizes, gate, guesses = evidence.bits(tree, order + start)
+    limits = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(np.bincount(block))]
+    sets = np.repeat(np.repeat(np.arange(len(lengths)) * GATES**2, lengths)[order], sizes) + gate
     weights = np.tile(first_weights(), (len(lengths), 1)).T.copy()
     result = np.zeros(len(weights[0]))
-    for start, end in zip([0, *limits], limits):
-        own, given = sets[start:end], [x[start:end] for x in guesses]
-        odds = np.exp(np.clip(-sum(w[own] * x for w, x in zip(weights, given)), -60, 60))
+    for begin, end in zip([0, *limits], limits):
+        own, given = sets[begin:end], [x[begin:end] for x in guesses]
+        odds = np.exp(np.clip(-sum(w.take(own) * x for w, x in zip(weights, given)), -60, 60))
         result -= np.bincount(own, weights=np.log(1 + odds), minlength=len(result))
         error = odds / (1 + odds)
         share = rate / np.sqrt(np.maximum(1, np.bincount(own, minlength=len(result))))

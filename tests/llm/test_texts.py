@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pagepulse.llm import boilerplate, grading, mixing, packing, pieces, quality_rules, simhash
@@ -304,6 +305,17 @@ def test_chunks_are_told_only_what_others_add():
     assert [int(t[0]) for t in told] == [5, 6]
 
 
+def test_many_documents_share_a_chunk(spark):
+    # Made-up texts of 3 million characters: the counts of a context are asked for once, not once per million.
+    text = " ".join(f"w{i % 90}" for i in range(30_000))
+    frame = documents(spark, [(i, text, "en", "a") for i in range(26)]).coalesce(1)
+    frame = frame.select("doc_id", "text", F.lit(False).alias("held_out"), F.monotonically_increasing_id().alias("row"))
+    words = [f"w{i}".encode() for i in range(90)]
+    shared = spark.sparkContext.broadcast(mixing.WordTree.build(words, [26, 0, *[9_000] * 90]))
+    [chunk] = mixing.gather_chunks(frame, shared).collect()
+    assert sum(chunk.length) == 26 * 30_001 and len(chunk.ids) < 2 * sum(chunk.length)
+
+
 def test_shuffle_files_go_when_a_step_ends(spark):
     before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
     with pytest.raises(ValueError), removing_shuffles(spark):

lasting_site_tables: fold stream batches in with one pass less

Symptom: Each run read the newly stored hits and counts three times to bring the lasting tables up to date.
Evidence: The event log shows one scan for the last batch, one for the days and one for the upsert, on both tables and in both runs.
Fix: The last batch and the days now come from one grouped pass, and the upsert takes the days from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1955 -> 2237 s, shuffle 6.39 -> 6.39 GB, spill 0.00 -> 0.00 GB, read 49.35 -> 25.93 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 9624 -> 7596 s, shuffle 29.33 -> 29.34 GB, spill 5.50 -> 5.48 GB, read 239.47 -> 141.91 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2186 -> 1991 s, shuffle 6.39 -> 6.39 GB, spill 0.00 -> 0.00 GB, read 49.35 -> 25.93 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -16,6 +16,7 @@ it, so that a look-up of one page skips most of a day.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 
@@ -111,17 +112,21 @@ def update_days(
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     start: DataFrame | None = None,
     batch: int | None = None,
+    days: list[dt.date | None] | None = None,
 ) -> DataFrame:
     """Bring ``rows`` into the lasting table at ``path``; return the whole table.
 
     ``combine`` gets the table's rows of the days that ``rows`` touch by their
     ``time``, and the new rows, and returns what those days shall hold.
-    ``start`` is the content of a table that doesn't exist yet.
+    ``start`` is the content of a table that doesn't exist yet.  ``days`` are
+    those of ``rows``; a caller that knows them saves a pass over the rows.
     """
     spark, schema = use_utc(rows.sparkSession), rows.schema
     parts, _ = _contents(spark, path)
     day = F.to_date(time).alias("day")
-    touched = [NO_DAY if r.day is None else str(r.day) for r in rows.select(day).distinct().collect()]
+    if days is None:
+        days = [r.day for r in rows.select(day).distinct().collect()]
+    touched = [NO_DAY if d is None else str(d) for d in days]
     if not parts and start is not None:
         current = start.select(*schema.names)
         touched = sorted({*touched, *(NO_DAY if r.day is None else str(r.day) for r in start.select(day).distinct().collect())})
@@ -173,10 +178,13 @@ def fold_batches(written: DataFrame, path: str, time: str, combine: Callable[[Da
     nothing is written when there are none.  ``combine`` reduces the old rows
     and the new ones to one per key.
     """
-    spark = written.sparkSession
+    spark = use_utc(written.sparkSession)
     parts, done = _contents(spark, path)
     new = written if done is None else written.where(F.col("batch") > done)
-    last, rows = new.agg(F.max("batch")).first()[0], new.drop("batch")
+    found = new.groupBy(F.to_date(time).alias("day")).agg(F.max("batch").alias("batch")).collect()
+    last, rows = max((r.batch for r in found if r.batch is not None), default=None), new.drop("batch")
     if last is None:
         return _read_parts(spark, path, rows.schema, parts).drop("day")
-    return update_days(rows, path, time, lambda current, added: combine(current.unionByName(added)), batch=last)
+    return update_days(
+        rows, path, time, lambda current, added: combine(current.unionByName(added)), batch=last, days=[r.day for r in found]
+    )

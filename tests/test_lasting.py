@@ -115,6 +115,28 @@ def test_a_run_writes_only_the_days_it_touches(spark, work_dir):
     assert len(unused) == 1 and all(unused[0].split("/rows/")[1] in f for f in before - after)
 
 
+def test_folding_batches_reads_their_rows_twice(spark, work_dir):
+    passed = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(url):
+        passed.add(1)
+        return True
+
+    def fold(batches):
+        rows = batches.select("url", "starttime", "ip", F.col("batch_id").alias("batch")).where(counted("url"))
+        out = keyed.fold_batches(rows, f"{work_dir}/hits", "starttime", lambda hits: hits.distinct())
+        return sorted(map(tuple, out.select("url", F.dayofmonth("starttime")).distinct().collect()), key=repr)
+
+    # Once to find their days and the last batch, once to fold them in.
+    first = _hits(spark, [0, 2]).unionByName(table(spark, "hit_store", [(None, None, None, 1)]))
+    assert fold(first) == [("u", 27), ("u", 29), (None, None)]
+    assert passed.value == 2 * 5
+    both = first.unionByName(_hits(spark, [2, 3], "v", 2))
+    assert fold(both) == fold(both) == [("u", 27), ("u", 29), ("v", 29), ("v", 30), (None, None)]
+    assert keyed.last_batch(spark, f"{work_dir}/hits") == 2 and keyed.newest_version(spark, f"{work_dir}/hits") == 1
+
+
 def test_a_crash_half_way_leaves_the_old_table(spark, work_dir):
     path = f"{work_dir}/hits"
     _upsert(_hits(spark, range(2)), path)

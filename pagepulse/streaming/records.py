stream_ingest: read each micro-batch of the log once

Symptom: Every stream over the log read each micro-batch twice, all columns included.
Evidence: The event log shows one scan that only finds which blocks of stored offsets the batch touches, and a second one for the records themselves.
Fix: A batch is first held against the blocks that the last batches wrote. If what passes also lies in older blocks, those rows are held against them too, without reading the log again. Only the first batch after a restart still looks up its blocks beforehand.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1507 -> 1345 s, shuffle 3.55 -> 3.55 GB, spill 0.07 -> 0.00 GB, read 45.84 -> 22.32 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5941 -> 5709 s, shuffle 19.46 -> 19.46 GB, spill 3.13 -> 3.08 GB, read 171.66 -> 109.44 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1452 -> 1758 s, shuffle 3.55 -> 3.55 GB, spill 0.07 -> 0.00 GB, read 45.88 -> 22.32 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -4,8 +4,13 @@ A record is known by topic, partition and offset.  Copies can land at any
 distance from each other and log partitions can lag by hours, so no watermark
 may decide what is new.  Instead the offsets that were handed on are stored as
 ranges: neighbouring offsets merge, and what remains is one row per gap in the
-log instead of one per record.  A micro-batch reads and rewrites only the blocks
-of offsets that it touches.
+log instead of one per record.  A micro-batch rewrites only the blocks of offsets
+that it touches.
+
+A batch mostly goes on where those before it ended, so it is first held against
+their blocks.  What passes shows whether it also reaches into older ones; then the
+rows at hand are held against these too.  So the log is read once per micro-batch,
+except for the first one after a restart, whose blocks are looked up beforehand.
 """
 
 from __future__ import annotations
@@ -79,18 +84,29 @@ def each_new_record(
     def block(offset: str):
         return F.floor(F.col(offset) / (OFFSETS_PER_SLICE * SLICES_PER_BLOCK))
 
+    def touched_by(records: DataFrame) -> list[int]:
+        return [r[0] for r in records.select(block("kafka_offset")).distinct().dropna().collect()]
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = [r[0] for r in batch.select(block("kafka_offset")).distinct().collect()]
-        ranges = seen.before(touched, batch_id)
-        new = unseen_records(batch, ranges).persist()
+        recent = seen.recent(batch_id)
+        if recent is None:
+            recent = touched_by(batch)
+        new = first = unseen_records(batch, seen.before(recent, batch_id)).persist()
         try:
+            touched = touched_by(new)
+            older = seen.stored([b for b in touched if b not in recent], batch_id)
+            if older:
+                new = unseen_records(first, seen.before(older, batch_id)).persist()
+                touched = touched_by(new)
+                first.unpersist()
             write(new, batch_id)
-            if not new.isEmpty():
+            if touched:
                 added = new.select("topic", "kafka_partition", *[F.col("kafka_offset").alias(c) for c in ("first", "last")])
-                merged = merged_ranges(ranges.unionByName(added)).withColumn("block", block("first"))
+                merged = merged_ranges(seen.before(touched, batch_id).unionByName(added)).withColumn("block", block("first"))
                 seen.replace(merged, touched, batch_id)
         finally:
             new.unpersist()
+            first.unpersist()
 
     writer = log_stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{work}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

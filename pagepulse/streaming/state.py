@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Batches back from the present one in which a block counts as recent.
+RECENT_BATCHES = 10
+
 
 class BlockState:
     """Rows of ``schema`` below ``path``, in blocks numbered by the caller."""
@@ -43,10 +46,25 @@ class BlockState:
             files, path = self._files(self._folder(block, old))
             files.delete(path, True)
         self._replaced = []
+        return self._read([self._folder(b, self._newest[b]) for b in self.stored(blocks, batch)])
+
+    def stored(self, blocks: list[int], batch: int) -> list[int]:
+        """Those of the blocks that batches before ``batch`` wrote."""
         for block in blocks:
             if block not in self._newest:
                 self._newest[block] = self._last_before(block, batch)
-        return self._read([self._folder(b, self._newest[b]) for b in blocks if self._newest[b] is not None])
+        return [b for b in blocks if self._newest[b] is not None]
+
+    def recent(self, batch: int) -> list[int] | None:
+        """Blocks that the last few batches before ``batch`` wrote.
+
+        None at the start of a run that resumes, as listing all blocks to find
+        them would take longer with every run.
+        """
+        files, path = self._files(self.path)
+        if not self._newest and files.exists(path):
+            return None
+        return [b for b, last in self._newest.items() if last is not None and last >= batch - RECENT_BATCHES]
 
     def now(self, blocks: list[int] | None = None) -> DataFrame:
         """The newest state of some blocks or all, for readers beside the stream."""

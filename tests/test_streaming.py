@@ -15,7 +15,7 @@ from pagepulse.operators import logs
 from pagepulse.operators.windows import windowed_visits
 from pagepulse.sources import keyed
 from pagepulse.sources.tables import read_table, stream_folder
-from pagepulse.streaming import ingest, jobs, records
+from pagepulse.streaming import ingest, jobs, records, state
 from pagepulse.streaming.state import BlockState
 from tests.builders import table
 
@@ -319,6 +319,35 @@ def test_reading_back_offsets_costs_the_same_after_many_batches(spark, work_dir)
     assert again.before([0], 12).count() == 2 and again.before([5], 12).count() == 0
 
 
+def test_a_batch_is_read_once_and_copies_from_long_ago_are_known(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(records, "OFFSETS_PER_SLICE", 10)
+    monkeypatch.setattr(records, "SLICES_PER_BLOCK", 1)
+    monkeypatch.setattr(state, "RECENT_BATCHES", 1)
+    # The last but one repeats records of the first, beside a new one of its block; the last brings only copies.
+    offsets = [[0, 1, 3], [10, 11], [20, 21, 21], [0, 2, 3, 30], [1, 10]]
+    _land(spark, f"{work_dir}/landing", [[_hit(o, o % 60) for o in file] for file in offsets])
+    passed, found = spark.sparkContext.accumulator(0), {}
+
+    @F.udf("boolean")
+    def counted(offset):
+        passed.add(1)
+        return True
+
+    source = stream_folder(spark, f"{work_dir}/landing/part-*", "log_messages", max_files_per_trigger=1)
+
+    def keep(new, batch_id):
+        found[batch_id] = sorted(r.kafka_offset for r in new.collect())
+
+    jobs.run_to_end(records.each_new_record(source.where(counted("kafka_offset")), f"{work_dir}/out", keep))
+    assert found == {0: [0, 1, 3], 1: [10, 11], 2: [20, 21], 3: [2, 30], 4: []}
+    assert passed.value == sum(map(len, offsets))
+    # Another run knows the blocks of this one.
+    _land(spark, f"{work_dir}/more", [[_hit(o, 1) for o in (1, 2, 30, 31)]])
+    more = stream_folder(spark, f"{work_dir}/{{landing,more}}/part-*", "log_messages")
+    jobs.run_to_end(records.each_new_record(more, f"{work_dir}/out", keep))
+    assert found[5] == [31]
+
+
 def test_the_running_ingest_takes_in_what_lands(spark, work_dir):
     tables = ingest.IngestTables(f"{work_dir}/tables")
     _land(spark, f"{work_dir}/landing", [[_hit(0, 1)]])

restart_ingest: keep parsed batches without their payload

Symptom: The ingest keeps each parsed micro-batch for three writes, with the raw payload and texts that none of them stores.
Evidence: Cached as one batch, 486,384 log records took 103.4 MB of executor storage, by Spark's storage figures.
Fix: Only the columns that the hits, rejects and counts need are kept, and the line only for rejects.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2149 -> 2284 s, shuffle 5.12 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 48.72 -> 24.86 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 7832 -> 8007 s, shuffle 30.04 -> 31.95 GB, spill 0.40 -> 0.56 GB, read 291.84 -> 157.12 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2012 -> 2055 s, shuffle 5.12 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 48.72 -> 25.04 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -102,8 +102,14 @@ class IngestTables:
 
 
 def write_ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables) -> None:
-    """Write one micro-batch's hits, rejects and count increments."""
-    classified = logs.classify(batch).persist()
+    """Write one micro-batch's hits, rejects and count increments.
+
+    The parsed batch is kept for the three writes, without the payload and the
+    texts that none of them stores.
+    """
+    line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    parsed = [*logs.RECORD_ID, "kafka_time", "ip", "starttime", "url", line, "reason"]
+    classified = logs.classify(batch).select(*parsed).persist()
     try:
         hits = classified.where(F.col("reason").isNull()).select(
             *logs.RECORD_ID, "kafka_time", "ip", "starttime", "url"

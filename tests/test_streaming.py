@@ -122,6 +122,15 @@ def test_restart_after_half_written_batch(spark, work_dir):
     assert spark.read.parquet(tables.hits).select("batch").distinct().count() == batches
 
 
+def test_a_parsed_batch_is_kept_without_its_payload(spark, work_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(keyed, "write_batch", lambda df, *_: plans.append(df._jdf.queryExecution().withCachedData().toString()))
+    ingest.write_ingest_batch(table(spark, "log_messages", [_hit(0, 1)]), 0, ingest.IngestTables(work_dir))
+    kept = [line for plan in plans for line in plan.splitlines() if "InMemoryRelation" in line]
+    assert len(kept) == 3
+    assert not [line for line in kept if "value#" in line or "msg_key#" in line or "time_text#" in line]
+
+
 def test_replay_counts_equal_batch_counts(spark, work_dir):
     files = _odd_log_files()
     _land(spark, f"{work_dir}/landing", files)
